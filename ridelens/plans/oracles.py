@@ -1,0 +1,19 @@
+"""DuckDB SQL stating what each query returns, kept beside the jobs as ``.sql`` files.
+
+Each file is named after the query it checks and reads the tables as DuckDB views
+named after the tables (``rides``, ``weather_responses``, ...).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """``{query name: SQL}`` for every ``.sql`` file in this package."""
+    folder = resources.files("ridelens.plans")
+    out = {}
+    for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return out
