@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.columns import duration_minutes, is_weekend, nan_to_null, to_number
+from ridelens.functions.columns import duration_minutes, is_weekend, to_number
 
 COORDINATES = ["start_lat", "start_lng", "end_lat", "end_lng"]
 RIDER_TYPES = ("member", "casual")
@@ -57,10 +57,13 @@ def clean_coordinates(trips: DataFrame) -> DataFrame:
     There is no range check, so a position of (0, 0) stays. Numeric columns keep
     their type; text coordinates are converted to double first.
     """
+    types = dict(trips.dtypes)
     cond = None
     for c in COORDINATES:
-        value = nan_to_null(F.col(c)) if dict(trips.dtypes)[c] in ("double", "float") else to_number(c)
-        term = value.isNotNull()
+        if types[c] in ("double", "float"):
+            term = F.col(c).isNotNull() & ~F.isnan(c)
+        else:
+            term = to_number(c).isNotNull()
         cond = term if cond is None else cond & term
     return trips.where(cond)
 

@@ -23,8 +23,13 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+# Unquoted empty fields (how NULL is written) are read as the null token, quoted
+# empty fields as the empty value. The null token is a character that does not
+# occur in text, so an empty string is not mistaken for NULL.
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
