@@ -29,12 +29,11 @@ def duration_quartiles(durations: DataFrame, group: str = "member_casual") -> Da
 def duration_summary(trips: DataFrame, low: float = 1, high: float = 120) -> DataFrame:
     """Per rider type: trips, mean, p25, median, p75 of duration in minutes."""
     durations = filter_duration(trips, low, high)
-    means = durations.groupBy("member_casual").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("duration_min").alias("mean")
+    stats = exact_quantiles(
+        durations, ["member_casual"], "duration_min", QUARTILES, SECOND_IN_MINUTES, mean_col="mean"
     )
-    quarts = duration_quartiles(durations)
-    return means.join(quarts, "member_casual", "inner").select(
-        "member_casual", "trips", "mean", "p25", "median", "p75"
+    return stats.select(
+        "member_casual", F.col("n").alias("trips"), "mean", "p25", "median", "p75"
     )
 
 

@@ -14,6 +14,11 @@ values as rows, which does not fit one task at scale. Instead:
    a million distinct values, whatever the table size.
 4. The two neighbouring values are interpolated at position (n - 1) * q.
 
+The bin histogram is small (one row per occupied bin) and feeds several later
+steps, so it is checkpointed once to the session's checkpoint folder; the table
+is then scanned exactly twice, once for the histogram and once for the few bins
+that hold the quantiles. Building the result therefore runs the first job.
+
 The result equals the textbook definition (numpy's default, DuckDB's
 ``quantile_cont``) because bins preserve the value order.
 """
@@ -24,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import join_small
+from ridelens.plans.workspace import shared_folder
 
 
 def exact_quantiles(
@@ -32,9 +38,13 @@ def exact_quantiles(
     value_col: str,
     quantiles: dict[str, float],
     bin_width: float,
+    mean_col: str | None = None,
 ) -> DataFrame:
     """Per group: ``n`` and one column per named quantile (e.g. ``{'median': 0.5}``).
 
+    With ``mean_col`` the group's mean value is added under that name, taken from
+    the same histogram pass.
+
     ``bin_width`` is in the value's unit; any positive width gives the exact answer,
     and a width matching the value's resolution keeps every bin bounded.
     """
@@ -48,7 +58,12 @@ def exact_quantiles(
     binned = data.withColumn("_bin", F.floor(F.col("_v") / F.lit(float(bin_width))))
 
     # 1. occupied bins with running totals per group
-    hist = binned.groupBy("_key", *g, "_bin").agg(F.count(F.lit(1)).alias("_c"))
+    hist = binned.groupBy("_key", *g, "_bin").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s")
+    )
+    shared_folder(df.sparkSession)
+    hist = hist.checkpoint(eager=True)
+    sums = hist.groupBy("_key").agg(F.sum("_s").alias("_sum"))
     by_group = Window.partitionBy("_key")
     running = by_group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.select(
@@ -139,4 +154,8 @@ def exact_quantiles(
     wide = interp.groupBy("_key", *g, "_n").agg(
         *[F.max(F.when(F.col("name") == k, F.col("_qv"))).alias(k) for k in names]
     )
-    return wide.select(*g, F.col("_n").alias("n"), *names)
+    extra = []
+    if mean_col:
+        wide = wide.join(sums, "_key", "inner")
+        extra = [(F.col("_sum") / F.col("_n")).alias(mean_col)]
+    return wide.select(*g, F.col("_n").alias("n"), *extra, *names)
