@@ -34,7 +34,11 @@ def daily_on_weather_calendar(trips: DataFrame, weather: DataFrame) -> DataFrame
 
     Trip dates without weather are absent. Counts are aggregated before the join.
     """
-    counts = daily_trip_counts(trips)
+    return weather_calendar(daily_trip_counts(trips), weather)
+
+
+def weather_calendar(counts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Daily counts (``date, trip_count``) laid on the weather calendar, 0 where absent."""
     return weather.join(counts, "date", "left").select(
         "date",
         "avgTemp",
@@ -206,22 +210,22 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-def coverage_counts(trips: DataFrame, weather: DataFrame, daily_rows: DataFrame) -> DataFrame:
+def coverage_counts(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """One row: trips, weather_days, daily_rows, trip_dates, trips_without_weather.
 
-    Trips are reduced to one row per date first; the final single-row aggregate
-    then runs over per-day rows and the two small tables.
+    Trips are reduced to one row per date in a single pass; the weather-calendar
+    table and the final single-row aggregate are built from those per-day rows.
     """
     per_day = trips.groupBy(trip_date("started_at").alias("date")).agg(
         F.count(F.lit(1)).alias("n")
     )
+    dated = per_day.where(F.col("date").isNotNull()).withColumnRenamed("n", "trip_count")
+    daily_rows = weather_calendar(dated, weather)
     matched = per_day.join(
         weather.select("date", F.lit(True).alias("has_weather")), "date", "left"
     )
     parts = (
-        matched.select(
-            F.lit("day").alias("kind"), "date", "n", "has_weather"
-        )
+        matched.select(F.lit("day").alias("kind"), "date", "n", "has_weather")
         .unionByName(weather.select(F.lit("weather").alias("kind")), allowMissingColumns=True)
         .unionByName(daily_rows.select(F.lit("daily").alias("kind")), allowMissingColumns=True)
     )

@@ -37,10 +37,7 @@ def daily_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_counts(spark: SparkSession, root: str) -> DataFrame:
     """One-row data check of trips, weather days, daily rows and trip dates."""
-    trips = tables.rides(spark, root)
-    weather = daily_weather(spark, root)
-    daily = ops.daily_on_weather_calendar(trips, weather)
-    return ops.coverage_counts(trips, weather, daily)
+    return ops.coverage_counts(tables.rides(spark, root), daily_weather(spark, root))
 
 
 def calendar_grid(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import flows as ops
 from ridelens.operators import stations as station_ops
-from ridelens.plans.workspace import run_folder
+from ridelens.plans.workspace import run_folder, shared_folder
 from ridelens.sources import tables
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint an aggregate that several steps read, so trips are scanned once.
+
+    Flow tables have one row per used station pair and segment; the checkpoint
+    lands in the session's shared checkpoint folder and cuts the lineage.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def od_flows(spark: SparkSession, root: str) -> DataFrame:
     """Trips per directed pair of station identities."""
     return ops.od_flows(tables.rides(spark, root))
@@ -31,7 +41,7 @@ def filter_flows(spark: SparkSession, root: str, min_trips: int = 2) -> DataFram
 
 
 def _segment_inputs(spark: SparkSession, root: str):
-    flows = segment_flows(spark, root)
+    flows = materialized(segment_flows(spark, root))
     return flows, ops.flow_thresholds(flows)
 
 
@@ -71,8 +81,8 @@ def segment_flow_map(spark: SparkSession, root: str) -> DataFrame:
     """The segment flow map: writes the layer menu, the flows per layer and the
     station sizes to a run folder, and returns the layer menu as stored."""
     rides = tables.rides(spark, root)
-    flows = ops.segment_flows(rides)
-    cuts = ops.flow_thresholds(flows)
+    flows = materialized(ops.segment_flows(rides))
+    cuts = materialized(ops.flow_thresholds(flows))
     out = run_folder(spark, "segment_flow_map")
     ops.segment_layer_menu(flows, cuts).write.mode("errorifexists").parquet(f"{out}/layers")
     ops.flow_layers(flows, cuts).write.mode("errorifexists").parquet(f"{out}/flows")
@@ -86,13 +96,13 @@ def flow_layer_map(spark: SparkSession, root: str, k: int = 2000) -> DataFrame:
     and returns the flow layer table as stored."""
     rides = tables.rides(spark, root)
     out = run_folder(spark, "flow_layer_map")
-    ops.flow_layer_table(ops.od_flows(rides), k).write.mode("errorifexists").parquet(f"{out}/flows")
+    ops.flow_layer_table(materialized(ops.od_flows(rides)), k).write.mode("errorifexists").parquet(f"{out}/flows")
     station_ops.station_traffic_map(rides).write.mode("errorifexists").parquet(f"{out}/stations")
     return spark.read.parquet(f"{out}/flows")
 
 
 def day_type_flow_layers(spark: SparkSession, root: str, k: int = 2000) -> DataFrame:
     """Busy-flow layers for All, Weekday and Weekend, capped at ``k`` per layer."""
-    flows = ops.day_type_flows(tables.rides(spark, root))
+    flows = materialized(ops.day_type_flows(tables.rides(spark, root)))
     cuts = ops.flow_thresholds(flows, segments=ops.DAY_SEGMENTS)
     return ops.top_flows_per_layer(ops.flow_layers(flows, cuts), k)

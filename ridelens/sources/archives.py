@@ -1,11 +1,13 @@
 """Monthly trip archives: discovery by name, member description, rejects and ingest.
 
 The archive table is a binary file listing (path, modification_time, length,
-content), as Spark's ``binaryFile`` source produces. Archives are spread over
-tasks by path and opened on the executors with ``mapInArrow``; each task streams
-its archives' members, so no archive passes through the driver. Only headers are
-read to describe members or to decide whether an archive is skipped; rows are
-parsed with PyArrow's CSV reader into text columns and typed by Spark afterwards.
+content), as Spark's ``binaryFile`` source produces. Work runs on executors with
+``mapInArrow`` in two steps: archives are spread over tasks by path and checked
+by reading only their ZIP directory and header lines; then every CSV member of a
+kept archive becomes its own row, spread over tasks by (path, member), and is
+streamed through PyArrow's CSV reader in batches. A month split into several
+members is therefore read by several tasks, and no archive passes through the
+driver. Values stay text until Spark types them.
 """
 
 from __future__ import annotations
@@ -130,7 +132,15 @@ def _count_data_rows(zf: zipfile.ZipFile, member: str) -> int:
     return max(newlines - trailing, 0)
 
 
-def inspect_archive(content: bytes, members: str = "all"):
+def describe_header(cols: list[str]):
+    """(columns, start header, required columns missing after renaming the start header)."""
+    start = resolve_start_header(cols)
+    renamed = ["started_at" if c == start else c for c in cols]
+    missing = [c for c in REQUIRED_COLUMNS if c not in renamed]
+    return cols, start, missing
+
+
+def inspect_archive(content: bytes, members: str = "all", count_rows: bool = True):
     """Describe one archive: (status, [(member, columns, start_header, missing, rows)]).
 
     status is None for an archive that ingest reads, else the reason it is skipped:
@@ -150,13 +160,10 @@ def inspect_archive(content: bytes, members: str = "all"):
     status = None
     for m in csvs:
         try:
-            cols = _read_header(zf, m)
-            rows = _count_data_rows(zf, m)
+            cols, start, missing = describe_header(_read_header(zf, m))
+            rows = _count_data_rows(zf, m) if count_rows else None
         except (zipfile.BadZipFile, OSError, ValueError, EOFError):
             return "unreadable", []
-        start = resolve_start_header(cols)
-        renamed = ["started_at" if c == start else c for c in cols]
-        missing = [c for c in REQUIRED_COLUMNS if c not in renamed]
         if start is None and status is None:
             status = "no_start_column"
         described.append((m, cols, start, missing, rows))
@@ -168,12 +175,53 @@ MEMBER_SCHEMA = (
     "missing_required array<string>, data_rows bigint"
 )
 REJECT_SCHEMA = "path string, reason string"
+LISTED_SCHEMA = "path string, status string, members array<string>, content binary"
+
+
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` so archives (or members) run in separate tasks."""
+    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return df.repartition(int(n), *keys)
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """One archive per task where possible: hash-partition the listing by path."""
-    n = archives.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return archives.repartition(int(n), "path")
+def listed_archives(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
+    """One row per discovered archive: path, skip status (NULL if read), CSV members
+    and the content. Only ZIP directories and header lines are read here."""
+
+    def inspect(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            out = {"path": [], "status": [], "members": [], "content": []}
+            contents = batch.column("content")
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                content = contents[i].as_py()
+                status, described = inspect_archive(content, members, count_rows=False)
+                out["path"].append(path)
+                out["status"].append(status)
+                out["members"].append([d[0] for d in described])
+                out["content"].append(content)
+            yield pa.RecordBatch.from_pydict(
+                out,
+                schema=pa.schema(
+                    [
+                        ("path", pa.string()),
+                        ("status", pa.string()),
+                        ("members", pa.list_(pa.string())),
+                        ("content", pa.binary()),
+                    ]
+                ),
+            )
+
+    found = discovered(archives, marker).select("path", "content")
+    return _spread(found, "path").mapInArrow(inspect, LISTED_SCHEMA)
+
+
+def _member_rows(listed: DataFrame, readable_only: bool) -> DataFrame:
+    """One row per CSV member with its archive's content, spread over tasks by member."""
+    keep = F.col("status").isNull() if readable_only else F.coalesce(F.col("status") != "unreadable", F.lit(True))
+    rows = listed.where(keep).select("path", F.explode("members").alias("member"), "content")
+    return _spread(rows, "path", "member")
 
 
 def archive_members(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
@@ -184,19 +232,17 @@ def archive_members(archives: DataFrame, marker: str = DEFAULT_MARKER, members:
 
         for batch in batches:
             out = {k: [] for k in ("archive_path", "member", "columns", "start_header", "missing_required", "data_rows")}
-            paths = batch.column("path").to_pylist()
             contents = batch.column("content")
-            for i, path in enumerate(paths):
-                status, described = inspect_archive(contents[i].as_py(), members)
-                if status == "unreadable":
-                    continue
-                for m, cols, start, missing, rows in described:
-                    out["archive_path"].append(path)
-                    out["member"].append(m)
-                    out["columns"].append(cols)
-                    out["start_header"].append(start)
-                    out["missing_required"].append(missing)
-                    out["data_rows"].append(rows)
+            names = batch.column("member").to_pylist()
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                zf = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
+                cols, start, missing = describe_header(_read_header(zf, names[i]))
+                out["archive_path"].append(path)
+                out["member"].append(names[i])
+                out["columns"].append(cols)
+                out["start_header"].append(start)
+                out["missing_required"].append(missing)
+                out["data_rows"].append(_count_data_rows(zf, names[i]))
             yield pa.RecordBatch.from_pydict(
                 out,
                 schema=pa.schema(
@@ -211,31 +257,14 @@ def archive_members(archives: DataFrame, marker: str = DEFAULT_MARKER, members:
                 ),
             )
 
-    found = discovered(archives, marker).select("path", "content")
-    return _spread(found).mapInArrow(describe, MEMBER_SCHEMA)
+    rows = _member_rows(listed_archives(archives, marker, members), readable_only=False)
+    return rows.mapInArrow(describe, MEMBER_SCHEMA)
 
 
 def archive_rejects(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
     """``path, reason`` of each discovered archive that ingest skips whole."""
-
-    def judge(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            paths, reasons = [], []
-            contents = batch.column("content")
-            for i, path in enumerate(batch.column("path").to_pylist()):
-                status, _ = inspect_archive(contents[i].as_py(), members)
-                if status is not None:
-                    paths.append(path)
-                    reasons.append(status)
-            yield pa.RecordBatch.from_pydict(
-                {"path": paths, "reason": reasons},
-                schema=pa.schema([("path", pa.string()), ("reason", pa.string())]),
-            )
-
-    found = discovered(archives, marker).select("path", "content")
-    return _spread(found).mapInArrow(judge, REJECT_SCHEMA)
+    listed = listed_archives(archives, marker, members)
+    return listed.where(F.col("status").isNotNull()).select("path", F.col("status").alias("reason"))
 
 
 INGEST_SCHEMA = (
@@ -319,17 +348,13 @@ def ingest_trip_archives(
     def ingest(batches):
         for batch in batches:
             contents = batch.column("content")
+            names = batch.column("member").to_pylist()
             for i, path in enumerate(batch.column("path").to_pylist()):
-                content = contents[i].as_py()
-                status, described = inspect_archive(content, members)
-                if status is not None:
-                    continue
-                zf = zipfile.ZipFile(io.BytesIO(content))
-                for m, *_ in described:
-                    yield from _member_batches(zf, m, path, batch_rows)
+                zf = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
+                yield from _member_batches(zf, names[i], path, batch_rows)
 
-    found = discovered(archives, marker).select("path", "content")
-    return _spread(found).mapInArrow(ingest, INGEST_SCHEMA)
+    rows = _member_rows(listed_archives(archives, marker, members), readable_only=True)
+    return rows.mapInArrow(ingest, INGEST_SCHEMA)
 
 
 def typed_archive_trips(raw: DataFrame) -> DataFrame:
