@@ -14,9 +14,10 @@ values as rows, which does not fit one task at scale. Instead:
    a million distinct values, whatever the table size.
 4. The two neighbouring values are interpolated at position (n - 1) * q.
 
-The bin histogram is small (one row per occupied bin) and feeds several later
-steps, so it is checkpointed once to the session's checkpoint folder; the table
-is then scanned exactly twice, once for the histogram and once for the few bins
+The bins holding the needed ranks (at most two per quantile and group) feed
+several later steps, so they are written once to the session's shared
+checkpoint folder; the table is
+then scanned exactly twice, once for the histogram and once for the few bins
 that hold the quantiles. Building the result therefore runs the first job.
 
 The result equals the textbook definition (numpy's default, DuckDB's
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import join_small
-from ridelens.plans.workspace import shared_folder
+from ridelens.workspace import materialize
 
 
 def exact_quantiles(
@@ -49,6 +50,7 @@ def exact_quantiles(
     and a width matching the value's resolution keeps every bin bounded.
     """
     g = list(group_cols)
+    names = list(quantiles)
     # Group keys become one non-NULL text key so every join below is a plain
     # equi-join on column names (NULL groups stay a group of their own).
     key = F.to_json(F.struct(*[F.col(c) for c in g])) if g else F.lit("")
@@ -57,67 +59,50 @@ def exact_quantiles(
     ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     binned = data.withColumn("_bin", F.floor(F.col("_v") / F.lit(float(bin_width))))
 
-    # 1. occupied bins with running totals per group
+    # 1. occupied bins (first scan)
     hist = binned.groupBy("_key", *g, "_bin").agg(
         F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s")
     )
-    shared_folder(df.sparkSession)
-    hist = hist.checkpoint(eager=True)
-    sums = hist.groupBy("_key").agg(F.sum("_s").alias("_sum"))
+
+    # 2. running totals per group; each bin lists the needed ranks it holds
     by_group = Window.partitionBy("_key")
     running = by_group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.select(
+    totals = hist.select(
         "_key",
         *g,
         "_bin",
         (F.sum("_c").over(running) - F.col("_c")).alias("_start"),
         F.sum("_c").over(running).alias("_end"),
         F.sum("_c").over(by_group).alias("_n"),
+        F.sum("_s").over(by_group).alias("_sum"),
     )
-
-    # 2. the two neighbouring ranks of every quantile, and the bins holding them
-    names = list(quantiles)
-    qs = F.array(
-        *[F.struct(F.lit(k).alias("name"), F.lit(float(v)).alias("q")) for k, v in quantiles.items()]
-    )
-    pos = (F.col("_n") - 1) * F.col("q")
-    targets = (
-        hist.select("_key", *g, "_n")
-        .distinct()
-        .select("_key", *g, "_n", F.inline(qs))
-        .select(
-            "_key",
-            *g,
-            "_n",
-            "name",
-            (pos - F.floor(pos)).alias("_frac"),
-            F.floor(pos).alias("_lo"),
-            F.least(F.floor(pos) + 1, F.col("_n") - 1).alias("_hi"),
-        )
-    )
-    ranks = targets.select(
-        "_key",
-        "name",
-        F.inline(
-            F.array(
-                F.struct(F.lit("lo").alias("side"), F.col("_lo").alias("_rank")),
-                F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("_rank")),
+    wanted = []
+    for k, q in quantiles.items():
+        pos = (F.col("_n") - 1) * F.lit(float(q))
+        lo = F.floor(pos)
+        hi = F.least(lo + 1, F.col("_n") - 1)
+        for side, rank in (("lo", lo), ("hi", hi)):
+            wanted.append(
+                F.struct(
+                    F.lit(k).alias("name"),
+                    F.lit(side).alias("side"),
+                    rank.alias("rank"),
+                    (pos - lo).alias("frac"),
+                )
             )
-        ),
+    holds = F.filter(
+        F.array(*wanted), lambda t: (t["rank"] >= F.col("_start")) & (t["rank"] < F.col("_end"))
     )
-    bins = hist.select(
-        F.col("_key").alias("_hkey"), F.col("_bin").alias("_hbin"), "_start", "_end"
+    # One row per bin that holds a needed rank (at most two per quantile and
+    # group); stored once, it feeds both joins below.
+    bins = totals.select("_key", *g, "_bin", "_start", "_n", "_sum", holds.alias("_holds"))
+    bins = materialize(bins.where(F.size("_holds") > 0), "quantile_bins")
+    located = bins.select("_key", *g, "_bin", "_start", "_n", "_sum", F.explode("_holds").alias("_t")).select(
+        "_key", *g, "_bin", "_start", "_n", "_sum", "_t.*"
     )
-    located = ranks.join(
-        bins,
-        (F.col("_key") == F.col("_hkey"))
-        & (F.col("_rank") >= F.col("_start"))
-        & (F.col("_rank") < F.col("_end")),
-        "inner",
-    ).select("_key", "name", "side", "_rank", F.col("_hbin").alias("_bin"), "_start")
 
-    # 3. only rows in those bins, reduced to distinct values and ranked in-bin
-    needed = located.select("_key", "_bin", "_start").distinct()
+    # 3. second scan: only rows in those bins, reduced to distinct values, ranked in-bin
+    needed = bins.select("_key", "_bin", "_start")
     in_bins = join_small(binned.select("_key", "_bin", "_v"), needed, ["_key", "_bin"])
     values = in_bins.groupBy("_key", "_bin", "_start", "_v").agg(F.count(F.lit(1)).alias("_vc"))
     in_bin = Window.partitionBy("_key", "_bin").orderBy("_v").rowsBetween(
@@ -130,32 +115,28 @@ def exact_quantiles(
         (F.col("_start") + F.sum("_vc").over(in_bin) - F.col("_vc")).alias("_vstart"),
         (F.col("_start") + F.sum("_vc").over(in_bin)).alias("_vend"),
     )
-    picked = located.join(
+    picked = join_small(
         values,
-        (F.col("_key") == F.col("_vkey"))
-        & (F.col("_bin") == F.col("_vbin"))
-        & (F.col("_rank") >= F.col("_vstart"))
-        & (F.col("_rank") < F.col("_vend")),
-        "inner",
-    ).select("_key", "name", "side", "_v")
+        located.select(
+            F.col("_key").alias("_vkey"), F.col("_bin").alias("_vbin"), "_key", *g,
+            "_n", "_sum", "name", "side", "rank", "frac",
+        ),
+        ["_vkey", "_vbin"],
+    ).where((F.col("rank") >= F.col("_vstart")) & (F.col("rank") < F.col("_vend")))
 
-    # 4. interpolate between the neighbours
-    pairs = picked.groupBy("_key", "name").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_vhi"),
-    )
-    interp = targets.join(pairs, ["_key", "name"], "inner").select(
-        "_key",
-        *g,
-        "_n",
-        "name",
-        (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_qv"),
-    )
-    wide = interp.groupBy("_key", *g, "_n").agg(
-        *[F.max(F.when(F.col("name") == k, F.col("_qv"))).alias(k) for k in names]
-    )
-    extra = []
-    if mean_col:
-        wide = wide.join(sums, "_key", "inner")
-        extra = [(F.col("_sum") / F.col("_n")).alias(mean_col)]
-    return wide.select(*g, F.col("_n").alias("n"), *extra, *names)
+    # 4. interpolate between the neighbours, all quantiles in one aggregation
+    aggs = []
+    for k in names:
+        this = F.col("name") == k
+        aggs += [
+            F.max(F.when(this & (F.col("side") == "lo"), F.col("_v"))).alias(f"_{k}_lo"),
+            F.max(F.when(this & (F.col("side") == "hi"), F.col("_v"))).alias(f"_{k}_hi"),
+            F.max(F.when(this, F.col("frac"))).alias(f"_{k}_f"),
+        ]
+    wide = picked.groupBy("_key", *g, "_n", "_sum").agg(*aggs)
+    out = [
+        (F.col(f"_{k}_lo") + (F.col(f"_{k}_hi") - F.col(f"_{k}_lo")) * F.col(f"_{k}_f")).alias(k)
+        for k in names
+    ]
+    extra = [(F.col("_sum") / F.col("_n")).alias(mean_col)] if mean_col else []
+    return wide.select(*g, F.col("_n").alias("n"), *extra, *out)

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import flows as ops
 from ridelens.operators import stations as station_ops
-from ridelens.plans.workspace import run_folder, shared_folder
 from ridelens.sources import tables
+from ridelens.workspace import materialize, run_folder
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Checkpoint an aggregate that several steps read, so trips are scanned once.
+    """Store an aggregate that several steps read, so trips are scanned once.
 
-    Flow tables have one row per used station pair and segment; the checkpoint
-    lands in the session's shared checkpoint folder and cuts the lineage.
+    Flow tables have one row per used station pair and segment; they are written
+    to the session's shared checkpoint folder, which also cuts the lineage.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "flows")
 
 
 def od_flows(spark: SparkSession, root: str) -> DataFrame:

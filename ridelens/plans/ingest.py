@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.operators.cleaning import sample_exact
 from ridelens.operators.demand import enrich_with_weather
 from ridelens.plans.common import daily_weather
-from ridelens.plans.workspace import run_folder
+from ridelens.workspace import run_folder
 from ridelens.sources import archives, layouts, tables
 from ridelens.sources.csv_io import read_trips_csv, write_csv
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import demand, durations, stations
 from ridelens.plans.common import daily_weather
-from ridelens.plans.workspace import run_folder
+from ridelens.workspace import run_folder
 from ridelens.sources import tables
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import stations as ops
-from ridelens.plans.workspace import run_folder
+from ridelens.workspace import run_folder
 from ridelens.sources import tables
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans.workspace import run_folder
+from ridelens.workspace import run_folder
 from ridelens.streaming.daily_counts import run_daily_count_stream
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import weather as ops
 from ridelens.plans.common import daily_weather, observations
-from ridelens.plans.workspace import run_folder
+from ridelens.workspace import run_folder
 from ridelens.sources import tables
 from ridelens.sources.csv_io import read_weather_csv, write_csv
 from ridelens.sources.weather import DEFAULT_STATION
