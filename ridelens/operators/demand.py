@@ -239,3 +239,40 @@ def coverage_counts(trips: DataFrame, weather: DataFrame) -> DataFrame:
             F.sum(F.when(is_day & F.col("has_weather").isNull(), F.col("n"))), F.lit(0)
         ).cast("bigint").alias("trips_without_weather"),
     )
+
+
+def demand_cube(trips: DataFrame) -> DataFrame:
+    """Trip counts per (date, hour, member_casual, start_station_name) in one pass.
+
+    The cube is bounded by days x 24 hours x rider types x start stations, far
+    smaller than the trips, and answers daily counts, hourly profiles and start
+    station rankings without scanning the trips again.
+    """
+    return trips.groupBy(
+        trip_date("started_at").alias("date"),
+        hour_of_day("started_at").alias("hour"),
+        "member_casual",
+        "start_station_name",
+    ).agg(F.count(F.lit(1)).alias("rides"))
+
+
+def daily_counts_from_cube(cube: DataFrame) -> DataFrame:
+    """``date, trip_count`` from ``demand_cube``."""
+    return (
+        cube.where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.sum("rides").cast("bigint").alias("trip_count"))
+    )
+
+
+def hourly_profile_from_cube(cube: DataFrame) -> DataFrame:
+    """``member_casual, is_weekend, hour, rides`` from ``demand_cube``."""
+    rows = cube.where(F.col("date").isNotNull() & F.col("member_casual").isNotNull())
+    return (
+        rows.groupBy(
+            "member_casual",
+            F.dayofweek("date").isin(1, 7).alias("is_weekend"),
+            "hour",
+        )
+        .agg(F.sum("rides").cast("bigint").alias("rides"))
+    )

@@ -45,6 +45,11 @@ def _ranked(freq: DataFrame, n: int) -> DataFrame:
     )
 
 
+def top_stations_from_counts(freq: DataFrame, n: int = 20) -> DataFrame:
+    """``rank, station, trips`` from a ``station, trips`` table."""
+    return _ranked(freq, n)
+
+
 def top_stations(trips: DataFrame, n: int = 20, column: str = "start_station_name") -> DataFrame:
     """``rank, station, trips``: the ``n`` busiest names, missing names left out.
 

@@ -98,3 +98,19 @@ def test_enrichment_keeps_row_count(spark, small_root):
     enriched = demand.enrich_with_weather(trips, daily_weather(spark, small_root))
     assert enriched.count() == trips.count()
     assert enriched.where(F.col("started_at").isNull() & F.col("avgTemp").isNotNull()).count() == 0
+
+
+def test_cube_answers_match_direct_jobs(spark, small_root):
+    from ridelens.operators.stations import station_frequency
+    from ridelens.sources.tables import rides
+
+    trips = rides(spark, small_root)
+    cube = demand.demand_cube(trips)
+    assert sorted(demand.daily_counts_from_cube(cube).collect()) == sorted(demand.daily_trip_counts(trips).collect())
+    assert sorted(demand.hourly_profile_from_cube(cube).collect()) == sorted(demand.hourly_profile(trips).collect())
+    from_cube = (
+        cube.where(F.col("start_station_name").isNotNull())
+        .groupBy(F.col("start_station_name").alias("station"))
+        .agg(F.sum("rides").cast("bigint").alias("trips"))
+    )
+    assert sorted(from_cube.collect()) == sorted(station_frequency(trips).collect())
