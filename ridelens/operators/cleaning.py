@@ -11,6 +11,32 @@ COORDINATES = ["start_lat", "start_lng", "end_lat", "end_lng"]
 RIDER_TYPES = ("member", "casual")
 
 
+START_ALIASES = ("starttime", "start_time", "started at")
+
+
+def normalize_headers(df: DataFrame, aliases=START_ALIASES) -> DataFrame:
+    """Rename the start-time column to ``started_at`` when it is absent.
+
+    The first alias present (matched without case, in the given priority) is
+    renamed; no match is an error.
+    """
+    if "started_at" in df.columns:
+        return df
+    for alias in ("started_at",) + tuple(aliases):
+        for c in df.columns:
+            if c.strip().lower() == alias:
+                return df.withColumnRenamed(c, "started_at")
+    raise ValueError(f"no start-time column among {df.columns}")
+
+
+def project(df: DataFrame, columns, rename: dict | None = None, constants: dict | None = None) -> DataFrame:
+    """Select ``columns``, renaming per ``rename`` and adding literal ``constants``."""
+    rename = rename or {}
+    cols = [F.col(c).alias(rename.get(c, c)) for c in columns]
+    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    return df.select(*cols)
+
+
 def select_required(df: DataFrame, columns) -> DataFrame:
     """Column contract: fail naming every missing column, else select them."""
     missing = [c for c in columns if c not in df.columns]

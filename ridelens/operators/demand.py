@@ -81,8 +81,12 @@ def enrich_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Every trip with ``date`` and that date's ``avgTemp`` (NULL if none); row count kept.
 
     The weather table (one row per day) is broadcast after a size check, so the
-    trip table is not shuffled.
+    trip table is not shuffled. Trips that already carry ``avgTemp`` keep it and
+    only gain ``date``.
     """
+    if "avgTemp" in trips.columns:
+        dated = trips if "date" in trips.columns else with_trip_date(trips)
+        return dated.select(*[c for c in trips.columns if c not in ("date", "avgTemp")], "date", "avgTemp")
     joined = join_small(with_trip_date(trips), weather.select("date", "avgTemp"), "date", "left")
     return joined.select(*trips.columns, "date", "avgTemp")
 

@@ -109,13 +109,17 @@ def _endpoints(trips: DataFrame, extra: list[Column] | None = None) -> DataFrame
     return trips.select(*extra, F.inline(sides)).where(F.col("station").isNotNull())
 
 
-def endpoint_counts(trips: DataFrame) -> DataFrame:
-    """``side, station, lat, lon, trips`` after coordinate cleaning."""
-    return (
-        _endpoints(clean_coordinates(trips))
-        .groupBy("side", "station", "lat", "lon")
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
+def endpoint_counts(trips: DataFrame, side: str | None = None) -> DataFrame:
+    """``side, station, lat, lon, trips`` after coordinate cleaning.
+
+    ``side`` ('start' or 'end') keeps one side; by default both are returned.
+    """
+    points = _endpoints(clean_coordinates(trips))
+    if side is not None:
+        if side not in ("start", "end"):
+            raise ValueError("side must be 'start' or 'end'")
+        points = points.where(F.col("side") == side)
+    return points.groupBy("side", "station", "lat", "lon").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def _traffic(points: DataFrame, keys: list[str]) -> DataFrame:

@@ -367,3 +367,39 @@ def typed_archive_trips(raw: DataFrame) -> DataFrame:
     for c in ("start_lat", "start_lng", "end_lat", "end_lng"):
         out = out.withColumn(c, to_number(c))
     return out.withColumn("date", F.to_date("started_at"))
+
+
+def read_zipped_csv(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
+    """Text rows of the CSV members of the readable discovered archives.
+
+    ``members='all'`` reads every CSV member (outside ``__MACOSX/``); ``'first'``
+    reads only the first one of each archive.
+    """
+    return ingest_trip_archives(archives, marker, members)
+
+
+def load_trips(
+    archives: DataFrame,
+    marker: str = DEFAULT_MARKER,
+    members: str = "all",
+    on_error: str = "skip",
+):
+    """Typed trips of the monthly archives and the archives skipped whole.
+
+    Returns ``(trips, rejects)``. With ``on_error='fail'`` any rejected archive
+    raises instead (this runs the cheap header check as a job); zero usable
+    archives always raises.
+    """
+    discover_archives(archives, marker)
+    listed = listed_archives(archives, marker, members)
+    rejects = listed.where(F.col("status").isNotNull()).select("path", F.col("status").alias("reason"))
+    usable = listed.where(F.col("status").isNull()).limit(1).count()
+    if on_error == "fail":
+        bad = rejects.limit(1).collect()
+        if bad:
+            raise ValueError(f"archive {bad[0]['path']} cannot be read: {bad[0]['reason']}")
+    elif on_error != "skip":
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    if usable == 0:
+        raise FileNotFoundError("no usable trip archive")
+    return typed_archive_trips(ingest_trip_archives(archives, marker, members)), rejects

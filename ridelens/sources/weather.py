@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.columns import parse_date
 
-BODY_SCHEMA = (
-    "struct<results: array<struct<date: string, datatype: string, station: string,"
-    " attributes: string, value: double>>>"
+RESULTS_TYPE = (
+    "array<struct<date: string, datatype: string, station: string, attributes: string, value: double>>"
 )
+# Schema of a reply body as a JSON column, and of a saved reply file.
+BODY_SCHEMA = f"struct<results: {RESULTS_TYPE}>"
+FILE_SCHEMA = f"results {RESULTS_TYPE}"
 
 DEFAULT_STATION = "GHCND:USW00090001"
 
@@ -60,3 +62,39 @@ def latest_observations(observations: DataFrame) -> DataFrame:
         .groupBy("station", "datatype", "date")
         .agg(latest.getField("value").alias("value"))
     )
+
+
+def read_weather_json(
+    spark,
+    path: str,
+    station: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    datatypes=None,
+) -> DataFrame:
+    """Observations from saved reply files (one JSON document per file).
+
+    Selects by station, inclusive date range and measurement types; a reply
+    without ``results`` gives no rows. Columns: station, datatype, date,
+    attributes, value.
+    """
+    import datetime as dt
+
+    replies = spark.read.schema(FILE_SCHEMA).option("multiLine", "true").json(path)
+    obs = replies.where(F.col("results").isNotNull()).select(F.inline("results"))
+    obs = obs.select(
+        "station",
+        "datatype",
+        parse_date(F.substring("date", 1, 10)).alias("date"),
+        "attributes",
+        F.col("value").cast("double").alias("value"),
+    )
+    if station is not None:
+        obs = obs.where(F.col("station") == station)
+    if start is not None:
+        obs = obs.where(F.col("date") >= F.lit(dt.date.fromisoformat(start)))
+    if end is not None:
+        obs = obs.where(F.col("date") <= F.lit(dt.date.fromisoformat(end)))
+    if datatypes is not None:
+        obs = obs.where(F.col("datatype").isin(*list(datatypes)))
+    return obs
