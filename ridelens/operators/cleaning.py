@@ -38,7 +38,7 @@ def project(df: DataFrame, columns, rename: dict | None = None, constants: dict
 
 
 def select_required(df: DataFrame, columns) -> DataFrame:
-    """Column contract: fail naming every missing column, else select them."""
+    """Check that the columns exist, naming every missing one, then select them."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"missing required columns: {', '.join(missing)}")

@@ -147,6 +147,23 @@ def top_flows_per_layer(layers: DataFrame, k: int = 2000, groups=("segment", "th
     return ranked.select(*groups, "rank", *FLOW_KEY, "trip_count")
 
 
+def top_flows_by_threshold(flows: DataFrame, thresholds: DataFrame, k: int = 2000) -> DataFrame:
+    """The same rows as ``top_flows_per_layer(flow_layers(flows, thresholds), k)``.
+
+    A layer holds every flow of its segment at or above its cutoff, so in the
+    busiest-first order it is a prefix of the segment's flows, and a flow's rank
+    in any layer equals its rank in the segment. Ranking each segment once and
+    pairing the at most ``k`` ranked flows with the cutoffs they reach avoids
+    building the overlapping layers at all.
+    """
+    ranked = top_k_per_group(flows, ["segment"], flow_order(), k, "rank", salt_cols=list(FLOW_KEY))
+    t = F.broadcast(thresholds.select(F.col("segment").alias("_seg"), "threshold"))
+    paired = ranked.join(
+        t, (ranked["segment"] == t["_seg"]) & (ranked["trip_count"] >= t["threshold"]), "inner"
+    )
+    return paired.select("segment", "threshold", "rank", *FLOW_KEY, "trip_count")
+
+
 def scale_flow_weights(top: DataFrame, groups=("segment", "threshold")) -> DataFrame:
     """Add ``weight = 1 + 3 * (log10(n) - log10(lo)) / (log10(hi) - log10(lo) + 1e-9)``.
 
@@ -218,7 +235,7 @@ def flow_layer_table(flows: DataFrame, k: int = 2000) -> DataFrame:
     """
     seg = flows.withColumn("segment", F.lit("All"))
     cuts = flow_thresholds(seg, FLOW_MAP_QUANTILES, ("All",), empty_threshold=False)
-    top = top_flows_per_layer(flow_layers(seg, cuts), k)
+    top = top_flows_by_threshold(seg, cuts, k)
     weighted = scale_flow_weights(top)
     shown = weighted.groupBy("segment", "threshold").agg(F.count(F.lit(1)).alias("_shown"))
     named = join_bounded(weighted, shown, ["segment", "threshold"])

@@ -57,8 +57,9 @@ def pairs_per_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_flows_per_layer(spark: SparkSession, root: str, k: int = 2000) -> DataFrame:
-    """The ``k`` busiest flows of each layer."""
-    return ops.top_flows_per_layer(flow_layers(spark, root), k)
+    """The ``k`` busiest flows of each layer (ranked once per segment)."""
+    flows, cuts = _segment_inputs(spark, root)
+    return ops.top_flows_by_threshold(flows, cuts, k)
 
 
 def scale_flow_weights(spark: SparkSession, root: str, k: int = 2000) -> DataFrame:
@@ -104,4 +105,4 @@ def day_type_flow_layers(spark: SparkSession, root: str, k: int = 2000) -> DataF
     """Busy-flow layers for All, Weekday and Weekend, capped at ``k`` per layer."""
     flows = materialized(ops.day_type_flows(tables.rides(spark, root)))
     cuts = ops.flow_thresholds(flows, segments=ops.DAY_SEGMENTS)
-    return ops.top_flows_per_layer(ops.flow_layers(flows, cuts), k)
+    return ops.top_flows_by_threshold(flows, cuts, k)

@@ -61,3 +61,14 @@ def test_two_stage_top_k_matches_brute_force(spark):
         mine = sorted((r for r in got if r["g"] == g), key=lambda r: r["rank"])
         assert [(r["key"], r["n"]) for r in mine] == [(r[1], r[2]) for r in want]
         assert [r["rank"] for r in mine] == list(range(1, 26))
+
+
+def test_ranking_per_segment_equals_ranking_per_layer(spark, small_root):
+    from ridelens.sources.tables import rides
+
+    seg = flows.segment_flows(rides(spark, small_root))
+    cuts = flows.flow_thresholds(seg)
+    for k in (3, 25, 2000):
+        by_layer = sorted(tuple(r) for r in flows.top_flows_per_layer(flows.flow_layers(seg, cuts), k).collect())
+        by_segment = sorted(tuple(r) for r in flows.top_flows_by_threshold(seg, cuts, k).collect())
+        assert by_layer == by_segment

@@ -9,11 +9,11 @@ def test_restart_resumes_and_counts_late_rows(spark, small_root, scratch):
     out = f"{scratch}/out"
     files = sorted(r["source_file"] for r in trips.select("source_file").distinct().collect())
     half = files[: len(files) // 2]
-    # Later files hold late rides of earlier dates; deliver files in two rounds.
-    trips.where(trips.source_file.isin(half)).write.mode("errorifexists").parquet(f"{source}/round1")
+    # Later files hold late rides of earlier dates; files arrive in two deliveries.
+    trips.where(trips.source_file.isin(half)).write.mode("errorifexists").parquet(f"{source}/delivery1")
     first = run_daily_count_stream(spark, f"{source}/*", out, max_files_per_trigger=1)
     assert first.count() > 0
-    trips.where(~trips.source_file.isin(half)).write.mode("errorifexists").parquet(f"{source}/round2")
+    trips.where(~trips.source_file.isin(half)).write.mode("errorifexists").parquet(f"{source}/delivery2")
     second = run_daily_count_stream(spark, f"{source}/*", out, max_files_per_trigger=1)
     want = sorted(tuple(r) for r in daily_trip_counts(trips).collect())
     assert sorted(tuple(r) for r in second.collect()) == want
