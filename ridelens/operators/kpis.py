@@ -1,8 +1,8 @@
 """Headline dashboard figures, for the whole period or a filtered selection.
 
-Trips are reduced in one pass per date (counts and duration sums) and per
-station name on each side; one final single-row aggregate combines those small
-rows, so no raw trip row reaches a single task.
+Trips are reduced per date (counts and duration sums) and per station name on
+each side; one final single-row aggregate combines those small rows, so no raw
+trip row reaches a single task.
 """
 
 from __future__ import annotations
@@ -32,41 +32,32 @@ def headline_figures(enriched: DataFrame) -> DataFrame:
         & F.col("member_casual").isNotNull()
     )
     in_window = complete & (d > 1) & (d <= 120)
-    # One pass: each trip becomes a day row and one row per named side; a single
-    # aggregation then reduces them per (kind, date, name).
-    expanded = enriched.select(
+    # Two partial aggregations: per date (times, rider, temperature) and per
+    # station name on each side. Parquet column pruning gives them disjoint
+    # column sets, so together they read each needed column once.
+    per_day = enriched.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(in_window, d)).alias("dur_sum"),
+        F.count_if(in_window).alias("dur_n"),
+        F.count_if(F.col("member_casual") == "member").alias("members"),
+        F.count_if(F.col("member_casual").isin("member", "casual")).alias("riders"),
+        F.max("avgTemp").alias("temp"),
+    )
+    names = enriched.select(
         F.inline(
             F.array(
-                F.struct(
-                    F.lit("day").alias("kind"),
-                    F.col("date").alias("date"),
-                    F.lit(None).cast("string").alias("name"),
-                ),
-                F.struct(
-                    F.lit("start").alias("kind"),
-                    F.lit(None).cast("date").alias("date"),
-                    F.col("start_station_name").alias("name"),
-                ),
-                F.struct(
-                    F.lit("end").alias("kind"),
-                    F.lit(None).cast("date").alias("date"),
-                    F.col("end_station_name").alias("name"),
-                ),
+                F.struct(F.lit("start").alias("kind"), F.col("start_station_name").alias("name")),
+                F.struct(F.lit("end").alias("kind"), F.col("end_station_name").alias("name")),
             )
-        ),
-        d.alias("d"),
-        in_window.alias("in_window"),
-        F.col("member_casual"),
-        F.col("avgTemp"),
-    ).where((F.col("kind") == "day") | F.col("name").isNotNull())
-    day_row = F.col("kind") == "day"
-    parts = expanded.groupBy("kind", "date", "name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(day_row & F.col("in_window"), F.col("d"))).alias("dur_sum"),
-        F.count_if(day_row & F.col("in_window")).alias("dur_n"),
-        F.count_if(day_row & (F.col("member_casual") == "member")).alias("members"),
-        F.count_if(day_row & F.col("member_casual").isin("member", "casual")).alias("riders"),
-        F.max(F.when(day_row, F.col("avgTemp"))).alias("temp"),
+        )
+    )
+    station_counts = (
+        names.where(F.col("name").isNotNull())
+        .groupBy("kind", "name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    parts = per_day.withColumn("kind", F.lit("day")).unionByName(
+        station_counts, allowMissingColumns=True
     )
 
     def top(side: str):
