@@ -280,3 +280,27 @@ def hourly_profile_from_cube(cube: DataFrame) -> DataFrame:
         )
         .agg(F.sum("rides").cast("bigint").alias("rides"))
     )
+
+
+def member_share_by_day(trips: DataFrame, window: int = 7) -> DataFrame:
+    """Per start date: member and casual rides, member share and its rolling mean.
+
+    ``member_share`` is members among rows whose rider type is exactly member or
+    casual (NULL when none); ``member_share_7d`` averages the non-NULL shares of
+    the row and up to six earlier daily rows.
+    """
+    rider = F.col("member_casual")
+    per_day = (
+        trips.select(trip_date("started_at").alias("date"), "member_casual")
+        .where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("rides"),
+            F.count_if(rider == "member").alias("members"),
+            F.count_if(rider == "casual").alias("casual"),
+        )
+    )
+    share = F.try_divide(F.col("members").cast("double"), F.col("members") + F.col("casual"))
+    frame = Window.orderBy("date").rowsBetween(-(window - 1), Window.currentRow)
+    with_share = per_day.withColumn("member_share", share)
+    return with_share.withColumn(f"member_share_{window}d", F.avg("member_share").over(frame))

@@ -220,3 +220,35 @@ def start_density(trips: DataFrame, cell: float = 0.005) -> DataFrame:
         F.floor(F.col("start_lng") / F.lit(float(cell))).alias("cell_lng"),
     )
     return cells.groupBy("day_type", "cell_lat", "cell_lng").agg(F.count(F.lit(1)).alias("starts"))
+
+
+def net_outflow_by_hour(trips: DataFrame) -> DataFrame:
+    """Starts, ends and net outflow per station identity and hour of day, all riders.
+
+    A start counts in the hour of ``started_at``, an end in the hour of
+    ``ended_at``; sides without a name or time are not counted. Shows when each
+    station drains or fills, to time rebalancing runs.
+    """
+    rows = clean_coordinates(trips)
+    sides = F.array(
+        F.struct(
+            F.lit("start").alias("side"),
+            F.col("start_station_name").alias("station"),
+            F.col("start_lat").alias("lat"),
+            F.col("start_lng").alias("lon"),
+            F.hour("started_at").alias("hour"),
+        ),
+        F.struct(
+            F.lit("end").alias("side"),
+            F.col("end_station_name").alias("station"),
+            F.col("end_lat").alias("lat"),
+            F.col("end_lng").alias("lon"),
+            F.hour("ended_at").alias("hour"),
+        ),
+    )
+    points = rows.select(F.inline(sides)).where(F.col("station").isNotNull() & F.col("hour").isNotNull())
+    counts = points.groupBy("station", "lat", "lon", "hour").agg(
+        F.count_if(F.col("side") == "start").alias("starts"),
+        F.count_if(F.col("side") == "end").alias("ends"),
+    )
+    return counts.withColumn("net", F.col("starts") - F.col("ends"))

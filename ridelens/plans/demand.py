@@ -100,3 +100,8 @@ def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 def trip_features(spark: SparkSession, root: str) -> DataFrame:
     """Per trip: date, hour, weekend flag and duration in minutes."""
     return ops.trip_features(tables.rides(spark, root))
+
+
+def member_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily member share with a seven-row rolling mean."""
+    return ops.member_share_by_day(tables.rides(spark, root))

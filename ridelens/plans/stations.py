@@ -61,3 +61,8 @@ def start_density(spark: SparkSession, root: str, cell: float = 0.005) -> DataFr
     out = f"{run_folder(spark, 'start_density')}/density"
     ops.start_density(tables.rides(spark, root), cell).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def net_outflow_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Starts, ends and net outflow per station identity and hour of day."""
+    return ops.net_outflow_by_hour(tables.rides(spark, root))
