@@ -99,8 +99,7 @@ def weather_coverage(
     span = (hi - lo).days + 1
     in_range = F.col("date").between(F.lit(lo), F.lit(hi))
     return (
-        observations.where(F.col("date").isNotNull())
-        .groupBy("station", "datatype")
+        observations.groupBy("station", "datatype")
         .agg(
             F.count_distinct("date").alias("days"),
             F.min("date").alias("first_date"),

@@ -9,4 +9,4 @@ WITH obs AS (
 )
 SELECT station, datatype, count(DISTINCT date) AS days, min(date) AS first_date, max(date) AS last_date,
        365 - count(DISTINCT date) FILTER (WHERE date BETWEEN DATE '2022-01-01' AND DATE '2022-12-31') AS missing_days
-FROM obs WHERE date IS NOT NULL GROUP BY station, datatype
+FROM obs GROUP BY station, datatype
