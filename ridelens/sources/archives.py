@@ -180,8 +180,9 @@ LISTED_SCHEMA = "path string, status string, members array<string>, content bina
 
 def _spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition by ``keys`` so archives (or members) run in separate tasks."""
-    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return df.repartition(int(n), *keys)
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    n = int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *keys)
 
 
 def listed_archives(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
