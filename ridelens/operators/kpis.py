@@ -98,10 +98,17 @@ def apply_dashboard_filters(
     """
     rows = enriched
     date = F.col("date")
+    started = F.col("started_at")
+    # Date bounds are also stated on the stored start time, so they reach the
+    # Parquet scan and row groups outside the range are skipped.
     if date_from is not None:
-        rows = rows.where(date >= F.lit(dt.date.fromisoformat(date_from)))
+        lo = dt.date.fromisoformat(date_from)
+        start_of = dt.datetime.combine(lo, dt.time())
+        rows = rows.where((started >= F.lit(start_of).cast("timestamp_ntz")) & (date >= F.lit(lo)))
     if date_to is not None:
-        rows = rows.where(date <= F.lit(dt.date.fromisoformat(date_to)))
+        hi = dt.date.fromisoformat(date_to)
+        end_of = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
+        rows = rows.where((started < F.lit(end_of).cast("timestamp_ntz")) & (date <= F.lit(hi)))
     if period is not None:
         if period not in QUARTER_MONTHS:
             raise ValueError(f"period must be one of {sorted(QUARTER_MONTHS)}")

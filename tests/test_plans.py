@@ -32,3 +32,13 @@ def test_daily_window_sees_daily_rows_only(spark, small_root):
     text = plan(trend)
     window_part = text[: text.index("Window")] if "Window" in text else text
     assert "HashAggregate" in text and "Window" in text and window_part
+
+
+def test_dashboard_date_range_reaches_the_scan(spark, small_root):
+    from ridelens.operators.kpis import apply_dashboard_filters
+
+    enriched = demand.enrich_with_weather(rides(spark, small_root), daily_weather(spark, small_root))
+    text = plan(apply_dashboard_filters(enriched, date_from="2022-03-01", date_to="2022-03-31"))
+    pushed = text[text.index("PushedFilters"):].split("]")[0]
+    assert "GreaterThanOrEqual(started_at,2022-03-01T00:00)" in pushed
+    assert "LessThan(started_at," in pushed
