@@ -81,3 +81,11 @@ def test_load_trips_returns_rejects(spark):
     assert [tuple(r) for r in rejects.collect()] == [("/l/202202-bikeshare-tripdata.zip", "unreadable")]
     with pytest.raises(ValueError):
         load_trips(listing, on_error="fail")
+
+
+def test_command_line_lists_every_job():
+    from ridelens.__main__ import jobs
+
+    names = set(jobs())
+    assert {"daily_trend_7d", "flow_layer_map", "stream_daily_trip_counts", "archive_rejects"} <= names
+    assert "materialized" not in names
