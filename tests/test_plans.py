@@ -42,3 +42,16 @@ def test_dashboard_date_range_reaches_the_scan(spark, small_root):
     pushed = text[text.index("PushedFilters"):].split("]")[0]
     assert "GreaterThanOrEqual(started_at,2022-03-01T00:00)" in pushed
     assert "LessThan(started_at," in pushed
+
+
+def test_only_archive_jobs_use_python_workers(spark, small_root):
+    from ridelens.__main__ import jobs
+
+    archive_jobs = {"archive_members", "archive_rejects", "ingest_trip_archives"}
+    skip = {"stream_daily_trip_counts"}
+    for name, job in sorted(jobs().items()):
+        if name in skip:
+            continue
+        text = plan(job(spark, small_root))
+        uses_python = any(node in text for node in ("MapInArrow", "MapInPandas", "ArrowEvalPython", "BatchEvalPython"))
+        assert uses_python == (name in archive_jobs), name
