@@ -304,3 +304,35 @@ def member_share_by_day(trips: DataFrame, window: int = 7) -> DataFrame:
     frame = Window.orderBy("date").rowsBetween(-(window - 1), Window.currentRow)
     with_share = per_day.withColumn("member_share", share)
     return with_share.withColumn(f"member_share_{window}d", F.avg("member_share").over(frame))
+
+
+def dashboard_cube(trips: DataFrame, weather: DataFrame, low: float = 1, high: float = 120) -> DataFrame:
+    """Pre-aggregated dashboard table: one row per (date, hour, member_casual, start_station_name).
+
+    Measures: ``rides``; ``duration_sum`` and ``duration_trips`` over complete
+    trips of more than ``low`` and at most ``high`` minutes (so mean durations of
+    any selection are sums over cells); and the day's ``avgTemp``. Every dashboard
+    filter except the end station is a filter on these keys, so selections are
+    answered from the cube, whose size is bounded by days x 24 x rider types x
+    start stations, without scanning trips. Weather joins the aggregated cells.
+    """
+    d = duration_minutes("started_at", "ended_at")
+    complete = (
+        F.col("started_at").isNotNull() & F.col("ended_at").isNotNull() & F.col("member_casual").isNotNull()
+    )
+    in_window = complete & (d > F.lit(float(low))) & (d <= F.lit(float(high)))
+    cells = trips.groupBy(
+        trip_date("started_at").alias("date"),
+        hour_of_day("started_at").alias("hour"),
+        "member_casual",
+        "start_station_name",
+    ).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.sum(F.when(in_window, d)).alias("duration_sum"),
+        F.count_if(in_window).alias("duration_trips"),
+    )
+    joined = join_small(cells, weather.select("date", "avgTemp"), "date", "left")
+    return joined.select(
+        "date", "hour", "member_casual", "start_station_name",
+        "rides", "duration_sum", "duration_trips", "avgTemp",
+    )

@@ -105,3 +105,8 @@ def trip_features(spark: SparkSession, root: str) -> DataFrame:
 def member_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily member share with a seven-row rolling mean."""
     return ops.member_share_by_day(tables.rides(spark, root))
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-aggregated dashboard cells per date, hour, rider type and start station."""
+    return ops.dashboard_cube(tables.rides(spark, root), daily_weather(spark, root))

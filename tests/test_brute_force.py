@@ -126,3 +126,24 @@ def test_sample_of_the_table(spark, small_root):
     assert all(got[k] <= have[k] for k in got)
     again = Counter(tuple(r) for r in sample_exact(trips.repartition(7), n, 42).collect())
     assert again == got
+
+
+@pytest.mark.parametrize("filters", [{}, {"period": "summer"}, {"rider": "member", "hours": [8, 17]}], ids=str)
+def test_dashboard_cube_answers_selections(spark, small_root, enriched, filters):
+    from pyspark.sql import functions as F
+
+    from ridelens.operators.demand import dashboard_cube
+
+    cube = dashboard_cube(rides(spark, small_root), daily_weather(spark, small_root))
+    cells = cube.withColumn("started_at", F.make_timestamp_ntz(
+        F.year("date"), F.month("date"), F.dayofmonth("date"), F.col("hour"), F.lit(0), F.lit(0)
+    ))
+    cells = apply_dashboard_filters(cells, **filters)
+    got = cells.agg(
+        F.sum("rides"),
+        F.sum("duration_sum") / F.sum("duration_trips"),
+        F.sum(F.when(F.col("member_casual") == "member", F.col("rides"))) / F.sum(F.when(F.col("member_casual").isin("member", "casual"), F.col("rides"))),
+    ).first()
+    want = headline_figures(apply_dashboard_filters(enriched, **filters)).first()
+    assert got[0] == want["rides"]
+    assert close(got[1], want["mean_duration_min"]) and close(got[2], want["member_share"])
