@@ -47,6 +47,31 @@ def segment_flows(trips: DataFrame) -> DataFrame:
     return _segment_flows(trips, rider_segments())
 
 
+def pair_counts(trips: DataFrame) -> DataFrame:
+    """Trips per (member_casual, start triple, end triple) after coordinate cleaning.
+
+    Missing names are kept, so the table answers both flows (both names present)
+    and station traffic (each named side) without reading trips again; its size is
+    bounded by the station pairs in use times the rider types.
+    """
+    return clean_coordinates(trips).groupBy("member_casual", *FLOW_KEY).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+
+
+def segment_flows_from_pairs(pairs: DataFrame) -> DataFrame:
+    """``segment_flows`` computed from ``pair_counts``."""
+    named = pairs.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+    rows = named.select(F.explode(rider_segments()).alias("segment"), *FLOW_KEY, "trips")
+    return rows.groupBy("segment", *FLOW_KEY).agg(F.sum("trips").cast("bigint").alias("trip_count"))
+
+
+def od_flows_from_pairs(pairs: DataFrame) -> DataFrame:
+    """``od_flows`` computed from ``pair_counts``."""
+    named = pairs.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+    return named.groupBy(*FLOW_KEY).agg(F.sum("trips").cast("bigint").alias("trip_count"))
+
+
 def day_type_segments() -> Column:
     """All, plus Weekend for Saturday/Sunday starts or Weekday otherwise (incl. NULL)."""
     return F.array(

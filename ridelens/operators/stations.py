@@ -139,6 +139,25 @@ def station_traffic(trips: DataFrame) -> DataFrame:
     return _traffic(points, ["segment", "station", "lat", "lon"])
 
 
+def _weighted_traffic(points: DataFrame, keys: list[str]) -> DataFrame:
+    starts = F.sum(F.when(F.col("side") == "start", F.col("trips")).otherwise(0))
+    ends = F.sum(F.when(F.col("side") == "end", F.col("trips")).otherwise(0))
+    return points.groupBy(*keys).agg(
+        starts.cast("bigint").alias("starts"), ends.cast("bigint").alias("ends")
+    ).withColumn("traffic", F.col("starts") + F.col("ends"))
+
+
+def station_traffic_from_pairs(pairs: DataFrame) -> DataFrame:
+    """``station_traffic`` computed from ``flows.pair_counts`` (trip counts per pair)."""
+    points = _endpoints(pairs, [F.explode(rider_segments()).alias("segment"), F.col("trips")])
+    return _weighted_traffic(points, ["segment", "station", "lat", "lon"])
+
+
+def station_layer_from_pairs(pairs: DataFrame, base: float = 3, span: float = 9) -> DataFrame:
+    """``station_traffic_map`` computed from ``flows.pair_counts``."""
+    return _station_layer(_weighted_traffic(_endpoints(pairs, [F.col("trips")]), ["station", "lat", "lon"]), base, span)
+
+
 def all_rider_traffic(trips: DataFrame) -> DataFrame:
     """``station, lat, lon, starts, ends, traffic`` over every trip."""
     return _traffic(_endpoints(clean_coordinates(trips)), ["station", "lat", "lon"])
@@ -163,7 +182,11 @@ def station_traffic_map(trips: DataFrame, base: float = 3, span: float = 9) -> D
     ``size = base + span * sqrt((traffic - lo) / (d + 1e-9))`` with ``d = hi - lo``,
     or 1 when all traffic is equal. The bounds are one aggregate row.
     """
-    stations = all_rider_traffic(trips).withColumn("segment", F.lit("All"))
+    return _station_layer(all_rider_traffic(trips), base, span)
+
+
+def _station_layer(traffic: DataFrame, base: float, span: float) -> DataFrame:
+    stations = traffic.withColumn("segment", F.lit("All"))
     bounds = stations.groupBy("segment").agg(F.min("traffic").alias("_lo"), F.max("traffic").alias("_hi"))
     scaled = join_bounded(stations, bounds, "segment")
     spread = F.when(F.col("_hi") == F.col("_lo"), F.lit(1.0)).otherwise(

@@ -13,8 +13,9 @@ from ridelens.workspace import materialize, run_folder
 def materialized(df: DataFrame) -> DataFrame:
     """Store an aggregate that several steps read, so trips are scanned once.
 
-    Flow tables have one row per used station pair and segment; they are written
-    to the session's shared checkpoint folder, which also cuts the lineage.
+    Pair and flow tables have one row per used station pair (and segment or rider
+    type); they are written to the session's shared checkpoint folder, which also
+    cuts the lineage.
     """
     return materialize(df, "flows")
 
@@ -79,25 +80,27 @@ def flow_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_flow_map(spark: SparkSession, root: str) -> DataFrame:
     """The segment flow map: writes the layer menu, the flows per layer and the
-    station sizes to a run folder, and returns the layer menu as stored."""
-    rides = tables.rides(spark, root)
-    flows = materialized(ops.segment_flows(rides))
+    station sizes to a run folder, and returns the layer menu as stored.
+
+    Trips are read once, into per-pair counts that feed flows and stations."""
+    pairs = materialized(ops.pair_counts(tables.rides(spark, root)))
+    flows = materialized(ops.segment_flows_from_pairs(pairs))
     cuts = materialized(ops.flow_thresholds(flows))
     out = run_folder(spark, "segment_flow_map")
     ops.segment_layer_menu(flows, cuts).write.mode("errorifexists").parquet(f"{out}/layers")
     ops.flow_layers(flows, cuts).write.mode("errorifexists").parquet(f"{out}/flows")
-    sizes = station_ops.scale_station_traffic(station_ops.station_traffic(rides))
+    sizes = station_ops.scale_station_traffic(station_ops.station_traffic_from_pairs(pairs))
     sizes.write.mode("errorifexists").parquet(f"{out}/stations")
     return spark.read.parquet(f"{out}/layers")
 
 
 def flow_layer_map(spark: SparkSession, root: str, k: int = 2000) -> DataFrame:
     """The all-rider flow map: writes the capped flow layers and the station layer,
-    and returns the flow layer table as stored."""
-    rides = tables.rides(spark, root)
+    and returns the flow layer table as stored. Trips are read once."""
+    pairs = materialized(ops.pair_counts(tables.rides(spark, root)))
     out = run_folder(spark, "flow_layer_map")
-    ops.flow_layer_table(materialized(ops.od_flows(rides)), k).write.mode("errorifexists").parquet(f"{out}/flows")
-    station_ops.station_traffic_map(rides).write.mode("errorifexists").parquet(f"{out}/stations")
+    ops.flow_layer_table(ops.od_flows_from_pairs(pairs), k).write.mode("errorifexists").parquet(f"{out}/flows")
+    station_ops.station_layer_from_pairs(pairs).write.mode("errorifexists").parquet(f"{out}/stations")
     return spark.read.parquet(f"{out}/flows")
 
 

@@ -72,3 +72,15 @@ def test_ranking_per_segment_equals_ranking_per_layer(spark, small_root):
         by_layer = sorted(tuple(r) for r in flows.top_flows_per_layer(flows.flow_layers(seg, cuts), k).collect())
         by_segment = sorted(tuple(r) for r in flows.top_flows_by_threshold(seg, cuts, k).collect())
         assert by_layer == by_segment
+
+
+def test_pair_counts_answer_flows_and_stations(spark, small_root):
+    from ridelens.operators import stations
+    from ridelens.sources.tables import rides
+
+    trips = rides(spark, small_root)
+    pairs = flows.pair_counts(trips)
+    assert sorted(flows.segment_flows_from_pairs(pairs).collect()) == sorted(flows.segment_flows(trips).collect())
+    assert sorted(flows.od_flows_from_pairs(pairs).collect()) == sorted(flows.od_flows(trips).collect())
+    assert sorted(stations.station_traffic_from_pairs(pairs).collect()) == sorted(stations.station_traffic(trips).collect())
+    assert sorted(stations.station_layer_from_pairs(pairs).collect()) == sorted(stations.station_traffic_map(trips).collect())
