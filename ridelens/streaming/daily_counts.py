@@ -49,7 +49,7 @@ def run_daily_count_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir}/daily_counts/batch_id={batch_id}/attempt_id={uuid.uuid4().hex}"
+        target = f"{out_dir}/daily_counts/batch_id={batch_id}/attempt_id=a{uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(target)
 
     query = (
@@ -66,10 +66,16 @@ def run_daily_count_stream(
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest published count table: one attempt of the highest batch id."""
-    published = spark.read.parquet(f"{out_dir}/daily_counts")
+    published = spark.read.parquet(f"{out_dir}/daily_counts").select(
+        "date",
+        "trip_count",
+        F.col("batch_id").cast("bigint").alias("batch_id"),
+        F.col("attempt_id").cast("string").alias("attempt_id"),
+    )
     latest = published.agg(F.max(F.struct("batch_id", "attempt_id")).alias("_pick")).select(
         F.col("_pick.batch_id").alias("batch_id"), F.col("_pick.attempt_id").alias("attempt_id")
     )
+    # One row: the chosen batch and attempt.
     return published.join(F.broadcast(latest), ["batch_id", "attempt_id"], "left_semi").select(
         "date", F.col("trip_count").cast("bigint").alias("trip_count")
     )
