@@ -27,11 +27,37 @@ def test_aggregations_prune_columns_and_stay_in_the_jvm(spark, small_root):
         assert python_node not in text
 
 
-def test_daily_window_sees_daily_rows_only(spark, small_root):
-    trend = demand.daily_trend(rides(spark, small_root), daily_weather(spark, small_root))
-    text = plan(trend)
-    window_part = text[: text.index("Window")] if "Window" in text else text
-    assert "HashAggregate" in text and "Window" in text and window_part
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _reaches_scan_without_aggregate(node):
+    name = node.nodeName()
+    if "Aggregate" in name or "Limit" in name or name == "TakeOrderedAndProject":
+        return False
+    if name.startswith("Scan"):
+        return True
+    return any(_reaches_scan_without_aggregate(c) for c in _children(node))
+
+
+def _raw_windows(node, found):
+    if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+        if any(_reaches_scan_without_aggregate(c) for c in _children(node)):
+            found.append(node.toString()[:120])
+    for c in _children(node):
+        _raw_windows(c, found)
+    return found
+
+
+def test_no_unpartitioned_window_reads_raw_rows(spark, small_root):
+    from ridelens.__main__ import jobs
+
+    for name, job in sorted(jobs().items()):
+        if name == "stream_daily_trip_counts":
+            continue
+        physical = job(spark, small_root)._jdf.queryExecution().sparkPlan()
+        assert _raw_windows(physical, []) == [], name
 
 
 def test_dashboard_date_range_reaches_the_scan(spark, small_root):
