@@ -68,6 +68,7 @@ def test_endpoint_counts_one_side(spark, small_root):
 
 
 def test_load_trips_returns_rejects(spark):
+    # A made-up archive and a deliberately broken one.
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("a.csv", "started_at,ride_id\n2022-01-01 00:00:00,R1\n")

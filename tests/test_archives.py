@@ -6,6 +6,7 @@ import pytest
 
 from ridelens.sources import archives
 
+# Archives, members and trip rows below are made up for the tests.
 SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 CURRENT = "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual\n"
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ridelens.operators import demand
 from ridelens.operators.kpis import apply_dashboard_filters, headline_figures
 
+# Trips and weather rows below are made up for the tests.
 TRIP_SCHEMA = (
     "ride_id string, started_at timestamp_ntz, ended_at timestamp_ntz, start_station_name string, "
     "end_station_name string, member_casual string"

@@ -6,6 +6,7 @@ import numpy as np
 from ridelens.operators import durations
 from ridelens.operators.quantiles import exact_quantiles
 
+# Trips below are made up for the tests.
 SCHEMA = "ride_id string, started_at timestamp_ntz, ended_at timestamp_ntz, member_casual string"
 
 

@@ -1,5 +1,6 @@
 from ridelens.operators import stations
 
+# Trips below are made up for the tests.
 SCHEMA = (
     "ride_id string, started_at timestamp_ntz, start_station_name string, end_station_name string, "
     "start_lat double, start_lng double, end_lat double, end_lng double, member_casual string"

@@ -6,6 +6,7 @@ import pytest
 from ridelens.operators.weather import align_min_max, daily_temperature, weather_coverage
 from ridelens.sources.weather import latest_observations, weather_observations
 
+# Weather-service replies below are made up for the tests.
 RESPONSE_SCHEMA = (
     "response_id bigint, station string, datatype string, start_date string, end_date string, "
     "page_offset bigint, requested_at timestamp_ntz, http_status bigint, body string"
