@@ -65,23 +65,36 @@ def _parts(c: Column, pattern: str):
 
 
 def _iso_form(c: Column) -> Column:
-    g = _parts(c, ISO_TIME)
-    return F.when(c.rlike(ISO_TIME), _make_ntz(g(1), g(2), g(3), g(4), g(5), g(6), g(7)))
+    # Fixed positions: yyyy-MM-dd HH:mm:ss[.fraction]
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length)
 
-
-def _us_seconds_form(c: Column) -> Column:
-    g = _parts(c, US_SECONDS_TIME)
     return F.when(
-        c.rlike(US_SECONDS_TIME),
-        _make_ntz(g(3), g(1), g(2), g(4), g(5), g(6), F.lit("")),
+        c.rlike(ISO_TIME),
+        _make_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2),
+                  F.substring(c, 20, 10)),
     )
 
 
+def _us_parts(c: Column):
+    """Month, day, year, hour, minute[, second] of a US form, from one split."""
+    parts = F.split(c, "[/ :]")
+
+    def part(i: int) -> Column:
+        return parts.getItem(i)
+
+    return part
+
+
+def _us_seconds_form(c: Column) -> Column:
+    g = _us_parts(c)
+    return F.when(c.rlike(US_SECONDS_TIME), _make_ntz(g(2), g(0), g(1), g(3), g(4), g(5), F.lit("")))
+
+
 def _us_minutes_form(c: Column) -> Column:
-    g = _parts(c, US_MINUTES_TIME)
+    g = _us_parts(c)
     return F.when(
-        c.rlike(US_MINUTES_TIME),
-        _make_ntz(g(3), g(1), g(2), g(4), g(5), F.lit(""), F.lit("")),
+        c.rlike(US_MINUTES_TIME), _make_ntz(g(2), g(0), g(1), g(3), g(4), F.lit(""), F.lit(""))
     )
 
 
