@@ -147,6 +147,9 @@ def parse_timestamp(col: str | Column) -> Column:
     is shifted to UTC. Already-typed timestamps are passed through as NTZ.
     """
     c = F.trim(_c(col).cast("string"))
+    # The common ISO form (as written by the CSV sink) is read by fixed positions;
+    # only other text goes through the general patterns below.
+    fast = _iso_form(c)
     gi = _parts(c, GENERAL_ISO_TIME)
     gu = _parts(c, GENERAL_US_TIME)
     zero = F.lit("0")
@@ -172,7 +175,7 @@ def parse_timestamp(col: str | Column) -> Column:
             gu(6), gu(7),
         ),
     )
-    return F.coalesce(iso, us)
+    return F.coalesce(fast, iso, us)
 
 
 def trip_date(ts: str | Column) -> Column:
