@@ -58,6 +58,17 @@ TEXT_COLUMNS = (
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "None", "nan", "NaN", "-NaN", "n/a", "<NA>", "#N/A"]
 
 
+def read_archive_folder(spark, root: str) -> DataFrame:
+    """List the ``.zip`` files at any depth under ``root`` with Spark's ``binaryFile``
+    source: path, modification_time, length, content (read lazily, per task)."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.zip")
+        .load(root)
+    )
+
+
 def base_name(path) -> F.Column:
     """Text after the last ``/``."""
     return F.substring_index(F.col(path) if isinstance(path, str) else path, "/", -1)

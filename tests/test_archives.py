@@ -103,3 +103,16 @@ def test_members_of_the_tables_match_python_zipfile(spark, small_root):
                 lines = zf.read(name).decode("utf-8").rstrip("\r\n").split("\n")
                 want[(r["path"], name)] = len(lines) - 1
     assert got == want
+
+
+def test_landing_folder_of_zip_files(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/landing/2022", exist_ok=True)
+    with open(f"{scratch}/landing/2022/202201-bikeshare-tripdata.zip", "wb") as fh:
+        fh.write(make_zip({"a.csv": CURRENT + row(1) + row(2)}))
+    with open(f"{scratch}/landing/notes.txt", "w") as fh:
+        fh.write("not an archive")
+    listing = archives.read_archive_folder(spark, f"{scratch}/landing")
+    assert [r["name"] for r in archives.discover_archives(listing).collect()] == ["202201-bikeshare-tripdata.zip"]
+    assert archives.ingest_trip_archives(listing).count() == 2
