@@ -81,3 +81,19 @@ def test_only_archive_jobs_use_python_workers(spark, small_root):
         text = plan(job(spark, small_root))
         uses_python = any(node in text for node in ("MapInArrow", "MapInPandas", "ArrowEvalPython", "BatchEvalPython"))
         assert uses_python == (name in archive_jobs), name
+
+
+def test_trip_aggregations_combine_before_the_shuffle(spark, small_root):
+    from ridelens.operators import flows
+
+    trips = rides(spark, small_root)
+    for df in (
+        stations.station_traffic(trips),
+        flows.segment_flows(trips),
+        demand.daily_trip_counts(trips),
+        demand.hourly_profile(trips),
+        demand.demand_cube(trips),
+    ):
+        text = plan(df)
+        assert "partial_count" in text or "partial_sum" in text
+        assert text.index("Exchange") < text.rindex("HashAggregate")
