@@ -286,60 +286,114 @@ INGEST_SCHEMA = (
 )
 
 
-def _extra_map(rb, keys: list[str], positions: list[int]):
-    """A map column holding the listed columns of ``rb``, built without a row loop."""
+def _extra_map(columns: list, keys: list[str], n: int):
+    """A map column of the given text columns, built without a row loop."""
     import numpy as np
     import pyarrow as pa
 
-    n, k = rb.num_rows, len(keys)
-    offsets = pa.array(np.arange(0, n * k + 1, k if k else 1)[: n + 1] if k else np.zeros(n + 1), pa.int32())
+    k = len(keys)
     if k == 0:
+        offsets = pa.array(np.zeros(n + 1, dtype=np.int32), pa.int32())
         return pa.MapArray.from_arrays(offsets, pa.array([], pa.string()), pa.array([], pa.string()))
+    offsets = pa.array(np.arange(0, n * k + 1, k, dtype=np.int32), pa.int32())
     order = np.arange(n * k).reshape(k, n).T.reshape(-1)
-    items = pa.concat_arrays([rb.column(i).cast(pa.string()) for i in positions]).take(pa.array(order))
+    items = pa.concat_arrays([c.cast(pa.string()) for c in columns])
     names = pa.array(np.tile(np.array(keys, dtype=object), n), pa.string())
-    return pa.MapArray.from_arrays(offsets, names, items)
+    return pa.MapArray.from_arrays(offsets, names, items.take(pa.array(order)))
+
+
+def _arrow_batch(path: str, member: str, first_line: int, names: list[str], columns: list):
+    """One ingest batch from text columns named by the (renamed) header."""
+    import pyarrow as pa
+
+    n = len(columns[0]) if columns else 0
+    data = {
+        "archive_path": pa.array([path] * n, pa.string()),
+        "member": pa.array([member] * n, pa.string()),
+        "line": pa.array(range(first_line, first_line + n), pa.int64()),
+    }
+    index = {name: i for i, name in enumerate(names)}
+    for c in TEXT_COLUMNS:
+        data[c] = columns[index[c]] if c in index else pa.nulls(n, pa.string())
+    others = [i for i, name in enumerate(names) if name not in TEXT_COLUMNS]
+    data["extra"] = _extra_map([columns[i] for i in others], [names[i] for i in others], n)
+    return pa.table(data)
 
 
 def _member_batches(zf: zipfile.ZipFile, member: str, path: str, batch_rows: int):
-    """Parse one CSV member into Arrow batches of the ingest schema."""
+    """Parse one CSV member into Arrow batches of the ingest schema.
+
+    PyArrow's reader handles well-formed members. If a row has more or fewer
+    fields than the header, the rest of the member is read with Python's csv
+    reader instead: short rows are padded with NULLs and surplus fields are kept
+    in ``extra``, so no row is lost.
+    """
     import pyarrow as pa
     import pyarrow.csv as pacsv
 
     cols = _read_header(zf, member)
     start = resolve_start_header(cols)
     names = ["started_at" if c == start else c for c in cols]
-    with zf.open(member) as fh:
-        reader = pacsv.open_csv(
-            fh,
-            read_options=pacsv.ReadOptions(
-                column_names=[f"c{i}" for i in range(len(names))], skip_rows=1, block_size=1 << 22
-            ),
-            parse_options=pacsv.ParseOptions(newlines_in_values=True),
-            convert_options=pacsv.ConvertOptions(
-                column_types={f"c{i}": pa.string() for i in range(len(names))},
-                null_values=MISSING_TOKENS,
-                strings_can_be_null=True,
-                quoted_strings_can_be_null=True,
-            ),
-        )
+    done = 0
+    try:
+        with zf.open(member) as fh:
+            reader = pacsv.open_csv(
+                fh,
+                read_options=pacsv.ReadOptions(
+                    column_names=[f"c{i}" for i in range(len(names))], skip_rows=1, block_size=1 << 22
+                ),
+                parse_options=pacsv.ParseOptions(newlines_in_values=True),
+                convert_options=pacsv.ConvertOptions(
+                    column_types={f"c{i}": pa.string() for i in range(len(names))},
+                    null_values=MISSING_TOKENS,
+                    strings_can_be_null=True,
+                    quoted_strings_can_be_null=True,
+                ),
+            )
+            for rb in reader:
+                if rb.num_rows == 0:
+                    continue
+                table = _arrow_batch(path, member, done + 1, names, rb.columns)
+                done += rb.num_rows
+                yield from table.to_batches(max_chunksize=batch_rows)
+    except pa.ArrowInvalid:
+        yield from _member_batches_python(zf, member, path, batch_rows, names, done)
+
+
+def _member_batches_python(zf, member: str, path: str, batch_rows: int, names: list[str], skip: int):
+    """Read a member with ragged rows, after the ``skip`` records already delivered."""
+    missing = set(MISSING_TOKENS)
+    width = len(names)
+    with zf.open(member) as raw:
+        text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
+        rows = csv.reader(text)
+        next(rows, None)
+        widest = width
+        buffer = []
         line = 0
-        for rb in reader:
-            n = rb.num_rows
-            if n == 0:
+        for row in rows:
+            if not row:
+                continue
+            line += 1
+            if line <= skip:
                 continue
-            data = {"archive_path": pa.array([path] * n, pa.string()),
-                    "member": pa.array([member] * n, pa.string()),
-                    "line": pa.array(range(line + 1, line + n + 1), pa.int64())}
-            line += n
-            index = {name: i for i, name in enumerate(names)}
-            for c in TEXT_COLUMNS:
-                data[c] = rb.column(index[c]) if c in index else pa.nulls(n, pa.string())
-            others = [i for i, name in enumerate(names) if name not in TEXT_COLUMNS]
-            data["extra"] = _extra_map(rb, [names[i] for i in others], others)
-            table = pa.table(data)
-            for piece in table.to_batches(max_chunksize=batch_rows):
-                yield piece
+            buffer.append([None if v in missing else v for v in row])
+            widest = max(widest, len(row))
+            if len(buffer) >= batch_rows:
+                yield from _python_batch(path, member, line - len(buffer) + 1, names, buffer, widest)
+                buffer, widest = [], width
+        if buffer:
+            yield from _python_batch(path, member, line - len(buffer) + 1, names, buffer, widest)
+
+
+def _python_batch(path: str, member: str, first_line: int, names: list[str], rows: list, widest: int):
+    import pyarrow as pa
+
+    all_names = names + [f"_field{i + 1}" for i in range(len(names), widest)]
+    columns = [
+        pa.array([r[i] if i < len(r) else None for r in rows], pa.string()) for i in range(widest)
+    ]
+    yield from _arrow_batch(path, member, first_line, all_names, columns).to_batches()
 
 
 def ingest_trip_archives(

@@ -116,3 +116,21 @@ def test_landing_folder_of_zip_files(spark, scratch):
     listing = archives.read_archive_folder(spark, f"{scratch}/landing")
     assert [r["name"] for r in archives.discover_archives(listing).collect()] == ["202201-bikeshare-tripdata.zip"]
     assert archives.ingest_trip_archives(listing).count() == 2
+
+
+def test_ragged_rows_are_kept(spark):
+    text = (
+        "started_at,ride_id,member_casual\n"
+        "2022-01-01 08:00:00,R1,member\n"
+        "2022-01-01 09:00:00,R2\n"
+        "\n"
+        "2022-01-01 10:00:00,R3,casual,surplus\n"
+        "2022-01-01 11:00:00,R4,NA\n"
+    )
+    df = listing(spark, {"/l/202201-bikeshare-tripdata.zip": make_zip({"m.csv": text})})
+    rows = sorted(archives.ingest_trip_archives(df, batch_rows=2).collect(), key=lambda r: r["ride_id"])
+    assert [(r["ride_id"], r["member_casual"]) for r in rows] == [
+        ("R1", "member"), ("R2", None), ("R3", "casual"), ("R4", None)
+    ]
+    assert rows[2]["extra"] == {"_field4": "surplus"}
+    assert [r["line"] for r in rows] == [1, 2, 3, 4]
