@@ -140,13 +140,15 @@ def _offset_minutes(text: Column) -> Column:
     return F.when(text == "Z", F.lit(0)).when(text != "", sign * (hours * 60 + minutes))
 
 
-def parse_timestamp(col: str | Column) -> Column:
+def parse_timestamp(col: str | Column, formats=()) -> Column:
     """Text to a UTC clock reading (``timestamp_ntz``); junk becomes NULL.
 
     Text without an offset keeps its clock reading; text with an offset (or ``Z``)
-    is shifted to UTC. Already-typed timestamps are passed through as NTZ.
+    is shifted to UTC. ``formats`` are extra Spark datetime patterns tried first;
+    those are read in the session time zone, so keep it at UTC for them.
     """
     c = F.trim(_c(col).cast("string"))
+    explicit = [F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
     # The common ISO form (as written by the CSV sink) is read by fixed positions;
     # only other text goes through the general patterns below.
     fast = _iso_form(c)
@@ -175,7 +177,7 @@ def parse_timestamp(col: str | Column) -> Column:
             gu(6), gu(7),
         ),
     )
-    return F.coalesce(fast, iso, us)
+    return F.coalesce(*explicit, fast, iso, us)
 
 
 def trip_date(ts: str | Column) -> Column:

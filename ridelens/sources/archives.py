@@ -435,13 +435,19 @@ def typed_archive_trips(raw: DataFrame) -> DataFrame:
     return out.withColumn("date", F.to_date("started_at"))
 
 
-def read_zipped_csv(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
+def read_zipped_csv(
+    archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all", columns=None
+) -> DataFrame:
     """Text rows of the CSV members of the readable discovered archives.
 
     ``members='all'`` reads every CSV member (outside ``__MACOSX/``); ``'first'``
-    reads only the first one of each archive.
+    reads only the first one of each archive. ``columns`` keeps only those
+    columns (plus the archive path, member and line).
     """
-    return ingest_trip_archives(archives, marker, members)
+    rows = ingest_trip_archives(archives, marker, members)
+    if columns is None:
+        return rows
+    return rows.select("archive_path", "member", "line", *columns)
 
 
 def load_trips(

@@ -134,3 +134,10 @@ def test_ragged_rows_are_kept(spark):
     ]
     assert rows[2]["extra"] == {"_field4": "surplus"}
     assert [r["line"] for r in rows] == [1, 2, 3, 4]
+
+
+def test_read_zipped_csv_columns(spark):
+    df = listing(spark, {"/l/202201-bikeshare-tripdata.zip": make_zip({"a.csv": CURRENT + row(1)})})
+    out = archives.read_zipped_csv(df, columns=["ride_id", "started_at"])
+    assert out.columns == ["archive_path", "member", "line", "ride_id", "started_at"]
+    assert out.first()["started_at"] == "2022-01-05 08:00:00"

@@ -90,3 +90,9 @@ def test_row_mean_skips_missing(spark):
     df = spark.createDataFrame([(1.0, 3.0), (1.0, None), (None, 3.0), (None, None)], "a double, b double")
     got = [r[0] for r in df.select(row_mean("a", "b")).collect()]
     assert got == [2.0, 1.0, 3.0, None]
+
+
+def test_parse_timestamp_with_explicit_formats(spark):
+    df = spark.createDataFrame([("20220304 081500",), ("2022-03-04 08:15:00",), ("nope",)], "x string")
+    got = [r[0] for r in df.select(parse_timestamp("x", formats=["yyyyMMdd HHmmss"])).collect()]
+    assert got == [dt.datetime(2022, 3, 4, 8, 15), dt.datetime(2022, 3, 4, 8, 15), None]
