@@ -72,6 +72,18 @@ def od_flows_from_pairs(pairs: DataFrame) -> DataFrame:
     return named.groupBy(*FLOW_KEY).agg(F.sum("trips").cast("bigint").alias("trip_count"))
 
 
+def by_rider_segment(trips: DataFrame, table: str = "flows") -> DataFrame:
+    """Flows (``table='flows'``) or station traffic (``'stations'``) for the All,
+    Member and Casual segments in one aggregation."""
+    from ridelens.operators.stations import station_traffic
+
+    if table == "flows":
+        return segment_flows(trips)
+    if table == "stations":
+        return station_traffic(trips)
+    raise ValueError("table must be 'flows' or 'stations'")
+
+
 def day_type_segments() -> Column:
     """All, plus Weekend for Saturday/Sunday starts or Weekday otherwise (incl. NULL)."""
     return F.array(

@@ -84,3 +84,15 @@ def test_pair_counts_answer_flows_and_stations(spark, small_root):
     assert sorted(flows.od_flows_from_pairs(pairs).collect()) == sorted(flows.od_flows(trips).collect())
     assert sorted(stations.station_traffic_from_pairs(pairs).collect()) == sorted(stations.station_traffic(trips).collect())
     assert sorted(stations.station_layer_from_pairs(pairs).collect()) == sorted(stations.station_traffic_map(trips).collect())
+
+
+def test_by_rider_segment_selects_the_table(spark, small_root):
+    import pytest as _pytest
+
+    from ridelens.sources.tables import rides
+
+    trips = rides(spark, small_root)
+    assert "trip_count" in flows.by_rider_segment(trips, "flows").columns
+    assert "traffic" in flows.by_rider_segment(trips, "stations").columns
+    with _pytest.raises(ValueError):
+        flows.by_rider_segment(trips, "days")
