@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.operators.joins import join_small
+from ridelens.operators.joins import DEFAULT_BROADCAST_ROWS
 from ridelens.workspace import materialize
 
 
@@ -101,9 +101,16 @@ def exact_quantiles(
         "_key", *g, "_bin", "_start", "_n", "_sum", "_t.*"
     )
 
+    # One count of the stored bins bounds both lookup sides below: each bin holds
+    # at most two ranks per quantile. Beyond the limit they are shuffle-joined.
+    small = bins.count() * 2 * len(names) <= DEFAULT_BROADCAST_ROWS
+
+    def lookup(side: DataFrame) -> DataFrame:
+        return F.broadcast(side) if small else side
+
     # 3. second scan: only rows in those bins, reduced to distinct values, ranked in-bin
     needed = bins.select("_key", "_bin", "_start")
-    in_bins = join_small(binned.select("_key", "_bin", "_v"), needed, ["_key", "_bin"])
+    in_bins = binned.select("_key", "_bin", "_v").join(lookup(needed), ["_key", "_bin"])
     values = in_bins.groupBy("_key", "_bin", "_start", "_v").agg(F.count(F.lit(1)).alias("_vc"))
     in_bin = Window.partitionBy("_key", "_bin").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -115,14 +122,13 @@ def exact_quantiles(
         (F.col("_start") + F.sum("_vc").over(in_bin) - F.col("_vc")).alias("_vstart"),
         (F.col("_start") + F.sum("_vc").over(in_bin)).alias("_vend"),
     )
-    picked = join_small(
-        values,
-        located.select(
-            F.col("_key").alias("_vkey"), F.col("_bin").alias("_vbin"), "_key", *g,
-            "_n", "_sum", "name", "side", "rank", "frac",
-        ),
-        ["_vkey", "_vbin"],
-    ).where((F.col("rank") >= F.col("_vstart")) & (F.col("rank") < F.col("_vend")))
+    ranks = located.select(
+        F.col("_key").alias("_vkey"), F.col("_bin").alias("_vbin"), "_key", *g,
+        "_n", "_sum", "name", "side", "rank", "frac",
+    )
+    picked = values.join(lookup(ranks), ["_vkey", "_vbin"]).where(
+        (F.col("rank") >= F.col("_vstart")) & (F.col("rank") < F.col("_vend"))
+    )
 
     # 4. interpolate between the neighbours, all quantiles in one aggregation
     aggs = []
