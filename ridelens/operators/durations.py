@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridelens.operators.cleaning import filter_duration
 from ridelens.operators.joins import join_small
 from ridelens.operators.quantiles import exact_quantiles
+from ridelens.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 # Durations come from microsecond clock readings; one-second bins keep each bin's
@@ -60,6 +61,12 @@ def approx_duration_summary(
     )
 
 
+def stored_fences(durations: DataFrame, whis: float = 1.5) -> DataFrame:
+    """Quartiles and fences per group, stored once (one row per group) so the size
+    check and the join that follow read them instead of recomputing them."""
+    return materialize(box_fences(duration_quartiles(durations), whis), "duration_fences")
+
+
 def box_fences(quartiles: DataFrame, whis: float = 1.5) -> DataFrame:
     """Add iqr and the fences ``whis`` IQRs beyond the quartiles."""
     iqr = F.col("p75") - F.col("p25")
@@ -81,7 +88,7 @@ def duration_box_stats(trips: DataFrame, whis: float = 1.5, low: float = 1, high
     inside the box; outliers lie strictly outside the fences.
     """
     durations = filter_duration(trips, low, high)
-    fences = box_fences(duration_quartiles(durations), whis)
+    fences = stored_fences(durations, whis)
     rows = join_small(
         durations.select("member_casual", "duration_min"),
         fences.select("member_casual", "lower_fence", "upper_fence"),
@@ -114,7 +121,7 @@ def duration_outliers(trips: DataFrame, whis: float = 1.5, low: float = 1, high:
     Columns: ride_id, member_casual, started_at, duration_min, lower_fence, upper_fence.
     """
     durations = filter_duration(trips, low, high)
-    fences = box_fences(duration_quartiles(durations), whis)
+    fences = stored_fences(durations, whis)
     rows = join_small(
         durations.select("ride_id", "member_casual", "started_at", "duration_min"),
         fences.select("member_casual", "lower_fence", "upper_fence"),
