@@ -3,7 +3,7 @@
 The archive table is a binary file listing (path, modification_time, length,
 content), as Spark's ``binaryFile`` source produces. Work runs on executors with
 ``mapInArrow`` in two steps: archives are spread over tasks by path and checked
-by reading only their ZIP directory and header lines; then every CSV member of a
+by reading their members through once (directory, headers, CRC); then every CSV member of a
 kept archive becomes its own row, spread over tasks by (path, member), and is
 streamed through PyArrow's CSV reader in batches. A month split into several
 members is therefore read by several tasks, and no archive passes through the
@@ -16,6 +16,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -151,6 +152,10 @@ def describe_header(cols: list[str]):
     return cols, start, missing
 
 
+# What a damaged archive raises while it is opened or read through.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, NotImplementedError)
+
+
 def inspect_archive(content: bytes, members: str = "all", count_rows: bool = True):
     """Describe one archive: (status, [(member, columns, start_header, missing, rows)]).
 
@@ -160,7 +165,7 @@ def inspect_archive(content: bytes, members: str = "all", count_rows: bool = Tru
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         names = [i.filename for i in zf.infolist() if not i.is_dir()]
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+    except READ_ERRORS:
         return "unreadable", []
     csvs = [n for n in names if _is_csv_member(n)]
     if members == "first":
@@ -173,7 +178,7 @@ def inspect_archive(content: bytes, members: str = "all", count_rows: bool = Tru
         try:
             cols, start, missing = describe_header(_read_header(zf, m))
             rows = _count_data_rows(zf, m) if count_rows else None
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+        except READ_ERRORS:
             return "unreadable", []
         if start is None and status is None:
             status = "no_start_column"
@@ -198,7 +203,8 @@ def _spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def listed_archives(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
     """One row per discovered archive: path, skip status (NULL if read), CSV members
-    and the content. Only ZIP directories and header lines are read here."""
+    and the content. Each member is read through once here (checking its CRC), so
+    an archive damaged anywhere is skipped whole instead of failing the ingest."""
 
     def inspect(batches):
         import pyarrow as pa
@@ -208,7 +214,7 @@ def listed_archives(archives: DataFrame, marker: str = DEFAULT_MARKER, members:
             contents = batch.column("content")
             for i, path in enumerate(batch.column("path").to_pylist()):
                 content = contents[i].as_py()
-                status, described = inspect_archive(content, members, count_rows=False)
+                status, described = inspect_archive(content, members)
                 out["path"].append(path)
                 out["status"].append(status)
                 out["members"].append([d[0] for d in described])

@@ -141,3 +141,17 @@ def test_read_zipped_csv_columns(spark):
     out = archives.read_zipped_csv(df, columns=["ride_id", "started_at"])
     assert out.columns == ["archive_path", "member", "line", "ride_id", "started_at"]
     assert out.first()["started_at"] == "2022-01-05 08:00:00"
+
+
+def test_damaged_member_skips_the_archive(spark):
+    # A made-up archive whose compressed data is deliberately damaged after the header.
+    good = make_zip({"a.csv": CURRENT + "".join(row(i) for i in range(2000))})
+    damaged = bytearray(good)
+    middle = len(damaged) // 2
+    damaged[middle:middle + 40] = bytes(40)
+    files = {"/l/202201-bikeshare-tripdata.zip": bytes(damaged), "/l/202202-bikeshare-tripdata.zip": make_zip({"b.csv": CURRENT + row(1)})}
+    df = listing(spark, files)
+    assert {r["path"]: r["reason"] for r in archives.archive_rejects(df).collect()} == {
+        "/l/202201-bikeshare-tripdata.zip": "unreadable"
+    }
+    assert [r["ride_id"] for r in archives.ingest_trip_archives(df).collect()] == ["R1"]
