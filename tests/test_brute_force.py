@@ -147,3 +147,22 @@ def test_dashboard_cube_answers_selections(spark, small_root, enriched, filters)
     want = headline_figures(apply_dashboard_filters(enriched, **filters)).first()
     assert got[0] == want["rides"]
     assert close(got[1], want["mean_duration_min"]) and close(got[2], want["member_share"])
+
+
+def test_rider_filter_and_start_points(spark, small_root):
+    from ridelens.operators.cleaning import clean_coordinates, filter_rider, start_points
+
+    trips = rides(spark, small_root)
+    rows = trips.collect()
+    assert filter_rider(trips, "member").count() == sum(r["member_casual"] == "member" for r in rows)
+    assert filter_rider(trips, "casual").count() == sum(r["member_casual"] == "casual" for r in rows)
+    for other in (None, "Member", "nobody"):
+        assert filter_rider(trips, other).count() == len(rows)
+    clean = clean_coordinates(trips).count()
+    assert start_points(trips, "weekday").count() + start_points(trips, "weekend").count() == clean
+    weekend = sum(
+        1 for r in rows
+        if None not in (r["start_lat"], r["start_lng"], r["end_lat"], r["end_lng"])
+        and r["started_at"] is not None and r["started_at"].isoweekday() >= 6
+    )
+    assert start_points(trips, "weekend").count() == weekend
