@@ -57,7 +57,7 @@ def daily_on_trip_calendar(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def rolling_daily_means(daily: DataFrame, window: int = 7) -> DataFrame:
-    """Add ``trip_count_7d`` and ``avgTemp_7d``: means over the row and up to six before.
+    """Add ``trip_count_7d`` and ``avgTemp_7d``: means over the row and up to ``window - 1`` before.
 
     The frame counts rows, not calendar days, and skips NULL temperatures. The
     input has one row per date, so the single ordered window is small.
