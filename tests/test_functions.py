@@ -96,3 +96,45 @@ def test_parse_timestamp_with_explicit_formats(spark):
     df = spark.createDataFrame([("20220304 081500",), ("2022-03-04 08:15:00",), ("nope",)], "x string")
     got = [r[0] for r in df.select(parse_timestamp("x", formats=["yyyyMMdd HHmmss"])).collect()]
     assert got == [dt.datetime(2022, 3, 4, 8, 15), dt.datetime(2022, 3, 4, 8, 15), None]
+
+
+def _python_legacy(text):
+    """Brute-force reading of the three legacy forms with Python's strptime."""
+    import re
+
+    forms = [
+        (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$", ["%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d %H:%M:%S"]),
+        (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$", ["%m/%d/%Y %H:%M:%S"]),
+        (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", ["%m/%d/%Y %H:%M"]),
+    ]
+    for pattern, formats in forms:
+        if re.match(pattern, text):
+            for f in formats:
+                try:
+                    return dt.datetime.strptime(text, f)
+                except ValueError:
+                    pass
+            return None
+    return None
+
+
+def test_legacy_parser_matches_strptime(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    two = st.integers(0, 99).map(lambda v: f"{v:02d}")
+    iso = st.tuples(st.integers(1990, 2030), st.integers(0, 14), st.integers(0, 33), two, two, two,
+                    st.sampled_from(["", ".1", ".1230", ".999999"])).map(
+        lambda t: f"{t[0]}-{t[1]:02d}-{t[2]:02d} {t[3]}:{t[4]}:{t[5]}{t[6]}")
+    us = st.tuples(st.integers(0, 13), st.integers(0, 32), st.integers(1990, 2030), st.integers(0, 26), two,
+                   st.one_of(st.just(None), two)).map(
+        lambda t: f"{t[0]}/{t[1]}/{t[2]} {t[3]}:{t[4]}" + ("" if t[5] is None else f":{t[5]}"))
+    texts = st.lists(st.one_of(iso, us, st.text(max_size=12)), min_size=30, max_size=30)
+
+    @settings(max_examples=5, deadline=None)
+    @given(values=texts)
+    def check(values):
+        got = one_column(spark, values, parse_legacy_time)
+        assert got == [_python_legacy(v) for v in values]
+
+    check()

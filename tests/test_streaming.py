@@ -17,3 +17,13 @@ def test_restart_resumes_and_counts_late_rows(spark, small_root, scratch):
     second = run_daily_count_stream(spark, f"{source}/*", out, max_files_per_trigger=1)
     want = sorted(tuple(r) for r in daily_trip_counts(trips).collect())
     assert sorted(tuple(r) for r in second.collect()) == want
+
+
+def test_rerun_without_new_files_changes_nothing(spark, small_root, scratch):
+    trips = rides(spark, small_root)
+    source = f"{scratch}/incoming"
+    out = f"{scratch}/out"
+    trips.write.mode("errorifexists").parquet(f"{source}/delivery1")
+    first = sorted(tuple(r) for r in run_daily_count_stream(spark, f"{source}/*", out).collect())
+    again = sorted(tuple(r) for r in run_daily_count_stream(spark, f"{source}/*", out).collect())
+    assert first == again == sorted(tuple(r) for r in daily_trip_counts(trips).collect())
