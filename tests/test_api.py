@@ -90,3 +90,14 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"daily_trend_7d", "flow_layer_map", "stream_daily_trip_counts", "archive_rejects"} <= names
     assert "materialized" not in names
+
+
+def test_command_line_writes_and_refuses_existing_output(spark, small_root, scratch):
+    from ridelens.__main__ import main
+
+    out = f"{scratch}/top"
+    main(["top_stations", small_root, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["rank", "station", "trips"] and written.count() == 20
+    with pytest.raises(Exception):
+        main(["top_stations", small_root, "--out", out])
