@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, licenses, mixing, quality_rules, sharding, token_counts
+from ridelens.llm import byte_bpe, jaccard_join, licenses, lm_scores, mixing, quality_rules, sharding, token_counts
 from ridelens.llm.text import whole_text, words
 from ridelens.sources.tables import read_table
 from ridelens.workspace import materialize
@@ -117,3 +117,17 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
         max_repeats=MAX_REPEATS,
     )
     return mixed.select("document.doc_id", "document.source", "block", "place")
+
+
+def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share at least 90 % of their three-word shingles."""
+    return jaccard_join.linked_components(read_table(spark, root, "documents"), n=3, percent=90)
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores; a seventh of the documents, set by their id, is not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = lm_scores.scored(read_table(spark, root, "documents"), id_col="doc_id", text_col="text", training=~held_out)
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
