@@ -68,7 +68,8 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """From a table ``word, n`` of all training words."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # At most FREQUENT rows reach this count.
-    rows = counts.where(F.col("n") * FREQUENT >= tokens).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    rows = counts.where(F.col("n") * FREQUENT >= tokens).toArrow().to_pandas()
+    rows = rows.sort_values(["n", "word"], ascending=[False, True])
     own = np.where(np.arange(len(rows)) < OWN_CLASSES, np.arange(len(rows)), -1)
     order = np.argsort(rows["word"].to_numpy(np.int64))
     return Vocabulary(rows["word"].to_numpy(np.int64)[order], rows["n"].to_numpy(np.int64)[order], own[order], tokens, distinct)
@@ -104,9 +105,9 @@ def class_pairs(texts: DataFrame, known: Vocabulary) -> np.ndarray:
         for part in np.array_split(cells, max(1, len(cells) // 100_000)):
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(table[part])], names=["cell", "n"])
 
-    found = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(2 * CLASSES * CLASSES, dtype=np.int64)
-    table[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    table[found["cell"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(2, CLASSES, CLASSES)
 
 
