@@ -4,8 +4,11 @@ A document is the set of its word n-grams. The n-grams are hashed into groups, a
 counts per group make the document a point. The index is a tree over these points: a size
 class, then a group, then that group's count and content. Two sets that differ in at most
 ``d`` n-grams agree entirely in at least one of ``d + 1`` groups, so every linked pair
-shares a leaf. Pairs from a leaf are bounded by the sum of the smaller counts per group,
-and those that survive are verified on the full sets.
+shares a leaf. At the limit about a third of the groups still agree, so leaves with little
+content are left out where enough others remain: the chance to lose a link that way is
+under 1e-12, no more than that of a hash collision. Pairs from a leaf are bounded by their
+group counts, first modulo two, then by the sum of the smaller counts, and those that
+survive are verified on the full sets.
 
 Leaves never emit all of their pairs. Members are first compared with one member of the
 leaf; links found that way join most of them into one component. Only members that still
@@ -15,7 +18,9 @@ is missed. Documents with equal sets are one node from the start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +33,8 @@ from ridelens.operators.joins import join_small
 from ridelens.workspace import materialize
 
 COUNT_GROUPS = 32
+PARITY_WORDS = 8
+PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
 STAR_ROUNDS = 2
 
 
@@ -59,6 +66,7 @@ class LeafIndex:
             raise ValueError("percent must be above 0 and at most 100")
         self.percent = percent
         self.starts = [1]
+        self.least: dict[int, int] = {}
 
     def size_class(self, size: int) -> int:
         """Linked sets lie in the same class or in neighbouring ones."""
@@ -75,14 +83,29 @@ class LeafIndex:
         largest = self.starts[size_class + 1] - 1
         groups = largest * (100 - self.percent) // self.percent + 1
         group = (mixed_bits(shingles) % np.uint64(groups)).astype(np.int64)
-        counts = np.bincount(group, minlength=groups).astype(np.uint64)
+        counts = np.bincount(group, minlength=groups)
         order = np.argsort(group, kind="stable")
         content = np.zeros(groups, dtype=np.uint64)
         filled = np.flatnonzero(counts)
-        starts = np.concatenate([[0], np.cumsum(counts[filled]).astype(np.int64)[:-1]])
+        starts = np.concatenate([[0], np.cumsum(counts[filled])[:-1]])
         content[filled] = np.add.reduceat(shingles[order], starts)
         place = np.arange(groups, dtype=np.uint64) + np.uint64(size_class << 32)
-        return mixed_bits(mixed_bits(content + counts) + place)
+        leaves = mixed_bits(mixed_bits(content + counts.astype(np.uint64)) + place)
+        return leaves[counts >= self.least_content(size_class, groups)]
+
+    def least_content(self, size_class: int, groups: int) -> int:
+        """Shingles that a leaf must hold, the same for all sets of a class."""
+        if size_class not in self.least:
+            # Groups that agree at the limit, less seven standard deviations.
+            agreeing = groups / math.e - 2.2 * math.sqrt(groups)
+            mean = self.starts[size_class] * 2 * self.percent / (100 + self.percent) / groups
+            least, term, below = 0, math.exp(-mean), math.exp(-mean)
+            while agreeing > 0 and least < mean and agreeing * math.log10(below) < -12:
+                least += 1
+                term *= mean / least
+                below += term
+            self.least[size_class] = least
+        return self.least[size_class]
 
 
 def word_hashes(text: Column) -> Column:
@@ -90,9 +113,12 @@ def word_hashes(text: Column) -> Column:
 
 
 def indexed(text: Column, n: int, percent: int) -> Column:
-    """``size, digest, counts, leaves`` of a text's shingle set."""
+    """``size, digest, counts, parity, leaves`` of a text's shingle set.
 
-    @F.pandas_udf("size long, digest long, counts array<int>, leaves array<long>")
+    ``parity`` has one bit for each of 512 groups: whether the group's count is odd.
+    """
+
+    @F.pandas_udf("size long, digest long, counts array<int>, parity array<long>, leaves array<long>")
     def index(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tree = LeafIndex(percent)
         for rows in batches:
@@ -102,10 +128,12 @@ def indexed(text: Column, n: int, percent: int) -> Column:
                 if len(s):
                     digest = mixed_bits(s).sum(dtype=np.uint64).astype(np.int64)
                     counts = np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=COUNT_GROUPS)
-                    out.append((len(s), digest, counts.astype(np.int32), tree.leaves(s).view(np.int64)))
+                    odd = np.bincount((s % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+                    parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                    out.append((len(s), digest, counts.astype(np.int32), parity, tree.leaves(s).view(np.int64)))
                 else:
-                    out.append((0, 0, np.zeros(0, np.int32), np.zeros(0, np.int64)))
-            yield pd.DataFrame(out, columns=["size", "digest", "counts", "leaves"])
+                    out.append((0, 0, *[np.zeros(0, np.int64)] * 3))
+            yield pd.DataFrame(out, columns=["size", "digest", "counts", "parity", "leaves"])
 
     return index(word_hashes(text))
 
@@ -139,7 +167,7 @@ def linked_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     leaves = members.select(F.explode("leaves").alias("leaf"), F.col("id").alias("node"))
     shared = leaves.groupBy("leaf").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     leaves = materialize(leaves.join(shared.select("leaf"), "leaf"), "shared-leaves")
-    roots = linked_nodes(leaves, members.select(F.col("id").alias("node"), "size", "counts"), texts, n, percent)
+    roots = linked_nodes(leaves, members.select(F.col("id").alias("node"), "size", "counts", "parity"), texts, n, percent)
 
     named = nodes.join(roots, "node", "left").select("digest", "size", F.coalesce("root", "node").alias("root"))
     return rows.select("id", "digest", "size").join(named, ["digest", "size"], "left").select(
@@ -151,6 +179,8 @@ def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int,
     """``node, root`` for all nodes with a link, from the leaves that nodes share."""
     inside = leaves.select("node").distinct()
     points = materialize(points.join(inside, "node"), "shingle-points")
+    parities = [F.get("parity", F.lit(k)).alias(name) for k, name in enumerate(PARITY)]
+    leaves = materialize(leaves.join(points.select("node", "size", *parities), "node"), "leaf-points")
     texts = join_small(texts, inside.withColumnRenamed("node", "id"), "id", "leftsemi")
     sets = materialize(
         texts.dropDuplicates(["id"]).select(F.col("id").alias("node"), shingles(F.col("text"), n).alias("set")), "shingle-sets"
@@ -158,17 +188,18 @@ def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int,
     links = None
     roots = points.select("node", F.col("node").alias("root")).where("false")
     for turn in range(STAR_ROUNDS + 1):
-        placed = leaves.join(roots, "node", "left").select("leaf", "node", F.coalesce("root", "node").alias("root"))
+        placed = leaves.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         spread = placed.groupBy("leaf").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
-            F.min_by(F.struct("node", "root"), F.xxhash64(F.lit(turn), "node")).alias("centre"),
+            F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("centre"),
         ).where("low < high")
-        undecided = placed.join(spread.select("leaf", "centre"), "leaf")
-        if turn < STAR_ROUNDS:
-            pairs = undecided.where("root != centre.root").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
-        else:
-            other = undecided.select("leaf", F.col("node").alias("b"), F.col("root").alias("other"))
-            pairs = undecided.join(other, "leaf").where("root < other").select(F.col("node").alias("a"), "b")
+        undecided = placed.join(spread.select("leaf", "centre"), "leaf").alias("x")
+        # With a centre, one partner for each member; in the last turn every one that is left.
+        partners = undecided.where("node = centre" if turn < STAR_ROUNDS else "true").alias("y")
+        apart = F.col("x.root") != F.col("y.root") if turn < STAR_ROUNDS else F.col("x.root") < F.col("y.root")
+        same_leaf = F.col("x.leaf") == F.col("y.leaf")
+        pairs = undecided.join(partners, same_leaf & apart & parity_allows("x", "y", percent))
+        pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         found = materialize(verified(pairs, points, sets, percent), "verified-links")
         if not found.isEmpty():
@@ -177,6 +208,13 @@ def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int,
     return roots
 
 
+def parity_allows(x: str, y: str, percent: int) -> Column:
+    """False for pairs that differ too much: each odd difference in a group is at least one shingle."""
+    odd = [F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in PARITY]
+    sizes = F.col(f"{x}.size") + F.col(f"{y}.size")
+    return (100 + percent) * reduce(lambda a, b: a + b, odd) <= (100 - percent) * sizes
+
+
 def verified(pairs: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are linked: first by the bound from group counts, then on full sets."""
 
