@@ -191,7 +191,11 @@ def parse_date(col: str | Column, strict: bool = False) -> Column:
     With ``strict`` a bad value raises; otherwise it becomes NULL.
     """
     c = F.trim(_c(col).cast("string"))
-    return c.cast("date") if strict else c.try_cast("date")
+    if strict:
+        return c.cast("date")
+    # A cast alone also takes a bare year, and any text after the day.
+    whole = c.rlike(r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$")
+    return F.when(whole, c.try_cast("date"))
 
 
 def duration_minutes(start: str | Column, end: str | Column) -> Column:

@@ -159,16 +159,19 @@ def ridership_temperature_fit(daily: DataFrame) -> DataFrame:
         F.var_samp(x).alias("vx"),
         F.var_samp(y).alias("vy"),
         F.avg(x).alias("mx"),
+        (F.min(x) < F.max(x)).alias("x_varies"),
+        (F.min(y) < F.max(y)).alias("y_varies"),
         F.avg(y).alias("my"),
     )
-    fit_ok = (F.col("days") >= 2) & (F.col("vx") > 0)
+    # Rounding can leave a constant series a tiny variance, so the range decides.
+    fit_ok = (F.col("days") >= 2) & F.col("x_varies") & (F.col("vx") > 0)
     slope = F.when(fit_ok, F.col("cxy") / F.col("vx"))
     return stats.select(
         "day_type",
         "days",
         slope.alias("slope"),
         F.when(fit_ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(fit_ok & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))).alias(
+        F.when(fit_ok & F.col("y_varies") & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))).alias(
             "correlation"
         ),
     )

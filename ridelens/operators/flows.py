@@ -193,6 +193,9 @@ def top_flows_by_threshold(flows: DataFrame, thresholds: DataFrame, k: int = 200
     pairing the at most ``k`` ranked flows with the cutoffs they reach avoids
     building the overlapping layers at all.
     """
+    # Flows below their segment's lowest cutoff are in no layer and behind all that are.
+    lowest = thresholds.groupBy("segment").agg(F.min("threshold").alias("_lowest"))
+    flows = join_bounded(flows, lowest, "segment").where(F.col("trip_count") >= F.col("_lowest")).drop("_lowest")
     ranked = top_k_per_group(flows, ["segment"], flow_order(), k, "rank", salt_cols=list(FLOW_KEY))
     t = F.broadcast(thresholds.select(F.col("segment").alias("_seg"), "threshold"))
     paired = ranked.join(

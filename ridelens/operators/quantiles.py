@@ -51,9 +51,9 @@ def exact_quantiles(
     """
     g = list(group_cols)
     names = list(quantiles)
-    # Group keys become one non-NULL text key so every join below is a plain
+    # Group keys become one non-NULL number so every join below is a plain
     # equi-join on column names (NULL groups stay a group of their own).
-    key = F.to_json(F.struct(*[F.col(c) for c in g])) if g else F.lit("")
+    key = F.xxhash64(*[x for c in g for x in (F.col(c), F.col(c).isNull())]) if g else F.lit(0).cast("long")
     data = df.select(
         *g, key.alias("_key"), F.col(value_col).cast("double").alias("_v")
     ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))

@@ -15,6 +15,7 @@ from ridelens.functions.columns import is_weekend
 from ridelens.functions.labels import station_label
 from ridelens.operators.cleaning import clean_coordinates
 from ridelens.operators.joins import join_bounded
+from ridelens.operators.topk import ranked
 
 UNKNOWN_STATION = "Unknown station"
 SEGMENTS = ("All", "Member", "Casual")
@@ -210,15 +211,13 @@ def _station_layer(traffic: DataFrame, base: float, span: float) -> DataFrame:
 def net_outflow_hotspots(trips: DataFrame) -> DataFrame:
     """Stations ranked by ``net = starts - ends`` (most outflow first), all riders.
 
-    The ranking window runs over the station table (one row per station identity),
-    not over trips.
+    Station identities hold exact positions and grow with the trips, so they are ranked
+    in many tasks.
     """
     stations = all_rider_traffic(trips).withColumn("net", F.col("starts") - F.col("ends"))
-    order = Window.orderBy(
-        F.col("net").desc(), F.col("station").asc(), F.col("lat").asc(), F.col("lon").asc()
-    )
-    return stations.select(
-        F.row_number().over(order).cast("bigint").alias("rank"),
+    order = [F.col("net").desc(), F.col("station").asc(), F.col("lat").asc(), F.col("lon").asc()]
+    return ranked(stations, order).select(
+        "rank",
         "station",
         "lat",
         "lon",

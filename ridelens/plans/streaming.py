@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.workspace import run_folder
+from ridelens.workspace import shared_folder
 from ridelens.streaming.daily_counts import run_daily_count_stream
 
 
-def stream_daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the trips files, keeping daily counts and progress in a run folder.
+def stream_daily_trip_counts(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """Stream the trips files, keeping daily counts and progress in a folder.
+
+    Runs with the same ``progress`` folder go on where the last one stopped and read only
+    new files. Without one, each tables folder has its own under the shared folder.
 
     The file source lists a folder or a glob; the brace glob names exactly the
     trips table among the other tables of ``root``.
     """
     source = f"{root.rstrip('/')}/{{rides.parquet}}"
-    return run_daily_count_stream(spark, source, run_folder(spark, "stream_daily_counts"))
+    if progress is None:
+        name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+        progress = f"{shared_folder(spark)}/ridelens-streams/daily-counts-{name}"
+    return run_daily_count_stream(spark, source, progress)

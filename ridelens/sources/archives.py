@@ -120,6 +120,8 @@ def _read_header(zf: zipfile.ZipFile, member: str) -> list[str]:
     with zf.open(member) as fh:
         first = fh.readline()
     text = first.decode("utf-8-sig", errors="replace").rstrip("\r\n")
+    # Python's reader stops at 131,072 characters per field unless told otherwise.
+    csv.field_size_limit(2**31 - 1)
     return next(csv.reader([text]), []) if text else []
 
 
@@ -145,15 +147,19 @@ def _count_data_rows(zf: zipfile.ZipFile, member: str) -> int:
 
 
 def describe_header(cols: list[str]):
-    """(columns, start header, required columns missing after renaming the start header)."""
-    start = resolve_start_header(cols)
+    """(columns, start header, required columns missing after renaming the start header).
+
+    The start header is ``started_at`` as written, else an alias in any case.
+    """
+    aliased = [c for alias in START_ALIASES for c in cols if c.lower() == alias]
+    start = "started_at" if "started_at" in cols else next(iter(aliased), None)
     renamed = ["started_at" if c == start else c for c in cols]
     missing = [c for c in REQUIRED_COLUMNS if c not in renamed]
     return cols, start, missing
 
 
-# What a damaged archive raises while it is opened or read through.
-READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, NotImplementedError)
+# What a damaged or encrypted archive raises while it is opened or read through.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError, csv.Error)
 
 
 def inspect_archive(content: bytes, members: str = "all", count_rows: bool = True):
@@ -180,7 +186,7 @@ def inspect_archive(content: bytes, members: str = "all", count_rows: bool = Tru
             rows = _count_data_rows(zf, m) if count_rows else None
         except READ_ERRORS:
             return "unreadable", []
-        if start is None and status is None:
+        if resolve_start_header(cols) is None and status is None:
             status = "no_start_column"
         described.append((m, cols, start, missing, rows))
     return status, described
@@ -372,6 +378,7 @@ def _member_batches_python(zf, member: str, path: str, batch_rows: int, names: l
     width = len(names)
     with zf.open(member) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
+        csv.field_size_limit(2**31 - 1)
         rows = csv.reader(text)
         next(rows, None)
         widest = width

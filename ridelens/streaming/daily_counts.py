@@ -8,10 +8,10 @@ the checkpoint folder, so a restart resumes where it stopped without losing or
 double counting records.
 
 Each micro-batch publishes the complete count table to its own folder
-``daily_counts/batch_id=<n>/attempt_id=<uuid>``; nothing is ever overwritten.
-Spark's output committer makes a folder's files visible only when its write
-completes, and a replayed batch writes the same counts, so readers take any one
-attempt of the latest batch.
+``daily_counts/<batch>-<attempt>``; nothing is ever overwritten. Files of an attempt
+appear one by one, so a crash can leave a part of a table behind. An attempt is
+therefore recorded in ``finished`` once its write has returned, and readers take the
+recorded attempt of the latest batch only.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def run_daily_count_stream(
     spark: SparkSession,
     source: str,
     out_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Process every file available under ``source`` and return the current counts.
 
@@ -49,8 +49,10 @@ def run_daily_count_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir}/daily_counts/batch_id={batch_id}/attempt_id=a{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(target)
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/daily_counts/{attempt}")
+        finished = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        finished.coalesce(1).write.mode("append").parquet(f"{out_dir}/finished")
 
     query = (
         daily_count_stream(stream)
@@ -65,17 +67,7 @@ def run_daily_count_stream(
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published count table: one attempt of the highest batch id."""
-    published = spark.read.parquet(f"{out_dir}/daily_counts").select(
-        "date",
-        "trip_count",
-        F.col("batch_id").cast("bigint").alias("batch_id"),
-        F.col("attempt_id").cast("string").alias("attempt_id"),
-    )
-    latest = published.agg(F.max(F.struct("batch_id", "attempt_id")).alias("_pick")).select(
-        F.col("_pick.batch_id").alias("batch_id"), F.col("_pick.attempt_id").alias("attempt_id")
-    )
-    # One row: the chosen batch and attempt.
-    return published.join(F.broadcast(latest), ["batch_id", "attempt_id"], "left_semi").select(
-        "date", F.col("trip_count").cast("bigint").alias("trip_count")
-    )
+    """The latest complete count table: the recorded attempt of the highest batch id."""
+    finished = spark.read.schema("batch_id bigint, attempt string").parquet(f"{out_dir}/finished")
+    latest = finished.agg(F.max(F.struct("batch_id", "attempt"))["attempt"]).first()[0]
+    return spark.read.parquet(f"{out_dir}/daily_counts/{latest}").select("date", F.col("trip_count").cast("bigint").alias("trip_count"))

@@ -27,3 +27,29 @@ def test_rerun_without_new_files_changes_nothing(spark, small_root, scratch):
     first = sorted(tuple(r) for r in run_daily_count_stream(spark, f"{source}/*", out).collect())
     again = sorted(tuple(r) for r in run_daily_count_stream(spark, f"{source}/*", out).collect())
     assert first == again == sorted(tuple(r) for r in daily_trip_counts(trips).collect())
+
+
+def test_job_resumes_in_its_progress_folder(spark, small_root, scratch):
+    from ridelens.plans.streaming import stream_daily_trip_counts
+
+    trips = rides(spark, small_root)
+    early = trips.where("ride_id < '8'")
+    root, progress = f"{scratch}/tables", f"{scratch}/progress"
+    early.write.parquet(f"{root}/rides.parquet")
+    first = stream_daily_trip_counts(spark, root, progress)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, daily_trip_counts(early).collect()))
+    trips.where("ride_id >= '8'").write.mode("append").parquet(f"{root}/rides.parquet")
+    second = stream_daily_trip_counts(spark, root, progress)
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, daily_trip_counts(trips).collect()))
+
+
+def test_unfinished_attempt_is_not_read(spark, small_root, scratch):
+    from ridelens.streaming.daily_counts import read_daily_counts
+
+    source, out = f"{scratch}/incoming", f"{scratch}/out"
+    trips = rides(spark, small_root)
+    trips.write.parquet(f"{source}/delivery1")
+    complete = run_daily_count_stream(spark, f"{source}/*", out)
+    # A part of a table, as a crash would leave it.
+    complete.limit(3).write.parquet(f"{out}/daily_counts/9-zzzz")
+    assert read_daily_counts(spark, out).count() == daily_trip_counts(trips).count()
