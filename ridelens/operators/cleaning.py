@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.columns import duration_minutes, is_weekend, to_number
+from ridelens.operators.joins import join_small
+from ridelens.workspace import materialize
 
 COORDINATES = ["start_lat", "start_lng", "end_lat", "end_lng"]
 RIDER_TYPES = ("member", "casual")
+# Copies of one row that are numbered at a time when a sample is drawn.
+COPY_BLOCK = 10_000
 
 
 START_ALIASES = ("starttime", "start_time", "started at")
@@ -133,28 +137,39 @@ def preview(df: DataFrame, order_by, n: int = 5) -> DataFrame:
 def sample_exact(df: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
     """Repeatable uniform sample of exactly ``min(n, rows)`` rows without replacement.
 
-    Each row gets a pseudo-random priority from a seeded hash of its content, and
-    the ``n`` rows of lowest priority are kept. The choice therefore depends only on
-    the rows, the seed and ``n``, never on partitioning or order; exact copies are
-    interchangeable. To avoid sorting the table, rows are first cut at a priority
-    level expected to keep a little more than ``n`` rows (checked with a count and
-    raised until enough rows pass), and only the survivors are ordered.
+    Every copy of a row has its own pseudo-random priority, a seeded hash of the row's
+    content and the copy's number, and the ``n`` lowest are drawn. The choice depends only
+    on the rows, the seed and ``n``, never on partitioning or order. Only 128-bit digests
+    and their counts are shuffled and ranked; a second scan picks the rows of the drawn
+    digests. Copies are interchangeable, so one of them is repeated as often as drawn.
     """
-    total = df.count()
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    content = [*df.columns, *[F.isnull(c) for c in df.columns]]
+    digest = F.struct(*[F.xxhash64(F.lit(int(seed) + k), *content).alias(f"h{k}") for k in range(2)])
+    counts = materialize(df.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies")), "row-digests")
+    total = counts.agg(F.sum("copies")).first()[0] or 0
     if total <= n:
         return df
-    cols = [F.col(c) for c in df.columns]
-    h = F.xxhash64(F.lit(int(seed)), *cols)
-    priority = F.shiftrightunsigned(h, 11).cast("double") / float(2**53)
-    ranked = df.withColumn("_priority", priority)
-    fraction = min(1.0, (n / total) * 1.1 + 100.0 / total)
+    # Two steps, so that no array grows with the number of copies of a row.
+    block = F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPY_BLOCK))).alias("block")
+    first = F.col("block") * COPY_BLOCK
+    last = F.least(F.col("copies"), first + COPY_BLOCK) - 1
+    numbered = counts.select("*", block).select("digest", F.explode(F.sequence(first, last)).alias("copy"))
+    priority = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), "digest", "copy"), 1)
+    numbered = numbered.select("digest", priority.alias("priority"))
+    # Only what lies under a cut expected to keep a little more than n is ranked.
+    fraction = 1.1 * n / total + 100 / total
     while True:
-        kept = ranked.where(F.col("_priority") < fraction)
-        if fraction >= 1.0 or kept.count() >= n:
+        low = numbered.where(F.col("priority") <= min(2**63 - 1, int(fraction * 2**63)))
+        low = materialize(low, "low-priorities")
+        if low.count() >= n:
             break
-        fraction = min(1.0, fraction * 2)
-    order = [F.col("_priority")] + [F.col(c).asc_nulls_last() for c in df.columns]
-    return kept.orderBy(*order).limit(n).drop("_priority")
+        fraction *= 2
+    lowest = low.orderBy("priority", "digest").limit(n)
+    drawn = materialize(lowest.groupBy("digest").agg(F.count(F.lit(1)).alias("times")), "drawn-digests")
+    rows = df.select(F.struct("*").alias("row"), digest.alias("digest"))
+    one_each = join_small(rows, drawn, "digest").groupBy("digest", "times").agg(F.first("row").alias("row"))
+    return one_each.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def sort_rows(df: DataFrame, by, ascending: bool = True) -> DataFrame:

@@ -7,6 +7,9 @@ including the ordered windows over dates, works on at most one row per day.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,18 +108,18 @@ def calendar_grid(trips: DataFrame) -> DataFrame:
 
     Columns: date, year, month, iso_week, weekday (1 Monday to 7 Sunday), rides.
     """
-    counts = daily_trip_counts(trips)
-    days = counts.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("date")
-    )
-    grid = days.join(counts, "date", "left")
+    # Every trip date stands for itself and the days without trips up to the next one.
+    following = F.lead("date").over(Window.orderBy("date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    days = daily_trip_counts(trips).withColumn("last", last)
+    grid = days.select("trip_count", F.posexplode(F.sequence("date", "last")).alias("gap", "date"))
     return grid.select(
         "date",
         F.year("date").alias("year"),
         F.month("date").alias("month"),
         F.weekofyear("date").alias("iso_week"),
         F.extract(F.lit("DAYOFWEEK_ISO"), F.col("date")).cast("int").alias("weekday"),
-        F.coalesce(F.col("trip_count"), F.lit(0)).cast("bigint").alias("rides"),
+        F.when(F.col("gap") == 0, F.col("trip_count")).otherwise(F.lit(0)).cast("bigint").alias("rides"),
     )
 
 
@@ -177,6 +180,78 @@ def ridership_temperature_fit(daily: DataFrame) -> DataFrame:
     )
 
 
+def precipitation_demand(daily_counts: DataFrame, precipitation: DataFrame, weather: DataFrame) -> DataFrame:
+    """Daily trips beside rain, snow and temperature, with unusual days marked.
+
+    One row per date of ``precipitation``. ``unusual`` is NULL on days without trips.
+    All inputs have one row per date.
+    """
+    scored = unusual_days(daily_counts).select("date", "trip_count", "unusual")
+    rows = precipitation.join(scored, "date", "left").join(weather, "date", "left")
+    return _with_day_type(rows).select(
+        "date",
+        "day_type",
+        F.coalesce("trip_count", F.lit(0)).cast("bigint").alias("trip_count"),
+        "precipitation_mm",
+        "snow_mm",
+        "avgTemp",
+        "unusual",
+    )
+
+
+def weather_effects(daily: DataFrame) -> DataFrame:
+    """What a degree, a millimetre of rain or snow, or a weekend adds to a day's rides.
+
+    Ordinary least squares with an intercept on the days of ``precipitation_demand`` that
+    have all three readings. Spark sums the centred products of the terms; the driver solves
+    the 4 x 4 system. Columns: term, coefficient, std_error, days, r_squared. The figures
+    are NULL where the fit has no single solution, std_error also without spare days, and
+    r_squared also for a constant trip count.
+    """
+    terms = ["avgTemp", "precipitation_mm", "snow_mm", "weekend"]
+    rows = daily.where("avgTemp is not null and precipitation_mm is not null and snow_mm is not null")
+    rows = rows.select(
+        *[F.col(c).cast("double").alias(c) for c in terms[:3]],
+        (F.col("day_type") == "weekend").cast("double").alias("weekend"),
+        F.col("trip_count").cast("double").alias("rides"),
+    )
+    names = [*terms, "rides"]
+    sums = rows.agg(
+        F.count(F.lit(1)).alias("days"),
+        *[F.avg(c).alias(f"mean_{c}") for c in names],
+        *[(F.min(c) < F.max(c)).alias(f"varies_{c}") for c in names],
+        *[F.covar_pop(a, b).alias(f"{a}*{b}") for a in names for b in names],
+    ).first()
+    days = sums["days"]
+    fitted = _solved_effects(sums, terms) if days >= 5 and all(sums[f"varies_{c}"] for c in terms) else None
+    coefficients, errors, r_squared = fitted or ([None] * 5, [None] * 5, None)
+    out = [(t, c, e, days, r_squared) for t, c, e in zip(["intercept", *terms], coefficients, errors)]
+    schema = "term string, coefficient double, std_error double, days bigint, r_squared double"
+    return daily.sparkSession.createDataFrame(out, schema)
+
+
+def _solved_effects(sums, terms: list[str]):
+    """Coefficients, standard errors (intercept first) and r squared; None if not unique."""
+    scale = np.array([math.sqrt(sums[f"{t}*{t}"]) for t in terms])
+    # Correlations, so that the rank does not depend on the units.
+    inner = np.array([[sums[f"{a}*{b}"] for b in terms] for a in terms]) / np.outer(scale, scale)
+    if np.linalg.matrix_rank(inner, tol=1e-10, hermitian=True) < len(terms):
+        return None
+    days, means = sums["days"], np.array([sums[f"mean_{t}"] for t in terms])
+    inverse = np.linalg.inv(inner) / np.outer(scale, scale)
+    with_rides = np.array([sums[f"{t}*rides"] for t in terms])
+    slopes = inverse @ with_rides
+    total = sums["rides*rides"] if sums["varies_rides"] else 0.0
+    residual = max(0.0, total - float(slopes @ with_rides))
+    errors = [None] * 5
+    if days > 5:
+        variance = residual * days / (days - 5)
+        spread = [1 / days + means @ inverse @ means / days, *(np.diag(inverse) / days)]
+        errors = [math.sqrt(variance * s) for s in spread]
+    coefficients = [sums["mean_rides"] - float(slopes @ means), *map(float, slopes)]
+    return coefficients, errors, 1 - residual / total if total else None
+
+
 def temperature_band_demand(daily: DataFrame, width: float = 5.0) -> DataFrame:
     """Mean daily trips and temperature per temperature band and day type."""
     rows = _with_day_type(daily.where(F.col("avgTemp").isNotNull()))

@@ -85,6 +85,16 @@ def daily_temperature(
     return day.select("date", avg.alias("avgTemp"))
 
 
+def daily_precipitation(observations: DataFrame, station: str) -> DataFrame:
+    """``date, precipitation_mm, snow_mm`` of a station's days with rain or snow readings.
+
+    0 is a dry day and NULL a missing reading. Values are stored in tenths.
+    """
+    day = _pivot_day(observations, station, ("PRCP", "SNOW"))
+    day = day.select("date", (F.col("PRCP") / 10).alias("precipitation_mm"), (F.col("SNOW") / 10).alias("snow_mm"))
+    return day.where("precipitation_mm is not null or snow_mm is not null")
+
+
 def weather_coverage(
     observations: DataFrame,
     start: str = "2022-01-01",

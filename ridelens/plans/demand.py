@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import demand as ops
 from ridelens.operators.kpis import apply_dashboard_filters, headline_figures
-from ridelens.plans.common import daily_weather
+from ridelens.operators.weather import daily_precipitation, daily_temperature
+from ridelens.plans.common import daily_weather, observations
 from ridelens.sources import tables
+from ridelens.sources.weather import DEFAULT_STATION
 
 
 def daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -15,29 +17,29 @@ def daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.daily_trip_counts(tables.rides(spark, root))
 
 
-def daily_on_weather_calendar(spark: SparkSession, root: str) -> DataFrame:
+def daily_on_weather_calendar(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """``date, avgTemp, trip_count`` per weather date, 0 for days without trips."""
-    return ops.daily_on_weather_calendar(tables.rides(spark, root), daily_weather(spark, root))
+    return ops.daily_on_weather_calendar(tables.rides(spark, root), daily_weather(spark, root, station))
 
 
-def daily_trend_7d(spark: SparkSession, root: str) -> DataFrame:
+def daily_trend_7d(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """The headline trend: daily trips and temperature with seven-row rolling means."""
-    return ops.daily_trend(tables.rides(spark, root), daily_weather(spark, root), 7)
+    return ops.daily_trend(tables.rides(spark, root), daily_weather(spark, root, station), 7)
 
 
-def enrich_with_weather(spark: SparkSession, root: str) -> DataFrame:
+def enrich_with_weather(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """Every trip with its ``date`` and that day's ``avgTemp``."""
-    return ops.enrich_with_weather(tables.rides(spark, root), daily_weather(spark, root))
+    return ops.enrich_with_weather(tables.rides(spark, root), daily_weather(spark, root, station))
 
 
-def daily_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
+def daily_mean_temperature(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """Mean attached temperature per trip date."""
-    return ops.daily_mean_temperature(enrich_with_weather(spark, root))
+    return ops.daily_mean_temperature(enrich_with_weather(spark, root, station))
 
 
-def coverage_counts(spark: SparkSession, root: str) -> DataFrame:
+def coverage_counts(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """One-row data check of trips, weather days, daily rows and trip dates."""
-    return ops.coverage_counts(tables.rides(spark, root), daily_weather(spark, root))
+    return ops.coverage_counts(tables.rides(spark, root), daily_weather(spark, root, station))
 
 
 def calendar_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -50,19 +52,33 @@ def unusual_days(spark: SparkSession, root: str, threshold: float = 3.0) -> Data
     return ops.unusual_days(ops.daily_trip_counts(tables.rides(spark, root)), threshold)
 
 
-def ridership_temperature_fit(spark: SparkSession, root: str) -> DataFrame:
+def ridership_temperature_fit(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """Least-squares fit of daily trips on temperature for weekdays and weekends."""
-    return ops.ridership_temperature_fit(daily_trend_7d(spark, root))
+    return ops.ridership_temperature_fit(daily_trend_7d(spark, root, station))
 
 
-def temperature_band_demand(spark: SparkSession, root: str, width: float = 5.0) -> DataFrame:
+def temperature_band_demand(
+    spark: SparkSession, root: str, width: float = 5.0, station: str = DEFAULT_STATION
+) -> DataFrame:
     """Mean daily trips per temperature band and day type."""
-    return ops.temperature_band_demand(daily_trend_7d(spark, root), width)
+    return ops.temperature_band_demand(daily_trend_7d(spark, root, station), width)
+
+
+def weather_precipitation_demand(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
+    """Daily trips against rain, snow and temperature, to show which unusual days were storms."""
+    seen = observations(spark, root)
+    counts = ops.daily_trip_counts(tables.rides(spark, root))
+    return ops.precipitation_demand(counts, daily_precipitation(seen, station), daily_temperature(seen, station))
+
+
+def weather_effect_model(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
+    """Rides that a degree, a millimetre of rain or snow, or a weekend adds, others being equal."""
+    return ops.weather_effects(weather_precipitation_demand(spark, root, station))
 
 
-def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """Headline figures for the whole period."""
-    return headline_figures(enrich_with_weather(spark, root))
+    return headline_figures(enrich_with_weather(spark, root, station))
 
 
 def filtered_kpis(
@@ -76,10 +92,11 @@ def filtered_kpis(
     rider: str | None = None,
     temp_band: tuple | None = None,
     station: str | None = None,
+    weather_station: str = DEFAULT_STATION,
 ) -> DataFrame:
     """Headline figures for a dashboard selection; absent filters keep every row."""
     kept = apply_dashboard_filters(
-        enrich_with_weather(spark, root),
+        enrich_with_weather(spark, root, weather_station),
         date_from=date_from,
         date_to=date_to,
         period=period,
@@ -107,6 +124,6 @@ def member_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ops.member_share_by_day(tables.rides(spark, root))
 
 
-def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """Pre-aggregated dashboard cells per date, hour, rider type and start station."""
-    return ops.dashboard_cube(tables.rides(spark, root), daily_weather(spark, root))
+    return ops.dashboard_cube(tables.rides(spark, root), daily_weather(spark, root, station))

@@ -8,7 +8,7 @@ from ridelens.operators import weather as ops
 from ridelens.plans.common import daily_weather, observations
 from ridelens.workspace import run_folder
 from ridelens.sources import tables
-from ridelens.sources.csv_io import read_weather_csv, write_csv
+from ridelens.sources.csv_io import publish_csv, read_weather_csv
 from ridelens.sources.weather import DEFAULT_STATION
 from ridelens.sources.weather import weather_observations as flatten_replies
 
@@ -50,8 +50,10 @@ def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ops.weather_coverage(flatten_replies(tables.weather_responses(spark, root)))
 
 
-def weather_csv_round_trip(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
+def weather_csv_round_trip(
+    spark: SparkSession, root: str, station: str = DEFAULT_STATION, destination: str | None = None
+) -> DataFrame:
     """Write the daily weather table as CSV (header ``date,avgTemp``) and read it back."""
-    out = f"{run_folder(spark, 'weather_csv')}/weather_csv"
-    write_csv(daily_weather(spark, root, station).select("date", "avgTemp"), out, mode="overwrite")
+    weather = daily_weather(spark, root, station).select("date", "avgTemp")
+    out = publish_csv(weather, destination or run_folder(spark, "weather_csv"))
     return read_weather_csv(spark, out)

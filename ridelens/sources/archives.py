@@ -1,13 +1,11 @@
 """Monthly trip archives: discovery by name, member description, rejects and ingest.
 
-The archive table is a binary file listing (path, modification_time, length,
-content), as Spark's ``binaryFile`` source produces. Work runs on executors with
-``mapInArrow`` in two steps: archives are spread over tasks by path and checked
-by reading their members through once (directory, headers, CRC); then every CSV member of a
-kept archive becomes its own row, spread over tasks by (path, member), and is
-streamed through PyArrow's CSV reader in batches. A month split into several
-members is therefore read by several tasks, and no archive passes through the
-driver. Values stay text until Spark types them.
+The archive table lists files (path, modification_time, length) with or without their
+``content``. Archives are spread over tasks by path. The task that holds an archive
+checks it by reading its members through once (directory, headers, CRC) and returns only
+what was asked for: a description, a reason or the trip rows, streamed through PyArrow's
+CSV reader in batches. Without a ``content`` column the task opens the file by its path,
+so archives of any size can be read. Values stay text until Spark types them.
 """
 
 from __future__ import annotations
@@ -38,8 +36,19 @@ REQUIRED_COLUMNS = (
     "end_lng",
     "member_casual",
 )
-# Columns of the current layout kept as their own text columns on ingest; any
-# other header goes to the ``extra`` map.
+# Headers of the older layout and the current column that each one fills.
+OLDER_HEADERS = {
+    "stoptime": "ended_at",
+    "start station name": "start_station_name",
+    "start station id": "start_station_id",
+    "start station latitude": "start_lat",
+    "start station longitude": "start_lng",
+    "end station name": "end_station_name",
+    "end station id": "end_station_id",
+    "end station latitude": "end_lat",
+    "end station longitude": "end_lng",
+}
+# Headers kept as their own text columns on ingest; any other goes to the ``extra`` map.
 TEXT_COLUMNS = (
     "ride_id",
     "rideable_type",
@@ -54,20 +63,26 @@ TEXT_COLUMNS = (
     "end_lat",
     "end_lng",
     "member_casual",
+    "usertype",
 )
-# Tokens read as missing in CSV members.
-MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "None", "nan", "NaN", "-NaN", "n/a", "<NA>", "#N/A"]
+# Fields read as missing in CSV members.
+MISSING_TOKENS = ["", "NA", "null", "NaN"]
+# Bytes fetched at a time from an archive that is opened by its path.
+READ_AHEAD = 8 << 20
 
 
 def read_archive_folder(spark, root: str) -> DataFrame:
-    """List the ``.zip`` files at any depth under ``root`` with Spark's ``binaryFile``
-    source: path, modification_time, length, content (read lazily, per task)."""
-    return (
+    """List the ``.zip`` files at any depth under ``root``: path, modification_time, length.
+
+    The files themselves are opened by path when they are checked or ingested.
+    """
+    files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.zip")
         .load(root)
     )
+    return files.select("path", F.col("modificationTime").alias("modification_time"), "length")
 
 
 def base_name(path) -> F.Column:
@@ -112,6 +127,18 @@ def resolve_start_header(columns: list[str]) -> str | None:
     return None
 
 
+def current_names(columns: list[str]) -> list[str]:
+    """The header under the current layout's names, whatever its case or age; others stay."""
+    start = resolve_start_header(columns)
+    names: list[str] = []
+    for c in columns:
+        plain = c.strip().lower()
+        name = "started_at" if c == start else OLDER_HEADERS.get(plain, plain)
+        taken = name in names or (name != c and c != start and name in columns)
+        names.append(name if name in TEXT_COLUMNS and not taken else c)
+    return names
+
+
 def _is_csv_member(name: str) -> bool:
     return name.lower().endswith(".csv") and not name.startswith("__MACOSX/") and "/__MACOSX/" not in name
 
@@ -162,14 +189,29 @@ def describe_header(cols: list[str]):
 READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError, csv.Error)
 
 
-def inspect_archive(content: bytes, members: str = "all", count_rows: bool = True):
+def open_archive(path: str, content: bytes | None):
+    """A seekable file: the content if it is at hand, else the file at ``path``."""
+    if content is not None:
+        return io.BytesIO(content)
+    from urllib.parse import quote
+
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    files, inside = (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return io.BufferedReader(files.open_input_file(inside), READ_AHEAD)
+
+
+def inspect_archive(source, members: str = "all", count_rows: bool = True):
     """Describe one archive: (status, [(member, columns, start_header, missing, rows)]).
 
-    status is None for an archive that ingest reads, else the reason it is skipped:
-    unreadable, no_csv or no_start_column (the first that applies).
+    ``source`` is its content or a seekable file. status is None for an archive that
+    ingest reads, else the reason it is skipped: unreadable, no_csv or no_start_column
+    (the first that applies).
     """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, bytes) else source)
         names = [i.filename for i in zf.infolist() if not i.is_dir()]
     except READ_ERRORS:
         return "unreadable", []
@@ -197,7 +239,6 @@ MEMBER_SCHEMA = (
     "missing_required array<string>, data_rows bigint"
 )
 REJECT_SCHEMA = "path string, reason string"
-LISTED_SCHEMA = "path string, status string, members array<string>, content binary"
 
 
 def _spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -207,45 +248,19 @@ def _spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def listed_archives(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
-    """One row per discovered archive: path, skip status (NULL if read), CSV members
-    and the content. Each member is read through once here (checking its CRC), so
-    an archive damaged anywhere is skipped whole instead of failing the ingest."""
-
-    def inspect(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            out = {"path": [], "status": [], "members": [], "content": []}
-            contents = batch.column("content")
-            for i, path in enumerate(batch.column("path").to_pylist()):
-                content = contents[i].as_py()
-                status, described = inspect_archive(content, members)
-                out["path"].append(path)
-                out["status"].append(status)
-                out["members"].append([d[0] for d in described])
-                out["content"].append(content)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [
-                        ("path", pa.string()),
-                        ("status", pa.string()),
-                        ("members", pa.list_(pa.string())),
-                        ("content", pa.binary()),
-                    ]
-                ),
-            )
-
-    found = discovered(archives, marker).select("path", "content")
-    return _spread(found, "path").mapInArrow(inspect, LISTED_SCHEMA)
+def _discovered_files(archives: DataFrame, marker: str) -> DataFrame:
+    """Path and, if listed, content of the discovered archives, one task for each few."""
+    columns = [c for c in ("path", "content") if c in archives.columns]
+    return _spread(discovered(archives, marker).select(*columns), "path")
 
 
-def _member_rows(listed: DataFrame, readable_only: bool) -> DataFrame:
-    """One row per CSV member with its archive's content, spread over tasks by member."""
-    keep = F.col("status").isNull() if readable_only else F.coalesce(F.col("status") != "unreadable", F.lit(True))
-    rows = listed.where(keep).select("path", F.explode("members").alias("member"), "content")
-    return _spread(rows, "path", "member")
+def _each_archive(batches):
+    """``path, open file`` of every archive in the batches."""
+    for batch in batches:
+        contents = batch.column("content") if "content" in batch.schema.names else None
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            with open_archive(path, None if contents is None else contents[i].as_py()) as source:
+                yield path, source
 
 
 def archive_members(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
@@ -254,41 +269,38 @@ def archive_members(archives: DataFrame, marker: str = DEFAULT_MARKER, members:
     def describe(batches):
         import pyarrow as pa
 
-        for batch in batches:
-            out = {k: [] for k in ("archive_path", "member", "columns", "start_header", "missing_required", "data_rows")}
-            contents = batch.column("content")
-            names = batch.column("member").to_pylist()
-            for i, path in enumerate(batch.column("path").to_pylist()):
-                zf = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
-                cols, start, missing = describe_header(_read_header(zf, names[i]))
-                out["archive_path"].append(path)
-                out["member"].append(names[i])
-                out["columns"].append(cols)
-                out["start_header"].append(start)
-                out["missing_required"].append(missing)
-                out["data_rows"].append(_count_data_rows(zf, names[i]))
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [
-                        ("archive_path", pa.string()),
-                        ("member", pa.string()),
-                        ("columns", pa.list_(pa.string())),
-                        ("start_header", pa.string()),
-                        ("missing_required", pa.list_(pa.string())),
-                        ("data_rows", pa.int64()),
-                    ]
-                ),
-            )
-
-    rows = _member_rows(listed_archives(archives, marker, members), readable_only=False)
-    return rows.mapInArrow(describe, MEMBER_SCHEMA)
+        names = ("member", "columns", "start_header", "missing_required", "data_rows")
+        schema = pa.schema(
+            [
+                ("archive_path", pa.string()),
+                ("member", pa.string()),
+                ("columns", pa.list_(pa.string())),
+                ("start_header", pa.string()),
+                ("missing_required", pa.list_(pa.string())),
+                ("data_rows", pa.int64()),
+            ]
+        )
+        for path, source in _each_archive(batches):
+            _, described = inspect_archive(source, members)
+            rows = [{"archive_path": path, **dict(zip(names, d))} for d in described]
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    return _discovered_files(archives, marker).mapInArrow(describe, MEMBER_SCHEMA)
 
 
 def archive_rejects(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
     """``path, reason`` of each discovered archive that ingest skips whole."""
-    listed = listed_archives(archives, marker, members)
-    return listed.where(F.col("status").isNotNull()).select("path", F.col("status").alias("reason"))
+
+    def check(batches):
+        import pyarrow as pa
+
+        schema = pa.schema([("path", pa.string()), ("reason", pa.string())])
+        for path, source in _each_archive(batches):
+            status, _ = inspect_archive(source, members)
+            if status is not None:
+                yield pa.RecordBatch.from_pylist([{"path": path, "reason": status}], schema=schema)
+
+    return _discovered_files(archives, marker).mapInArrow(check, REJECT_SCHEMA)
 
 
 INGEST_SCHEMA = (
@@ -343,9 +355,7 @@ def _member_batches(zf: zipfile.ZipFile, member: str, path: str, batch_rows: int
     import pyarrow as pa
     import pyarrow.csv as pacsv
 
-    cols = _read_header(zf, member)
-    start = resolve_start_header(cols)
-    names = ["started_at" if c == start else c for c in cols]
+    names = current_names(_read_header(zf, member))
     done = 0
     try:
         with zf.open(member) as fh:
@@ -417,23 +427,23 @@ def ingest_trip_archives(
 ) -> DataFrame:
     """Trip rows of every discovered archive that is not skipped, all values as text.
 
-    Each archive is checked first (headers only) and skipped whole when it is
-    unreadable, holds no CSV or has a member without a start column; see
-    ``archive_rejects`` for those. The start-time header is renamed to
-    ``started_at``; current-layout columns get their own text columns and any
-    other header lands in ``extra``. Type the result with ``typed_archive_trips``.
+    Each archive is checked first, reading its members through once, and skipped whole
+    when it is unreadable, holds no CSV or has a member without a start column; see
+    ``archive_rejects`` for those. Headers of the current and the older layout fill the
+    same columns, in any case; any other header lands in ``extra``. Type the result with
+    ``typed_archive_trips``.
     """
 
     def ingest(batches):
-        for batch in batches:
-            contents = batch.column("content")
-            names = batch.column("member").to_pylist()
-            for i, path in enumerate(batch.column("path").to_pylist()):
-                zf = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
-                yield from _member_batches(zf, names[i], path, batch_rows)
+        for path, source in _each_archive(batches):
+            status, described = inspect_archive(source, members)
+            if status is None:
+                source.seek(0)
+                zf = zipfile.ZipFile(source)
+                for member, *_ in described:
+                    yield from _member_batches(zf, member, path, batch_rows)
 
-    rows = _member_rows(listed_archives(archives, marker, members), readable_only=True)
-    return rows.mapInArrow(ingest, INGEST_SCHEMA)
+    return _discovered_files(archives, marker).mapInArrow(ingest, INGEST_SCHEMA)
 
 
 def typed_archive_trips(raw: DataFrame) -> DataFrame:
@@ -472,19 +482,17 @@ def load_trips(
     """Typed trips of the monthly archives and the archives skipped whole.
 
     Returns ``(trips, rejects)``. With ``on_error='fail'`` any rejected archive
-    raises instead (this runs the cheap header check as a job); zero usable
+    raises instead (this runs the check as a job); zero usable
     archives always raises.
     """
-    discover_archives(archives, marker)
-    listed = listed_archives(archives, marker, members)
-    rejects = listed.where(F.col("status").isNotNull()).select("path", F.col("status").alias("reason"))
-    usable = listed.where(F.col("status").isNull()).limit(1).count()
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    found = discover_archives(archives, marker).count()
+    rejects = archive_rejects(archives, marker, members)
     if on_error == "fail":
-        bad = rejects.limit(1).collect()
+        bad = rejects.first()
         if bad:
-            raise ValueError(f"archive {bad[0]['path']} cannot be read: {bad[0]['reason']}")
-    elif on_error != "skip":
-        raise ValueError("on_error must be 'skip' or 'fail'")
-    if usable == 0:
+            raise ValueError(f"archive {bad['path']} cannot be read: {bad['reason']}")
+    elif rejects.count() == found:
         raise FileNotFoundError("no usable trip archive")
     return typed_archive_trips(ingest_trip_archives(archives, marker, members)), rejects

@@ -8,6 +8,9 @@ unchanged. Output is a folder of part files, as every Spark writer produces.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +57,27 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression
     return path
 
 
+def publish_csv(df: DataFrame, destination: str, compression: str | None = None) -> str:
+    """Write a new version of an export under ``destination`` and return its folder.
+
+    It replaces the earlier one for all who read ``current_export(spark, destination)``.
+    Nothing is deleted, so a reader of the earlier version is not disturbed and a failed
+    run leaves it in place.
+    """
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path = write_csv(df, f"{destination.rstrip('/')}/{version}", compression=compression)
+    finished = df.sparkSession.range(0, 1, 1, 1)
+    finished.select(F.lit(version).alias("version")).write.mode("append").parquet(f"{destination.rstrip('/')}/finished")
+    return path
+
+
+def current_export(spark: SparkSession, destination: str) -> str:
+    """The folder of the latest finished version of an export."""
+    folder = destination.rstrip("/")
+    latest = spark.read.schema("version string").parquet(f"{folder}/finished").agg(F.max("version")).first()[0]
+    return f"{folder}/{latest}"
+
+
 def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a CSV folder with a header, every column as text."""
     reader = spark.read.options(**READ_OPTIONS)
