@@ -16,6 +16,7 @@ from ridelens.functions.labels import station_label
 from ridelens.operators.cleaning import clean_coordinates
 from ridelens.operators.joins import join_bounded
 from ridelens.operators.topk import ranked
+from ridelens.workspace import materialize
 
 UNKNOWN_STATION = "Unknown station"
 SEGMENTS = ("All", "Member", "Casual")
@@ -274,3 +275,45 @@ def net_outflow_by_hour(trips: DataFrame) -> DataFrame:
         F.count_if(F.col("side") == "end").alias("ends"),
     )
     return counts.withColumn("net", F.col("starts") - F.col("ends"))
+
+
+def station_key(name) -> Column:
+    """A station name in lower case with single spaces, to match different spellings."""
+    return F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
+
+
+def station_directory(trips: DataFrame) -> DataFrame:
+    """One row per real station over both record layouts, whatever its spelling or position.
+
+    Takes the start and the end of every row of ``layouts.union_ride_layouts``. Name, code and
+    position are those delivered most often; ties go to the smallest. Codes count in the
+    current layout only. Trips are reduced to distinct deliveries before anything is ranked.
+    """
+    ends = [
+        F.struct(
+            F.col(f"{side}_station_name").alias("name"),
+            F.when(F.col("layout") == "current", F.col(f"{side}_station_id")).alias("code"),
+            F.col(f"{side}_lat").alias("lat"),
+            F.col(f"{side}_lng").alias("lon"),
+        )
+        for side in ("start", "end")
+    ]
+    delivered = trips.select(F.inline(F.array(*ends))).withColumn("station_key", station_key("name"))
+    delivered = delivered.where("station_key != ''").groupBy("station_key", "name", "code", "lat", "lon")
+    delivered = materialize(delivered.agg(F.count(F.lit(1)).alias("uses")), "station-deliveries")
+
+    def most_frequent(present: str, *columns: str) -> DataFrame:
+        counted = delivered.where(present).groupBy("station_key", *columns).agg(F.sum("uses").alias("uses"))
+        best = counted.groupBy("station_key").agg(
+            F.min(F.struct((-F.col("uses")).alias("order"), *columns)).alias("best"),
+            F.sum("uses").alias("uses"),
+            F.count(F.lit(1)).alias("spellings"),
+        )
+        return best.select("station_key", *[f"best.{c}" for c in columns], *(["uses", "spellings"] if "name" in columns else []))
+
+    names = most_frequent("true", "name")
+    codes = most_frequent("code is not null", "code")
+    positions = most_frequent("lat is not null and lon is not null and not isnan(lat) and not isnan(lon)", "lat", "lon")
+    return names.join(codes, "station_key", "left").join(positions, "station_key", "left").select(
+        "station_key", "name", "code", "lat", "lon", "uses", "spellings"
+    )

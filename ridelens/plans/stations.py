@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import stations as ops
-from ridelens.workspace import run_folder
-from ridelens.sources import tables
+from ridelens.workspace import materialize, run_folder
+from ridelens.sources import layouts, tables
 
 
 def station_frequency(spark: SparkSession, root: str, column: str = "start_station_name") -> DataFrame:
@@ -14,6 +14,12 @@ def station_frequency(spark: SparkSession, root: str, column: str = "start_stati
     return ops.station_frequency(tables.rides(spark, root), column)
 
 
+def station_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Store one row per real station over both record layouts, and return the table."""
+    trips = layouts.union_ride_layouts(tables.rides(spark, root), tables.legacy_rides(spark, root))
+    return materialize(ops.station_directory(trips), "station-directory")
+
+
 def top_stations(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` busiest start stations by name, missing names left out."""
     return ops.top_stations(tables.rides(spark, root), n)
