@@ -113,3 +113,16 @@ def decoded(ids: Column, ranks: bytes) -> Column:
             yield pd.Series([bpe.decode(np.frombuffer(b or b"", dtype="<u4")) for b in rows], dtype=object)
 
     return decode(ids)
+
+
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """``ids, decoded`` of ``encoded`` and ``decoded`` in one pass, which needs half the Python workers."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = codec(ranks)
+        for texts in batches:
+            ids = [np.array(bpe.encode(t or ""), dtype="<u4") for t in texts]
+            yield pd.DataFrame({"ids": [i.tobytes() for i in ids], "decoded": [bpe.decode(i) for i in ids]}, dtype=object)
+
+    return both(text)

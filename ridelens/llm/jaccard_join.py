@@ -4,9 +4,9 @@ A document is the set of its word n-grams. The n-grams are hashed into groups, a
 counts per group make the document a point. The index is a tree over these points: a size
 class, then a group, then that group's count and content. Two sets that differ in at most
 ``d`` n-grams agree entirely in at least one of ``d + 1`` groups, so every linked pair
-shares a leaf. At the limit about a third of the groups still agree, so leaves with little
-content are left out where enough others remain: the chance to lose a link that way is
-under 1e-12, no more than that of a hash collision. Pairs from a leaf are bounded by their
+shares a leaf. At the limit about a third of the groups still agree, so large sets need
+only some of them: those with little content are left out, and so are the groups beyond a
+number that finds every link but for a chance under 1e-12. Pairs from a leaf are bounded by their
 group counts, first modulo two, then by the sum of the smaller counts, and those that
 survive are verified on the full sets.
 
@@ -36,6 +36,10 @@ COUNT_GROUPS = 32
 PARITY_WORDS = 8
 PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
 STAR_ROUNDS = 2
+# The chance that a linked pair of large sets shares no leaf, no more than that of a hash collision.
+MISSED = 1e-12
+# Groups that become leaves at most, where fewer than all are enough for that.
+ENOUGH_GROUPS = 128
 
 
 def mixed_bits(x: np.ndarray) -> np.ndarray:
@@ -66,7 +70,7 @@ class LeafIndex:
             raise ValueError("percent must be above 0 and at most 100")
         self.percent = percent
         self.starts = [1]
-        self.least: dict[int, int] = {}
+        self.chosen: dict[int, tuple[int, int]] = {}
 
     def size_class(self, size: int) -> int:
         """Linked sets lie in the same class or in neighbouring ones."""
@@ -82,30 +86,40 @@ class LeafIndex:
     def leaves_in(self, shingles: np.ndarray, size_class: int) -> np.ndarray:
         largest = self.starts[size_class + 1] - 1
         groups = largest * (100 - self.percent) // self.percent + 1
+        used, least = self.indexed_groups(size_class, groups)
         group = (mixed_bits(shingles) % np.uint64(groups)).astype(np.int64)
-        counts = np.bincount(group, minlength=groups)
+        shingles, group = shingles[group < used], group[group < used]
+        counts = np.bincount(group, minlength=used)
         order = np.argsort(group, kind="stable")
-        content = np.zeros(groups, dtype=np.uint64)
+        content = np.zeros(used, dtype=np.uint64)
         filled = np.flatnonzero(counts)
-        starts = np.concatenate([[0], np.cumsum(counts[filled])[:-1]])
-        content[filled] = np.add.reduceat(shingles[order], starts)
-        place = np.arange(groups, dtype=np.uint64) + np.uint64(size_class << 32)
+        if len(filled):
+            starts = np.concatenate([[0], np.cumsum(counts[filled])[:-1]])
+            content[filled] = np.add.reduceat(shingles[order], starts)
+        place = np.arange(used, dtype=np.uint64) + np.uint64(size_class << 32)
         leaves = mixed_bits(mixed_bits(content + counts.astype(np.uint64)) + place)
-        return leaves[counts >= self.least_content(size_class, groups)]
+        return leaves[counts >= least]
 
-    def least_content(self, size_class: int, groups: int) -> int:
-        """Shingles that a leaf must hold, the same for all sets of a class."""
-        if size_class not in self.least:
-            # Groups that agree at the limit, less seven standard deviations.
-            agreeing = groups / math.e - 2.2 * math.sqrt(groups)
+    def indexed_groups(self, size_class: int, groups: int) -> tuple[int, int]:
+        """How many groups become leaves, and the shingles each must hold, for all sets of a class.
+
+        A group of a pair at the limit agrees with a chance of at least 1 / e, whatever happens
+        in the others. Of the choices with up to ``ENOUGH_GROUPS`` that lose a link with a chance
+        under ``MISSED``, the one with the fullest leaves is taken; if there is none, every
+        group is a leaf.
+        """
+        if size_class not in self.chosen:
             mean = self.starts[size_class] * 2 * self.percent / (100 + self.percent) / groups
-            least, term, below = 0, math.exp(-mean), math.exp(-mean)
-            while agreeing > 0 and least < mean and agreeing * math.log10(below) < -12:
-                least += 1
+            self.chosen[size_class] = groups, 0
+            least, term = 1, math.exp(-mean)
+            full = 1 - term
+            most = min(groups, ENOUGH_GROUPS)
+            while full > 0 and (used := math.ceil(math.log(MISSED) / math.log1p(-full / math.e))) <= most:
+                self.chosen[size_class] = used, least
                 term *= mean / least
-                below += term
-            self.least[size_class] = least
-        return self.least[size_class]
+                full -= term
+                least += 1
+        return self.chosen[size_class]
 
 
 def word_hashes(text: Column) -> Column:

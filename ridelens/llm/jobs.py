@@ -34,8 +34,8 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def encoding_digests(documents: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for a documents table."""
     ranks = byte_bpe.rank_file()
-    encoded = documents.select("doc_id", byte_bpe.encoded(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "ids", byte_bpe.decoded(F.col("ids"), ranks).alias("decoded")).select(
+    coded = documents.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +167,24 @@ def test_empty_tables_give_empty_results(docs):
 def test_crc_split_is_the_documented_one(spark):
     got = spark.range(5).select(F.crc32(F.col("id").cast("string").cast("binary"))).collect()
     assert [r[0] for r in got] == [zlib.crc32(str(i).encode()) for i in range(5)]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_linked_at_the_limit_share_a_leaf(percent):
+    random, tree = np.random.default_rng(percent), jaccard_join.LeafIndex(percent)
+    for size in [1, 7, 40, 150, 260, 300, 500, 1_000, 5_000, 40_000]:
+        for _ in range(20):
+            # Two made-up sets of equal size with the smallest allowed intersection.
+            shared = -(-2 * percent * size // (100 + percent))
+            one, other = random.integers(0, 2**63, (2, size), dtype=np.uint64)
+            other[:shared] = one[:shared]
+            leaves = [tree.leaves(np.unique(s)) for s in (one, other)]
+            assert np.intersect1d(*leaves).size
+
+
+def test_round_trip_equals_encoding_and_decoding_apart(docs):
+    ranks = byte_bpe.rank_file()
+    ids = byte_bpe.encoded(F.col("text"), ranks)
+    apart = docs.select("doc_id", ids.alias("ids")).select("doc_id", "ids", byte_bpe.decoded(F.col("ids"), ranks).alias("decoded"))
+    together = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("x")).select("doc_id", "x.*")
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, apart.collect()))
