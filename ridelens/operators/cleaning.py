@@ -185,3 +185,17 @@ def union_batches(frames) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def current_rides(trips: DataFrame) -> DataFrame:
+    """One row per ``ride_id``: the version from the latest month's file.
+
+    The month is the first six characters of ``source_file``. Ties go to the latest
+    ``ended_at``, then to the greater value in the first column that differs; NULL is lower
+    than any value. Versions are compared before the shuffle as well, so a ride that was
+    sent very often is no burden.
+    """
+    version = F.struct(
+        F.substring("source_file", 1, 6).alias("month"), F.col("ended_at").alias("end"), F.struct(*trips.columns).alias("row")
+    )
+    return trips.groupBy("ride_id").agg(F.max(version).alias("latest")).select("latest.row.*")

@@ -317,3 +317,41 @@ def station_directory(trips: DataFrame) -> DataFrame:
     return names.join(codes, "station_key", "left").join(positions, "station_key", "left").select(
         "station_key", "name", "code", "lat", "lon", "uses", "spellings"
     )
+
+
+def station_stock_needs(trips: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at the start of each day to run out of neither.
+
+    A start takes a bike at ``started_at``, an end brings one at ``ended_at``; each counts on
+    its own date, and events at the same instant apply together. ``low_at`` is the first
+    instant with the fewest bikes, NULL when none are needed. Events are summed per instant
+    first, so a day of one station is a short list however many rides it has.
+    """
+    sides = F.array(
+        F.struct(station_key("start_station_name").alias("station_key"), F.col("started_at").alias("at"), F.lit(-1).alias("change")),
+        F.struct(station_key("end_station_name").alias("station_key"), F.col("ended_at").alias("at"), F.lit(1).alias("change")),
+    )
+    events = trips.select(F.inline(sides)).where("station_key != '' and at is not null")
+    instants = events.groupBy("station_key", "at").agg(
+        F.count_if(F.col("change") < 0).alias("departures"), F.count_if(F.col("change") > 0).alias("arrivals")
+    )
+    day = Window.partitionBy("station_key", "date").orderBy("at")
+    balances = instants.withColumn("date", F.to_date("at")).withColumn(
+        "balance", F.sum(F.col("arrivals") - F.col("departures")).over(day)
+    )
+    days = balances.groupBy("station_key", "date").agg(
+        F.sum("departures").alias("departures"),
+        F.sum("arrivals").alias("arrivals"),
+        F.min(F.struct("balance", "at")).alias("low"),
+        F.max("balance").alias("high"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return days.select(
+        "station_key",
+        "date",
+        "departures",
+        "arrivals",
+        F.greatest(-F.col("low.balance"), zero).alias("bikes_needed"),
+        F.greatest("high", zero).alias("docks_needed"),
+        F.when(F.col("low.balance") < 0, F.col("low.at")).alias("low_at"),
+    )

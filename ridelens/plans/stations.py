@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.operators import cleaning
 from ridelens.operators import stations as ops
 from ridelens.workspace import materialize, run_folder
 from ridelens.sources import layouts, tables
@@ -72,3 +73,8 @@ def start_density(spark: SparkSession, root: str, cell: float = 0.005) -> DataFr
 def net_outflow_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Starts, ends and net outflow per station identity and hour of day."""
     return ops.net_outflow_by_hour(tables.rides(spark, root))
+
+
+def station_stock_needs(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes and free docks that each station needs per day, counting each ride once."""
+    return ops.station_stock_needs(cleaning.current_rides(tables.rides(spark, root)))

@@ -1,4 +1,4 @@
-"""The streaming daily-count job over the trips table."""
+"""Streaming jobs over the trips table: daily counts and current rides."""
 
 from __future__ import annotations
 
@@ -6,8 +6,24 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.workspace import shared_folder
+from ridelens.streaming.current_rides import run_current_rides_stream
 from ridelens.streaming.daily_counts import run_daily_count_stream
+from ridelens.workspace import shared_folder
+
+
+def _trips_source(root: str) -> str:
+    """The trips table as a stream source.
+
+    The file source lists a folder or a glob; the brace glob names exactly the trips table
+    among the other tables of ``root``.
+    """
+    return f"{root.rstrip('/')}/{{rides.parquet}}"
+
+
+def _progress_folder(spark: SparkSession, root: str, job: str) -> str:
+    """The folder below the shared one where a job keeps its progress over ``root``."""
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/ridelens-streams/{job}-{name}"
 
 
 def stream_daily_trip_counts(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
@@ -15,12 +31,13 @@ def stream_daily_trip_counts(spark: SparkSession, root: str, progress: str | Non
 
     Runs with the same ``progress`` folder go on where the last one stopped and read only
     new files. Without one, each tables folder has its own under the shared folder.
+    """
+    return run_daily_count_stream(spark, _trips_source(root), progress or _progress_folder(spark, root, "daily-counts"))
+
+
+def current_rides(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """Stream the trips files into a table with one current row per ride.
 
-    The file source lists a folder or a glob; the brace glob names exactly the
-    trips table among the other tables of ``root``.
+    ``progress`` works as in ``stream_daily_trip_counts``.
     """
-    source = f"{root.rstrip('/')}/{{rides.parquet}}"
-    if progress is None:
-        name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-        progress = f"{shared_folder(spark)}/ridelens-streams/daily-counts-{name}"
-    return run_daily_count_stream(spark, source, progress)
+    return run_current_rides_stream(spark, _trips_source(root), progress or _progress_folder(spark, root, "current-rides"))

@@ -53,3 +53,49 @@ def test_unfinished_attempt_is_not_read(spark, small_root, scratch):
     # A part of a table, as a crash would leave it.
     complete.limit(3).write.parquet(f"{out}/daily_counts/9-zzzz")
     assert read_daily_counts(spark, out).count() == daily_trip_counts(trips).count()
+
+
+def test_current_rides_take_the_latest_month_in_any_order(spark, small_root, scratch):
+    from ridelens.streaming.current_rides import run_current_rides_stream
+
+    def ride(ride_id, ended, bike, file):
+        # A made-up delivery of one ride.
+        return f"('{ride_id}', {ended}, '{bike}', '{file}')"
+
+    def deliver(*versions):
+        columns = "ride_id, ended_at, rideable_type, source_file"
+        spark.sql(f"SELECT * FROM VALUES {', '.join(versions)} AS t({columns})").write.mode("append").parquet(f"{scratch}/in")
+
+    late, early = "TIMESTAMP_NTZ'2022-02-01 09:00:00'", "TIMESTAMP_NTZ'2022-02-01 08:00:00'"
+    deliver(ride("a", "NULL", "classic", "202203-trips.csv"), ride("b", early, "x", "202202-trips.csv"), ride("c", early, "x", "202202.csv"))
+    first = run_current_rides_stream(spark, f"{scratch}/in", f"{scratch}/out")
+    assert first.count() == 3
+    deliver(ride("a", late, "electric", "202202-trips.csv"), ride("b", late, "a", "202202-trips.csv"), ride("c", early, "y", "202202.csv"))
+    deliver(ride("b", early, "x", "202202-trips.csv"))
+    second = run_current_rides_stream(spark, f"{scratch}/in", f"{scratch}/out")
+    got = {r["ride_id"]: (r["ended_at"] and r["ended_at"].hour, r["rideable_type"]) for r in second.collect()}
+    assert got == {"a": (None, "classic"), "b": (9, "a"), "c": (8, "y")}
+    again = run_current_rides_stream(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_stock_needs_of_a_worked_day(spark):
+    from datetime import date, datetime
+
+    from ridelens.operators.stations import station_stock_needs
+
+    def at(text):
+        return datetime.fromisoformat(f"2022-05-01 {text}")
+
+    # Made-up rides: two leave "Pier 1", then three arrive; one has no times, one no names.
+    rows = [
+        ("Pier 1", at("08:00"), None, at("08:10")),
+        (" pier  1", at("08:05"), "", at("08:20")),
+        (None, at("08:00"), "PIER 1", at("08:10")),
+        (None, at("08:00"), "Pier 1", at("08:20")),
+        (None, at("08:00"), "Pier 1 ", at("08:30")),
+        ("Pier 1", None, "Pier 1", None),
+    ]
+    schema = "start_station_name string, started_at timestamp_ntz, end_station_name string, ended_at timestamp_ntz"
+    got = station_stock_needs(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r) for r in got] == [("pier 1", date(2022, 5, 1), 2, 3, 2, 1, at("08:05"))]
