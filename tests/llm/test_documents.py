@@ -140,6 +140,22 @@ def test_scores_use_only_training_texts(docs, rows):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_scores_know_what_follows_a_rare_word(spark, monkeypatch):
+    # Made-up texts: 6,000 words, each always followed by the same one.
+    texts = [(i, " ".join(f"w{(i * 37 + k) % 6000}" for k in range(60))) for i in range(1200)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
+
+    def scores():
+        got = lm_scores.scored(docs, id_col="doc_id", text_col="text", training=F.col("doc_id") % 7 != 2)
+        return {r["doc_id"]: r["score"] for r in got.collect()}
+
+    whole = scores()
+    held = [score / 61 for i, score in whole.items() if i % 7 == 2]
+    assert sum(held) / len(held) > -0.3
+    monkeypatch.setattr(lm_scores, "SLICE_TOKENS", 5_000)
+    assert scores() == pytest.approx(whole)
+
+
 PIECES = ["a", "B", "é", " ", "  ", "\n", "'s", "'", "1", "23", ",", "...", "的", "。", "<|endoftext|>", "the", "\x1c", "\xa0", "́", "🙂", "'re"]
 
 
