@@ -4,10 +4,10 @@ Each paragraph (line) hashes to a wide vector of 32-bit numbers; a document's ve
 their sum modulo 2^32. The order of paragraphs does not matter, equal documents have equal
 vectors, and a paragraph is inserted or deleted by adding or subtracting its own vector.
 
-A second vector tells how alike two documents are. The paragraph is cut into short pieces
-at places set by its own words, and each piece adds a hashed row of ones and zeros. Counts
-of shared pieces show up in the product of two such vectors. It is a sum as well, so it
-follows insertions and deletions the same way.
+A sample of the text's short pieces tells how alike two documents are. Every two neighbouring
+words are a piece, which counts once however often it occurs. The sample holds the smallest
+hashes, so two samples pick the same pieces wherever the texts agree. It is drawn from the
+whole text: unlike the vector, it cannot follow a deletion and is then drawn again.
 """
 
 from __future__ import annotations
@@ -21,15 +21,17 @@ from ridelens.llm.text import let, whole_text
 HASHES = 8
 LANE = 0xFFFFFFFF
 
-# Likeness: two hashes give 126 bits, counted in 21-bit fields, three to a number. Texts of
-# more than 2,097,151 pieces wrap around, which only blurs their likeness.
-PIECE_HASHES = 2
-FIELD_BITS = 21
-FIELD = 2**FIELD_BITS - 1
-ONE_IN_EACH = 1 | 1 << FIELD_BITS | 1 << 2 * FIELD_BITS
+# Likeness: the error for texts that share a third of their pieces is about 0.03.
+SAMPLE = 256
 
-# A piece ends after a mark or a word that ends in s, so that edits only change pieces nearby.
-PIECE_ENDS = r"(?<=[.!?,;:|s])[\x20\x09-\x0D]+"
+# Words end at white space, after each character of scripts written without spaces, and in
+# unbroken runs of 12 or more characters after some common ones, so that edits only change
+# pieces nearby.
+WORD_ENDS = (
+    r"[\x20\x09-\x0D]+"
+    r"|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF01-\uFF0F\x{20000}-\x{3FFFF}])"
+    r"|(?<=[aeimquy0-3,;/_=&.|-])(?<=[^\x20\x09-\x0D]{12})"
+)
 
 
 def paragraph_hashes(paragraphs: Column, sign: int = 1) -> Column:
@@ -59,37 +61,23 @@ def removed(vector: Column, paragraphs: Column) -> Column:
     return F.zip_with(vector, paragraph_hashes(paragraphs, sign=-1), lambda a, b: (a + b).bitwiseAND(F.lit(LANE)))
 
 
-def piece_counts(pieces: Column) -> Column:
-    """For each hash bit, how many pieces have it set; three counts to a number."""
-
-    def count(hashes: Column, bit: int) -> Column:
-        return F.aggregate(
-            hashes,
-            F.lit(0).cast("long"),
-            lambda total, h: (total + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(ONE_IN_EACH))).bitwiseAND(F.lit(2**63 - 1)),
-        )
-
-    def fields(seed: Column) -> Column:
-        hashes = F.transform(pieces, lambda p: F.xxhash64(F.lit("piece"), seed, p))
-        return let(hashes, lambda h: F.array(*[count(h, bit) for bit in range(FIELD_BITS)]))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(PIECE_HASHES)), fields))
+def piece_sample(text: Column) -> Column:
+    """The smallest different hashes of two neighbouring words, in order; the last word stands alone."""
+    parts = F.array_remove(F.split(text, WORD_ENDS), "")
+    hashes = let(parts, lambda w: F.transform(w, lambda word, i: F.hash(word, F.get(w, i + 1))))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SAMPLE)
 
 
 def fingerprint(text: Column) -> Column:
-    """``paragraphs`` (identity vector), ``counts`` and ``n_pieces`` (likeness) of a whole text.
+    """``paragraphs`` (identity vector) and ``pieces`` (sample for likeness) of a whole text.
 
     NULL counts as the empty text, which is one empty paragraph.
     """
-
-    def made(lines: Column) -> Column:
-        pieces = F.flatten(F.transform(lines, lambda line: F.split(line, PIECE_ENDS)))
-        return F.struct(
-            paragraph_hashes(lines).alias("paragraphs"),
-            let(pieces, lambda p: F.struct(piece_counts(p).alias("counts"), F.size(p).alias("n"))).alias("pieces"),
-        )
-
-    return let(F.split(whole_text(text), "\n"), made)
+    text = whole_text(text)
+    return F.struct(
+        let(F.split(text, "\n"), lambda lines: paragraph_hashes(lines)).alias("paragraphs"),
+        piece_sample(text).alias("pieces"),
+    )
 
 
 def as_text(vector: Column) -> Column:
@@ -100,23 +88,12 @@ def as_text(vector: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of pieces that two fingerprints have in common, from 0 to 1.
 
-    Exactly 1 for equal texts; unrelated texts give about 0, with an error near 0.1.
+    Exactly 1 for equal texts and 0 for texts without a common piece.
     """
+    x, y = a["pieces"], b["pieces"]
 
-    def product(x: Column, y: Column) -> Column:
-        def field(v: Column, n: Column, k: int) -> Column:
-            """Pieces with the bit set less those without."""
-            return 2.0 * F.shiftrightunsigned(v, k * FIELD_BITS).bitwiseAND(F.lit(FIELD)) - n
-
-        def term(v: Column, w: Column) -> Column:
-            return sum((field(v, x["n"], k) * field(w, y["n"], k) for k in range(3)), F.lit(0.0))
-
-        return F.aggregate(F.zip_with(x["counts"], y["counts"], term), F.lit(0.0), lambda s, t: s + t)
-
-    def ratio(p: Column) -> Column:
-        shared, rest = p["both"], p["a"] + p["b"] - p["both"]
-        return F.when(rest == 0, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), shared / rest)))
+    def share(smallest: Column) -> Column:
+        both = F.array_intersect(F.array_intersect(smallest, x), y)
+        return F.when(F.size(smallest) == 0, 1.0).otherwise(F.size(both) / F.size(smallest))
 
-    x, y = a["pieces"], b["pieces"]
-    products = F.struct(product(x, y).alias("both"), product(x, x).alias("a"), product(y, y).alias("b"))
-    return let(products, ratio)
+    return let(F.slice(F.sort_array(F.array_union(x, y)), 1, SAMPLE), share)

@@ -128,6 +128,29 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert both[2]["more"] == a and both[0]["less"] == c
 
 
+def test_likeness_tells_half_shared_from_unrelated_texts(spark):
+    # Made-up texts without marks: one line of words, Chinese without spaces, an unbroken run, a table of bars.
+    draw = random.Random(8)
+
+    def made(kind):
+        if kind == "bars":
+            return " ".join(f"{draw.randrange(10**6)}" for _ in range(300)) + " |" * 400
+        letters = [chr(0x4E00 + i) for i in range(3000)] if kind == "chinese" else "abcdefghijklmnopqrtuvwxyz0123456789"
+        if kind == "words":
+            return " ".join("".join(draw.choices(letters, k=5)) for _ in range(400))
+        return "".join(draw.choices(letters, k=2400))
+
+    rows = []
+    for kind in ("words", "chinese", "run", "bars"):
+        own, other = made(kind), made(kind)
+        rows.append((kind, own, own[: len(own) // 2] + other[: len(other) // 2], other))
+    prints = [fingerprints.fingerprint(F.col(c)).alias(c) for c in ("own", "edited", "other")]
+    df = spark.createDataFrame(rows, "kind string, own string, edited string, other string").select("kind", *prints)
+    pairs = [fingerprints.likeness(F.col("own"), F.col(c)) for c in ("own", "edited", "other")]
+    for kind, same, half, unrelated in df.select("kind", *pairs).collect():
+        assert same == 1 and half > 0.2 and unrelated < 0.1, kind
+
+
 def test_scores_use_only_training_texts(docs, rows):
     got = lm_scores.scored(docs, id_col="doc_id", text_col="text", training=F.col("doc_id") % 3 != 0).collect()
     counts = Counter(w for i, t, *_ in rows if i % 3 for w in [*lower_words(t), None])
