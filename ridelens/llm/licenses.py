@@ -1,7 +1,7 @@
 """License detection with ordered signature rules.
 
 Every rule is a regular expression over a text's words, with a keyword, a label, a
-priority and a score. Documents without any license word are left at once. In the others,
+priority and a score. Documents without any word that a rule needs are left at once. In the others,
 each license word opens a window of neighbouring words; only rules whose keyword occurs in
 the window are tried. A detection inside a longer or equal one of at least the same
 priority is suppressed. Each match holds the word that opened its window, so overlapping
@@ -24,10 +24,26 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Words before and after a license word that a rule may cover.
 REACH = 14
 
+# Statements that do not say "license". Their keywords open windows too.
+UNNAMED_RULES = [
+    ("all-rights-reserved", "reserved", r"\ball rights (?:are )?reserved\b", 1, 0.5),
+    ("boost", "hereby", r"\bpermission is hereby granted free of charge to any person or organization\b", 3, 0.9),
+    ("mit", "hereby", r"\bpermission is hereby granted free of charge\b(?: to any person obtaining a copy)?", 2, 0.85),
+    ("isc", "hereby", r"\bdistribute this software(?: \S+){0,3}? for any purpose with or without fee is hereby granted\b", 2, 0.85),
+    ("bsd", "redistribution", r"\bredistribution and use in source and binary forms\b(?: with or without modification)?", 2, 0.85),
+    ("zlib", "implied", r"\bprovided as is without any express or implied warranty\b", 2, 0.7),
+    ("unlicense", "unencumbered", r"\bfree and unencumbered software\b(?: released into the public domain)?", 2, 0.85),
+]
+UNNAMED_WORDS = sorted({keyword for _, keyword, *_ in UNNAMED_RULES})
+
 # A match holds one of these words; each opens a window, in which it carries a mark.
-ANCHORS = ["license", "licence", "licensed", "licenced", "licenses", "licences", "unlicense", "spdx", "copyleft", "gpl", "lgpl", "agpl"]
+ANCHORS = [
+    "license", "licence", "licensed", "licenced", "licenses", "licences", "unlicense", "spdx", "copyleft", "gpl", "lgpl", "agpl",
+    *[f"{name}{v}{n}" for name in ("gpl", "lgpl", "agpl") for v in ("", "v") for n in (1, 2, 3)],
+    *UNNAMED_WORDS,
+]
 MARK = "@"
-GATE = "(?i)licen[cs]|spdx|copyleft|gpl"
+GATE = "(?i)licen[cs]|spdx|copyleft|gpl|" + "|".join(UNNAMED_WORDS)
 
 # Label, keyword, name as a pattern over words, and identifier as written in license tags.
 LICENSES = [
@@ -91,6 +107,9 @@ OTHER_RULES = [
     ("gpl", "gpl", r"\bgpl\b(?: v?[0-9])?", 1, 0.6),
     ("lgpl", "lgpl", r"\blgpl\b(?: v?[0-9])?", 1, 0.6),
     ("agpl", "agpl", r"\bagpl\b(?: v?[0-9])?", 1, 0.6),
+    ("gpl", "gpl", r"\bgplv?[1-3]\b(?: [0-9]\b)?", 1, 0.6),
+    ("lgpl", "lgpl", r"\blgplv?[1-3]\b(?: [0-9]\b)?", 1, 0.6),
+    ("agpl", "agpl", r"\bagplv?[1-3]\b(?: [0-9]\b)?", 1, 0.6),
     ("unlicense", "unlicense", r"\bunlicense\b", 1, 0.6),
     ("copyleft", "copyleft", r"\bcopyleft\b", 1, 0.4),
     ("dual-licensed", "dual", r"\bdual licensed\b", 1, 0.5),
@@ -111,12 +130,13 @@ def rules() -> list[tuple[str, str, str, int, float]]:
         for form, priority, score in FORMS
         for label, keyword, name, tag in LICENSES
     ]
-    return made + OTHER_RULES
+    return made + OTHER_RULES + UNNAMED_RULES
 
 
 def around_mark(pattern: str) -> str:
     """The pattern, matching only where it covers the window's marked word."""
-    marks_allowed = re.sub(r"(licen\[cs\]es\?|licensed|license|unlicense|spdx|copyleft|[la]?gpl)(\\b)?", rf"\1\2{MARK}?", pattern)
+    anchor = r"licen\[cs\]es\?|licensed|license|unlicense|spdx|copyleft|[la]?gpl(?:v\?\[1-3\])?|" + "|".join(UNNAMED_WORDS)
+    marks_allowed = re.sub(rf"({anchor})(\\b)?", rf"\1\2{MARK}?", pattern)
     return f"(?=[^{MARK}]*{MARK})(?:{marks_allowed})(?<={MARK}[^{MARK}]{{0,400}})"
 
 

@@ -116,6 +116,22 @@ def test_license_places_and_suppression(spark):
     assert [s["n_words"] for s in found] == [4, 9, 2, 0, 0]
 
 
+def test_license_statements_that_do_not_say_license(spark):
+    texts = {
+        "Copyright 2020. All rights reserved.": "all-rights-reserved",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd",
+        "This is under GPLv3.": "gpl",
+        "uses LGPLv2.1 parts": "lgpl",
+        "and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "provided 'as-is', without any express or implied warranty": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "They reserved a table and implied more.": None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", licenses.scan(F.col("t")).alias("s"))
+    assert {r["t"]: [d["label"] for d in r["s"]["detections"]] for r in df.collect()} == {t: [x] if x else [] for t, x in texts.items()}
+
+
 def test_fingerprints_ignore_order_and_follow_edits(spark):
     texts = ["one a.\ntwo b.\nthree c.", "three c.\none a.\ntwo b.", "one a.\ntwo b.", "", None]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", fingerprints.fingerprint(F.col("t")).alias("f"))
