@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import byte_bpe, jaccard_join, licenses, lm_scores, mixing, quality_rules, sharding, token_counts
+from ridelens.llm import (
+    byte_bpe,
+    fill_in_middle,
+    jaccard_join,
+    licenses,
+    lm_scores,
+    mixing,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    token_counts,
+    whitening,
+)
 from ridelens.llm.text import whole_text, words
 from ridelens.sources.tables import read_table
 from ridelens.workspace import materialize
@@ -13,6 +25,7 @@ from ridelens.workspace import materialize
 N_SHARDS = 8
 MAX_REPEATS = 2.0
 TOKEN_LIMIT = 2048
+COMPONENTS = 16
 
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -131,3 +144,57 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates along the 16 leading components, scaled to variance 1.
+
+    Entries are put on a grid of 1/64 first, which makes sums and deviations exact. Embeddings
+    that are NULL or hold NULL or non-finite entries are left out, as are those whose length is not
+    the usual one; so are components without variance. ``deviation`` is NULL where it exceeds a long.
+    """
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    length = whitening.common_length(vectors, F.col("embedding"))
+    vectors = vectors.where(whitening.usable(F.col("embedding")) & (F.size("embedding") == length))
+    grid = vectors.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("x"))
+    fitted = whitening.fit(grid, F.col("x"), COMPONENTS)
+    if fitted is None:
+        fitted = whitening.Whitening(0, [], whitening.np.zeros((0, 0)), whitening.np.zeros(0), 0.0, 0.0)
+    sums = F.lit(fitted.sums).cast("array<bigint>")
+    squares = F.zip_with("x", sums, lambda x, s: (x * fitted.n - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    explained = F.lit([float(v / fitted.total_variance) for v in fitted.variances]).cast("array<double>")
+    rows = grid.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode(fitted.whitened(F.col("x"))))
+    return rows.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, F.col("pos")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def rearrange_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document in its fill-in-the-middle form and of the text restored from it."""
+    seed = 42
+    moved = fill_in_middle.rearrange(F.col("text"), fill_in_middle.draws(seed, F.col("doc_id")))
+    rows = read_table(spark, root, "documents").select("doc_id", moved.alias("moved")).select("doc_id", "moved.*")
+    return rows.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 or more words that an earlier one holds."""
+    cleaned = repeated_passages.without_repeated_passages(read_table(spark, root, "documents"), id_col="doc_id", text_col="text")
+    lengths = F.transform("removed", lambda r: r["last"] - r["first"] + 1)
+    n_removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
+    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
