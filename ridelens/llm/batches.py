@@ -7,6 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from ridelens.llm.text import WHITE_SPACE
+
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[list(WHITE_SPACE.encode())] = True
 
 def runs(texts: pa.Array, run_bytes: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Neighbouring texts in runs of at most ``run_bytes`` bytes; a longer text stands alone.

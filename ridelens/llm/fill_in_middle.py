@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridelens.llm.batches import runs
-from ridelens.llm.text import WHITE_SPACE, whole_text
+from ridelens.llm.batches import IS_SPACE, runs
+from ridelens.llm.text import whole_text
 
 # A mark stands before each part: prefix, middle, suffix.
 MARKS = ["<P>", "<M>", "<S>"]
@@ -26,9 +26,6 @@ FORMS = ["plain", "psm", "spm"]
 # Texts are handled in runs of about this many bytes, each of which needs some 50 bytes of memory.
 RUN_BYTES = 2_000_000
 
-IS_SPACE = np.zeros(256, bool)
-IS_SPACE[list(WHITE_SPACE.encode())] = True
-
 
 def displacements(starts: np.ndarray, shifts: np.ndarray, size: int) -> np.ndarray:
     """Every byte's displacement, from the parts' starts in rising order and the shift of each part."""

@@ -12,24 +12,22 @@ whose words also stand, in the same order, in a document with a smaller id.
 * Windows whose phrase was located are compared exactly, over all blocks, by a 64-bit hash of
   their words: slices of the hash range find the smallest document id of each window.
 
-In the automata a word is one character, drawn from its hash. Words that share a character
-only cause windows to be compared that differ.
+In the automata a word is two of sixteen letters, drawn from its hash: few letters keep the
+automaton's steps short. Words that share their letters only cause windows to be compared that differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, compress
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.batches import runs
+from ridelens.llm.batches import IS_SPACE, runs
 from ridelens.llm.lm_scores import packed, rows_of, unpacked
 from ridelens.llm.text import whole_text
 from ridelens.workspace import materialize
@@ -37,24 +35,16 @@ from ridelens.workspace import materialize
 # Text of a block, and windows to compare per slice of the hash range.
 BLOCK_BYTES = 6_000_000
 SLICE_WINDOWS = 2_000_000
-CACHED_WORDS = 400_000
+# Words hashed in one step, which bounds the memory for it.
+HASHED_WORDS = 100_000
 
 BASE = 0x9E3779B97F4A7C15
 NO_HASH = np.uint64(2**64 - 1)
 NO_ID = -(2**63)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, computed when first asked for; emptied when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-HASHES = WordHashes()
+# A random number for each byte value.
+BYTES = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -64,18 +54,32 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive words, from one running sum modulo 2^64."""
-    n = len(words) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(BASE, len(words)))])
-    # Multiplying by the inverse of a start's power makes equal windows equal wherever they stand.
-    mixed = (sums[size:] - sums[:-size]) * powers(pow(BASE, -1, 2**64), n)
+def stretch_hashes(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch ``numbers[start:end]``, from one running sum modulo 2^64."""
+    sums = np.zeros(len(numbers) + 1, np.uint64)
+    np.cumsum(numbers * powers(BASE, len(numbers)), out=sums[1:])
+    # Multiplying by the inverse of a start's power makes equal stretches equal wherever they stand.
+    mixed = (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 2**64), len(numbers))[starts]
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def word_hashes(data: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of the words of a text, given as ``start, end`` in bytes."""
+    hashes = np.empty(len(words), np.uint64)
+    for k in range(0, len(words), HASHED_WORDS):
+        some = words[k : k + HASHED_WORDS]
+        first = some[0, 0]
+        hashes[k : k + HASHED_WORDS] = stretch_hashes(BYTES[data[first : some[-1, 1]]], some[:, 0] - first, some[:, 1] - first)
+    return hashes
+
+
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive words."""
+    starts = slice(0, max(0, len(words) - size + 1))
+    return stretch_hashes(words, starts, slice(size, None)) if len(words) >= size else words[:0]
+
+
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` consecutive values."""
     size, lowest = 1, values
@@ -88,22 +92,22 @@ class Block:
     """The texts of one stored block with their words, phrases and windows."""
 
     def __init__(self, row: dict, window: int):
-        self.window, self.phrase_words = window, max(1, window // 6)
+        self.window, self.phrase_words = window, max(1, window // 5)
         self.ids = np.array([NO_ID if i is None else i for i in row["ids"]], np.int64)
-        data = pa.decompress(row["texts"], sum(row["lengths"]), codec="zstd", asbytes=True)
-        edges = np.concatenate([[0], np.cumsum(row["lengths"])]).astype(np.int64)
-        # bytes.split() takes just the six white space characters of ASCII.
-        self.texts = [data[a:b].split() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.edges = np.concatenate([[0], np.cumsum(sizes)])
-        self.words = np.fromiter(map(HASHES.__getitem__, chain.from_iterable(self.texts)), np.uint64, self.edges[-1])
-        self.text_of = np.repeat(np.arange(len(sizes)), sizes)
+        self.data = np.frombuffer(pa.decompress(row["texts"], sum(row["lengths"]), codec="zstd", asbytes=True), np.uint8)
+        self.byte_edges = np.concatenate([[0], np.cumsum(row["lengths"])]).astype(np.int64)
+        # Every text ends with white space, so words and white space take turns.
+        self.places = np.flatnonzero(np.diff(IS_SPACE[self.data], prepend=True)).reshape(-1, 2)
+        self.edges = np.searchsorted(self.places[:, 0], self.byte_edges)
+        self.words = word_hashes(self.data, self.places)
+        self.text_of = np.repeat(np.arange(len(self.ids)), np.diff(self.edges))
         starts = np.arange(max(0, len(self.words) - window + 1))
         self.inside = self.edges[self.text_of[starts] + 1] - starts >= window
 
-    def characters(self) -> str:
-        """The block as text with one character per word, from the planes above the basic one."""
-        return ((self.words & np.uint64(0xFFFFF)) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
+    def letters(self) -> str:
+        """The block with two letters per word."""
+        pairs = np.stack([self.words & np.uint64(15), self.words >> np.uint64(4) & np.uint64(15)], axis=1)
+        return (pairs.astype(np.uint8) + ord("a")).tobytes().decode("ascii")
 
     def smallest_phrases(self, phrases: np.ndarray) -> np.ndarray:
         """The smallest phrase hash of every window."""
@@ -127,8 +131,8 @@ class Block:
         same = distinct[found] == hashes
         at = np.zeros(len(distinct), np.int64)
         at[found[same]] = np.flatnonzero(same)
-        text = self.characters()
-        return [text[i : i + self.phrase_words] for i in at.tolist()], low, high
+        text = self.letters()
+        return [text[2 * i : 2 * (i + self.phrase_words)] for i in at.tolist()], low, high
 
     def located(self, recurring: list[str]) -> np.ndarray:
         """Which windows hold their smallest phrase at a place where the automaton found a recurring one."""
@@ -138,13 +142,29 @@ class Block:
         for phrase in recurring:
             automaton.add_word(phrase, True)
         automaton.make_automaton()
-        ends = np.fromiter((end for end, _ in automaton.iter(self.characters())), np.int64)
+        ends = np.fromiter((end for end, _ in automaton.iter(self.letters())), np.int64) + 1
         hashes = window_hashes(self.words, self.phrase_words)
         hits = np.full(len(hashes), NO_HASH)
-        at = ends - self.phrase_words + 1
+        # An occurrence that starts within a word is none.
+        at = ends[ends % 2 == 0] // 2 - self.phrase_words
         hits[at] = hashes[at]
         return self.inside & (self.smallest_phrases(hits) == self.smallest_phrases(hashes))
 
+    def without(self, gone: np.ndarray) -> pa.Array:
+        """The texts without the words marked in ``gone``, the others joined by single spaces."""
+        data, kept = self.data.copy(), np.zeros(len(self.data) + 1, np.int8)
+        data[self.places[:, 1]] = ord(" ")
+        left = self.places[~gone]
+        kept[left[:, 0]] += 1
+        kept[left[:, 1] + 1] -= 1
+        kept = np.cumsum(kept[:-1], dtype=np.int8).astype(bool)
+        counts = np.searchsorted(left[:, 0], self.byte_edges)
+        last = counts[1:][np.diff(counts) > 0] - 1
+        kept[left[last, 1]] = False
+        edges = np.concatenate([[0], np.cumsum(kept)])[self.byte_edges]
+        texts = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data[kept])])
+        return texts.cast(pa.string())
+
     def compared(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct hashes of the windows at ``starts``, in order, and each window's place among them."""
         return np.unique(window_hashes(self.words, self.window)[starts], return_inverse=True)
@@ -156,16 +176,17 @@ def flags(data: bytes, n: int) -> np.ndarray:
 
 
 def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Blocks of neighbouring texts, compressed."""
+    """Blocks of neighbouring texts, each with a space at its end, compressed."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, data, edges in runs(batch.column(1), BLOCK_BYTES):
+                data = np.insert(data, edges[1:], ord(" "))
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([name], pa.int64()),
                     "ids": pa.array([batch.column(0)[rows].to_pylist()], pa.list_(pa.int64())),
-                    "lengths": pa.array([np.diff(edges)], pa.list_(pa.int64())),
+                    "lengths": pa.array([np.diff(edges) + 1], pa.list_(pa.int64())),
                     "texts": pa.array([pa.compress(data.tobytes(), codec="zstd", asbytes=True)], pa.binary()),
                 })
                 name += 1
@@ -268,18 +289,16 @@ def without_repeated_passages(docs: DataFrame, *, id_col: str, text_col: str, wi
                 np.add.at(covered, repeated, 1)
                 np.add.at(covered, repeated + window, -1)
             gone = np.cumsum(covered)[:-1] > 0
-            kept, removed = [], []
-            for words, a, b in zip(block.texts, block.edges[:-1], block.edges[1:], strict=True):
-                lost = gone[a:b]
-                turns = np.flatnonzero(np.diff(lost, prepend=False, append=False)).reshape(-1, 2)
+            removed = []
+            for a, b in zip(block.edges[:-1], block.edges[1:], strict=True):
+                turns = np.flatnonzero(np.diff(gone[a:b], prepend=False, append=False)).reshape(-1, 2)
                 removed.append([{"first": x, "last": y - 1} for x, y in turns.tolist()])
-                kept.append(b" ".join(compress(words, ~lost) if len(turns) else words))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row["ids"], pa.int64()),
                     pa.array(np.diff(block.edges)),
                     pa.array(removed, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-                    pa.array(kept, pa.binary()).cast(pa.string()),
+                    block.without(gone),
                 ],
                 names=["id", "n_words", "removed", "kept"],
             )
