@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import cleaning
+from ridelens.operators import places
 from ridelens.operators import stations as ops
 from ridelens.workspace import materialize, run_folder
 from ridelens.sources import layouts, tables
@@ -78,3 +79,14 @@ def net_outflow_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def station_stock_needs(spark: SparkSession, root: str) -> DataFrame:
     """Bikes and free docks that each station needs per day, counting each ride once."""
     return ops.station_stock_needs(cleaning.current_rides(tables.rides(spark, root)))
+
+
+def expansion_zones(spark: SparkSession, root: str, cell: float = 0.005) -> DataFrame:
+    """Areas where rides start or end away from any station, with the nearest station."""
+    rides = cleaning.current_rides(tables.rides(spark, root))
+    return places.expansion_zones(rides, station_directory(spark, root), cell)
+
+
+def station_places(spark: SparkSession, root: str, reach: float = 100.0) -> DataFrame:
+    """One row per real site of each station, joining positions up to ``reach`` metres apart."""
+    return places.station_places(cleaning.current_rides(tables.rides(spark, root)), reach)
