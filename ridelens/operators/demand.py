@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.columns import duration_minutes, hour_of_day, is_weekend, trip_date
 from ridelens.operators.joins import join_small
+from ridelens.workspace import materialize
 
 
 def with_trip_date(trips: DataFrame) -> DataFrame:
@@ -267,6 +268,40 @@ def temperature_band_demand(daily: DataFrame, width: float = 5.0) -> DataFrame:
     )
 
 
+def weather_smoother(daily: DataFrame, share: float = 2 / 3) -> DataFrame:
+    """A smooth curve of daily trips against temperature, for weekdays and weekends apart.
+
+    At each day's temperature, a line is fitted to the ``share`` of days nearest in temperature,
+    nearer ones weighing more, and its value there is ``smooth``. Days are first summed per
+    temperature, of which there are few however many years the table covers; only those are
+    compared with each other.
+    """
+    rows = _with_day_type(daily.where(F.col("avgTemp").isNotNull())).select("date", "day_type", "avgTemp", "trip_count")
+    levels = rows.groupBy("day_type", "avgTemp").agg(F.count("*").alias("days"), F.sum("trip_count").alias("trips"))
+    levels = materialize(levels, "temperature-levels")
+    others = levels.select("day_type", (F.col("avgTemp")).alias("other"), "days", "trips")
+    # At most one row per temperature on either side.
+    pairs = levels.select("day_type", "avgTemp").join(others, "day_type").withColumn("x", F.col("other") - F.col("avgTemp"))
+    own = Window.partitionBy("day_type", "avgTemp")
+    nearest = own.orderBy(F.abs("x")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    pairs = pairs.withColumn("reached", F.sum("days").over(nearest)).withColumn("all_days", F.sum("days").over(own))
+    needed = F.ceil(F.col("all_days") * F.lit(share) - 1e-9)
+    pairs = pairs.withColumn("width", F.min(F.when(F.col("reached") >= needed, F.abs("x"))).over(own))
+    near = 1 - F.pow(F.abs("x") / F.col("width"), 3)
+    weight = F.when(F.col("width") == 0, (F.col("x") == 0).cast("double")).otherwise(F.pow(F.greatest(near, F.lit(0.0)), 3))
+    pairs = pairs.withColumn("w", weight).where("w > 0").withColumn("wd", F.col("w") * F.col("days"))
+    # Centred before multiplying, so that counts on a straight line come back unchanged.
+    from_mean = F.col("x") - F.sum(F.col("wd") * F.col("x")).over(own) / F.sum("wd").over(own)
+    fits = pairs.withColumn("c", from_mean).groupBy("day_type", "avgTemp").agg(
+        (F.sum(F.col("w") * F.col("trips")) / F.sum("wd")).alias("mean"),
+        F.when(F.count("*") > 1, F.sum(F.col("w") * F.col("trips") * F.col("c")) / F.sum(F.col("wd") * F.col("c") * F.col("c"))).alias("slope"),
+        (F.sum(F.col("wd") * F.col("x")) / F.sum("wd")).alias("centre"),
+    )
+    smooth = F.col("mean") - F.coalesce(F.col("slope") * F.col("centre"), F.lit(0.0))
+    curve = fits.select("day_type", "avgTemp", smooth.alias("smooth"))
+    return rows.join(curve, ["day_type", "avgTemp"]).select("date", "day_type", "avgTemp", "trip_count", "smooth")
+
+
 def trip_features(trips: DataFrame) -> DataFrame:
     """Per trip: ride_id, date, hour, is_weekend (false when unknown), duration_min."""
     return trips.select(

@@ -8,9 +8,10 @@ exactness for a single mergeable sketch per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.columns import hour_of_day, is_weekend, trip_date
 from ridelens.operators.cleaning import filter_duration
 from ridelens.operators.joins import join_small
 from ridelens.operators.quantiles import exact_quantiles
@@ -131,3 +132,36 @@ def duration_outliers(trips: DataFrame, whis: float = 1.5, low: float = 1, high:
     return rows.where((d < F.col("lower_fence")) | (d > F.col("upper_fence"))).select(
         "ride_id", "member_casual", "started_at", "duration_min", "lower_fence", "upper_fence"
     )
+
+
+# Values that a sketch keeps per level: ranks are off by about 0.1 % of the trips, hardly ever by 0.5 %.
+SKETCH_SIZE = 1000
+
+
+def duration_sketches(trips: DataFrame, low: float = 1, high: float = 120) -> DataFrame:
+    """``date, hour, member_casual, trips, sketch``: a mergeable quantile sketch of duration per cell."""
+    cells = filter_duration(trips, low, high).groupBy(
+        trip_date("started_at").alias("date"), hour_of_day("started_at").alias("hour"), "member_casual"
+    )
+    return cells.agg(F.count("*").alias("trips"), F.kll_sketch_agg_double("duration_min", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def quartiles_of_sketches(cells: DataFrame, *keys: str) -> DataFrame:
+    """``trips, p25, median, p75`` per combination of ``keys``, from rows of ``duration_sketches`` alone."""
+    merged = cells.groupBy(*keys).agg(F.sum("trips").alias("trips"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    values = [F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUARTILES.items()]
+    return merged.select(*keys, "trips", *values)
+
+
+def dashboard_selections(cells: DataFrame) -> DataFrame:
+    """Each row of ``duration_sketches`` once for every period, day type and rider choice it belongs to."""
+
+    def choices(*options: Column) -> Column:
+        return F.explode(F.filter(F.array(*options), lambda x: x.isNotNull()))
+
+    summer = F.when(F.month("date").between(6, 8), "Summer")
+    day_type = F.when(is_weekend("date"), "Weekend").otherwise("Weekday")
+    rider = F.when(F.col("member_casual").isin("member", "casual"), F.initcap("member_casual"))
+    spread = cells.select("*", choices(F.lit("All"), F.concat(F.lit("Q"), F.quarter("date")), summer).alias("period"))
+    spread = spread.select("*", choices(F.lit("All"), day_type).alias("day_type"))
+    return spread.select("*", choices(F.lit("All"), rider).alias("rider"))

@@ -64,6 +64,11 @@ def temperature_band_demand(
     return ops.temperature_band_demand(daily_trend_7d(spark, root, station), width)
 
 
+def weather_smoother(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
+    """A smooth curve of daily trips against temperature for weekdays and weekends."""
+    return ops.weather_smoother(daily_trend_7d(spark, root, station))
+
+
 def weather_precipitation_demand(spark: SparkSession, root: str, station: str = DEFAULT_STATION) -> DataFrame:
     """Daily trips against rain, snow and temperature, to show which unusual days were storms."""
     seen = observations(spark, root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import cleaning
-from ridelens.operators import places
+from ridelens.operators import breaks, places, usage_types
 from ridelens.operators import stations as ops
 from ridelens.workspace import materialize, run_folder
 from ridelens.sources import layouts, tables
@@ -90,3 +90,13 @@ def expansion_zones(spark: SparkSession, root: str, cell: float = 0.005) -> Data
 def station_places(spark: SparkSession, root: str, reach: float = 100.0) -> DataFrame:
     """One row per real site of each station, joining positions up to ``reach`` metres apart."""
     return places.station_places(cleaning.current_rides(tables.rides(spark, root)), reach)
+
+
+def demand_breaks(spark: SparkSession, root: str, penalty: float = 12.0) -> DataFrame:
+    """Weeks in which a station's share of all rides shifted for good."""
+    return breaks.demand_breaks(cleaning.current_rides(tables.rides(spark, root)), penalty)
+
+
+def station_usage_types(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Group stations into at most ``k`` types by the hours of their departures and arrivals."""
+    return usage_types.station_usage_types(cleaning.current_rides(tables.rides(spark, root)), k)

@@ -1,4 +1,4 @@
-"""Streaming jobs over the trips table: daily counts and current rides."""
+"""Streaming jobs over the trips table: daily counts, current rides and the dashboard cube."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.operators.joins import join_small
+from ridelens.plans.common import daily_weather
+from ridelens.sources.weather import DEFAULT_STATION
+from ridelens.streaming.cube_refresh import run_cube_stream
 from ridelens.streaming.current_rides import run_current_rides_stream
 from ridelens.streaming.daily_counts import run_daily_count_stream
-from ridelens.workspace import shared_folder
+from ridelens.workspace import materialize, shared_folder
 
 
 def _trips_source(root: str) -> str:
@@ -41,3 +45,14 @@ def current_rides(spark: SparkSession, root: str, progress: str | None = None) -
     ``progress`` works as in ``stream_daily_trip_counts``.
     """
     return run_current_rides_stream(spark, _trips_source(root), progress or _progress_folder(spark, root, "current-rides"))
+
+
+def cube_refresh(spark: SparkSession, root: str, progress: str | None = None, station: str = DEFAULT_STATION) -> DataFrame:
+    """Stream the trips files into the dashboard cube, counting each ride once, and store the cube.
+
+    ``progress`` works as in ``stream_daily_trip_counts``.
+    """
+    cube = run_cube_stream(spark, _trips_source(root), progress or _progress_folder(spark, root, "dashboard-cube"))
+    return materialize(join_small(cube, daily_weather(spark, root, station).select("date", "avgTemp"), "date", "left"), "dashboard-cube").select(
+        "date", "hour", "member_casual", "start_station_name", "rides", "timed_rides", "duration_sum_min", "avgTemp"
+    )
