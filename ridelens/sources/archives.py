@@ -1,11 +1,12 @@
 """Monthly trip archives: discovery by name, member description, rejects and ingest.
 
 The archive table lists files (path, modification_time, length) with or without their
-``content``. Archives are spread over tasks by path. The task that holds an archive
-checks it by reading its members through once (directory, headers, CRC) and returns only
-what was asked for: a description, a reason or the trip rows, streamed through PyArrow's
-CSV reader in batches. Without a ``content`` column the task opens the file by its path,
-so archives of any size can be read. Values stay text until Spark types them.
+``content``. One task per archive reads its directory and hands out its CSV members; every
+member is then checked, described or parsed in a task of its own, so an archive with many
+members is read by many tasks. A bad member still rejects its whole archive: members are
+read through first, and only archives that passed are parsed. Without a ``content`` column
+tasks open the file by its path, so archives of any size can be read. Values stay text
+until Spark types them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.joins import join_small
+from ridelens.workspace import materialize
+
 # The archive readers below run in Python workers. Ship this module's code with
 # the tasks so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -203,42 +207,60 @@ def open_archive(path: str, content: bytes | None):
     return io.BufferedReader(files.open_input_file(inside), READ_AHEAD)
 
 
-def inspect_archive(source, members: str = "all", count_rows: bool = True):
-    """Describe one archive: (status, [(member, columns, start_header, missing, rows)]).
+class Pieces(io.RawIOBase):
+    """A file of which only some stretches are at hand; the rest reads as zeros."""
 
-    ``source`` is its content or a seekable file. status is None for an archive that
-    ingest reads, else the reason it is skipped: unreadable, no_csv or no_start_column
-    (the first that applies).
-    """
+    def __init__(self, length: int, pieces: list[tuple[int, bytes]]):
+        self.length, self.pieces, self.at = length, pieces, 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self.at = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self.at, io.SEEK_END: self.length}[whence]
+        return self.at
+
+    def readinto(self, buffer) -> int:
+        n = max(0, min(len(buffer), self.length - self.at))
+        buffer[:n] = bytes(n)
+        for start, data in self.pieces:
+            low, high = max(self.at, start), min(self.at + n, start + len(data))
+            if low < high:
+                buffer[low - self.at : high - self.at] = memoryview(data)[low - start : high - start]
+        self.at += n
+        return n
+
+
+def csv_members(source, members: str) -> list[tuple[str, int, int]]:
+    """Name, start and end of the CSV members of an open archive, from its directory alone."""
+    zf = zipfile.ZipFile(source)
+    infos = zf.infolist()
+    starts = sorted({i.header_offset for i in infos} | {zf.start_dir})
+    ends = dict(zip(starts[:-1], starts[1:]))
+    csvs = [(i.filename, i.header_offset, ends.get(i.header_offset, zf.start_dir)) for i in infos if not i.is_dir() and _is_csv_member(i.filename)]
+    return csvs[:1] if members == "first" else csvs
+
+
+def describe_member(zf: zipfile.ZipFile, member: str):
+    """What is wrong with a member, its header as in ``describe_header``, and its rows, reading it through."""
     try:
-        zf = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, bytes) else source)
-        names = [i.filename for i in zf.infolist() if not i.is_dir()]
+        header = describe_header(_read_header(zf, member))
+        rows = _count_data_rows(zf, member)
     except READ_ERRORS:
-        return "unreadable", []
-    csvs = [n for n in names if _is_csv_member(n)]
-    if members == "first":
-        csvs = csvs[:1]
-    if not csvs:
-        return "no_csv", []
-    described = []
-    status = None
-    for m in csvs:
-        try:
-            cols, start, missing = describe_header(_read_header(zf, m))
-            rows = _count_data_rows(zf, m) if count_rows else None
-        except READ_ERRORS:
-            return "unreadable", []
-        if resolve_start_header(cols) is None and status is None:
-            status = "no_start_column"
-        described.append((m, cols, start, missing, rows))
-    return status, described
-
-
-MEMBER_SCHEMA = (
-    "archive_path string, member string, columns array<string>, start_header string, "
+        return "unreadable", None, None, None, None
+    return None if resolve_start_header(header[0]) else "no_start_column", *header, rows
+
+
+# Reasons to skip an archive; the first that applies is given.
+REASONS = ("unreadable", "no_csv", "no_start_column")
+PART_SCHEMA = "path string, member string, reason string, length bigint, start bigint, part binary, directory_start bigint, directory binary"
+DESCRIPTION_SCHEMA = (
+    "path string, reason string, member string, columns array<string>, start_header string, "
     "missing_required array<string>, data_rows bigint"
 )
-REJECT_SCHEMA = "path string, reason string"
 
 
 def _spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -248,59 +270,92 @@ def _spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def _discovered_files(archives: DataFrame, marker: str) -> DataFrame:
-    """Path and, if listed, content of the discovered archives, one task for each few."""
+def member_parts(archives: DataFrame, marker: str, members: str) -> DataFrame:
+    """One row per CSV member of the discovered archives, each in its own task.
+
+    A member of a listed content takes its own bytes and the archive's directory along. An
+    archive that cannot be opened or holds no CSV has one row with the reason.
+    """
+
+    def split(batches):
+        import pyarrow as pa
+
+        schema = pa.schema([
+            ("path", pa.string()), ("member", pa.string()), ("reason", pa.string()), ("length", pa.int64()),
+            ("start", pa.int64()), ("part", pa.binary()), ("directory_start", pa.int64()), ("directory", pa.binary()),
+        ])
+        for batch in batches:
+            contents = batch.column("content") if "content" in batch.schema.names else None
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                content = None if contents is None else contents[i].as_py()
+                try:
+                    with open_archive(path, content) as source:
+                        found = csv_members(source, members)
+                except READ_ERRORS:
+                    yield pa.RecordBatch.from_pylist([{"path": path, "reason": "unreadable"}], schema=schema)
+                    continue
+                if not found:
+                    yield pa.RecordBatch.from_pylist([{"path": path, "reason": "no_csv"}], schema=schema)
+                for member, start, end in found:
+                    row = {"path": path, "member": member}
+                    if content is not None:
+                        directory = zipfile.ZipFile(io.BytesIO(content)).start_dir
+                        row |= {"length": len(content), "start": start, "part": content[start:end]}
+                        row |= {"directory_start": directory, "directory": content[directory:]}
+                    yield pa.RecordBatch.from_pylist([row], schema=schema)
+
     columns = [c for c in ("path", "content") if c in archives.columns]
-    return _spread(discovered(archives, marker).select(*columns), "path")
+    files = _spread(discovered(archives, marker).select(*columns), "path")
+    return _spread(files.mapInArrow(split, PART_SCHEMA), "path", "member")
 
 
-def _each_archive(batches):
-    """``path, open file`` of every archive in the batches."""
+def _each_member(batches):
+    """``row, open archive`` of every member in the batches; the archive is None where a reason is known."""
     for batch in batches:
-        contents = batch.column("content") if "content" in batch.schema.names else None
-        for i, path in enumerate(batch.column("path").to_pylist()):
-            with open_archive(path, None if contents is None else contents[i].as_py()) as source:
-                yield path, source
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            if row["reason"]:
+                yield row, None
+            elif row["part"] is None:
+                with open_archive(row["path"], None) as source:
+                    yield row, zipfile.ZipFile(source)
+            else:
+                pieces = [(row["start"], row["part"]), (row["directory_start"], row["directory"])]
+                yield row, zipfile.ZipFile(io.BufferedReader(Pieces(row["length"], pieces), 1 << 20))
 
 
-def archive_members(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
-    """One row per CSV member (outside ``__MACOSX/``) of each readable discovered archive."""
+def described_members(archives: DataFrame, marker: str, members: str) -> DataFrame:
+    """Every member read through, with ``reason`` where it makes ingest skip the archive."""
 
     def describe(batches):
         import pyarrow as pa
 
-        names = ("member", "columns", "start_header", "missing_required", "data_rows")
-        schema = pa.schema(
-            [
-                ("archive_path", pa.string()),
-                ("member", pa.string()),
-                ("columns", pa.list_(pa.string())),
-                ("start_header", pa.string()),
-                ("missing_required", pa.list_(pa.string())),
-                ("data_rows", pa.int64()),
-            ]
-        )
-        for path, source in _each_archive(batches):
-            _, described = inspect_archive(source, members)
-            rows = [{"archive_path": path, **dict(zip(names, d))} for d in described]
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    return _discovered_files(archives, marker).mapInArrow(describe, MEMBER_SCHEMA)
+        names = ("reason", "member", "columns", "start_header", "missing_required", "data_rows")
+        texts = pa.list_(pa.string())
+        types = (pa.string(), pa.string(), texts, pa.string(), texts, pa.int64())
+        schema = pa.schema([("path", pa.string()), *zip(names, types)])
+        for row, zf in _each_member(batches):
+            reason, *described = (row["reason"], None, None, None, None) if zf is None else describe_member(zf, row["member"])
+            values = dict(zip(names, (reason, row["member"], *described)))
+            yield pa.RecordBatch.from_pylist([{"path": row["path"], **values}], schema=schema)
 
+    return member_parts(archives, marker, members).mapInArrow(describe, DESCRIPTION_SCHEMA)
 
-def archive_rejects(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
-    """``path, reason`` of each discovered archive that ingest skips whole."""
 
-    def check(batches):
-        import pyarrow as pa
+def archive_members(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
+    """One row per CSV member (outside ``__MACOSX/``) of each readable discovered archive."""
+    # Descriptions hold a header and a few numbers; the members' rows are not kept.
+    described = materialize(described_members(archives, marker, members), "archive-members")
+    unreadable = described.where("reason = 'unreadable'").select("path").distinct()
+    readable = join_small(described.where("member is not null"), unreadable, "path", "leftanti")
+    return readable.select(F.col("path").alias("archive_path"), "member", "columns", "start_header", "missing_required", "data_rows")
 
-        schema = pa.schema([("path", pa.string()), ("reason", pa.string())])
-        for path, source in _each_archive(batches):
-            status, _ = inspect_archive(source, members)
-            if status is not None:
-                yield pa.RecordBatch.from_pylist([{"path": path, "reason": status}], schema=schema)
 
-    return _discovered_files(archives, marker).mapInArrow(check, REJECT_SCHEMA)
+def archive_rejects(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
+    """``path, reason`` of each discovered archive that ingest skips whole."""
+    order = F.array_position(F.lit(list(REASONS)), F.col("reason"))
+    bad = described_members(archives, marker, members).where("reason is not null")
+    return bad.groupBy("path").agg(F.min_by("reason", order).alias("reason"))
 
 
 INGEST_SCHEMA = (
@@ -427,7 +482,7 @@ def ingest_trip_archives(
 ) -> DataFrame:
     """Trip rows of every discovered archive that is not skipped, all values as text.
 
-    Each archive is checked first, reading its members through once, and skipped whole
+    All members are checked first, each read through once, and an archive is skipped whole
     when it is unreadable, holds no CSV or has a member without a start column; see
     ``archive_rejects`` for those. Headers of the current and the older layout fill the
     same columns, in any case; any other header lands in ``extra``. Type the result with
@@ -435,15 +490,12 @@ def ingest_trip_archives(
     """
 
     def ingest(batches):
-        for path, source in _each_archive(batches):
-            status, described = inspect_archive(source, members)
-            if status is None:
-                source.seek(0)
-                zf = zipfile.ZipFile(source)
-                for member, *_ in described:
-                    yield from _member_batches(zf, member, path, batch_rows)
-
-    return _discovered_files(archives, marker).mapInArrow(ingest, INGEST_SCHEMA)
+        for row, zf in _each_member(batches):
+            yield from _member_batches(zf, row["member"], row["path"], batch_rows)
+
+    rejects = materialize(archive_rejects(archives, marker, members), "archive-rejects")
+    usable = join_small(member_parts(archives, marker, members), rejects.select("path"), "path", "leftanti")
+    return usable.mapInArrow(ingest, INGEST_SCHEMA)
 
 
 def typed_archive_trips(raw: DataFrame) -> DataFrame:

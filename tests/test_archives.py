@@ -3,6 +3,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens.sources import archives
 
@@ -155,3 +156,28 @@ def test_damaged_member_skips_the_archive(spark):
         "/l/202201-bikeshare-tripdata.zip": "unreadable"
     }
     assert [r["ride_id"] for r in archives.ingest_trip_archives(df).collect()] == ["R1"]
+
+
+def test_members_are_read_in_tasks_of_their_own(spark, scratch):
+    members = {f"m{k}.csv": CURRENT + "".join(row(100 * k + i) for i in range(50)) for k in range(12)}
+    path = "202201-bikeshare-tripdata.zip"
+    with open(f"{scratch}/{path}", "wb") as fh:
+        fh.write(make_zip(members))
+    for df in (listing(spark, {f"/l/{path}": make_zip(members)}), archives.read_archive_folder(spark, scratch)):
+        got = archives.ingest_trip_archives(df).withColumn("task", F.spark_partition_id())
+        assert {r["ride_id"] for r in got.collect()} == {f"R{100 * k + i}" for k in range(12) for i in range(50)}
+        assert got.select("member", "task").distinct().count() == 12
+        assert got.select("task").distinct().count() > 3
+
+
+@pytest.mark.parametrize("damage", ["data", "name"])
+def test_one_damaged_member_of_many_rejects_the_archive(spark, damage):
+    # A made-up archive in which one member in the middle is deliberately damaged.
+    good = make_zip({f"m{k}.csv": CURRENT + "".join(row(i) for i in range(300)) for k in range(5)})
+    info = zipfile.ZipFile(io.BytesIO(good)).getinfo("m2.csv")
+    at = info.header_offset + (31 if damage == "name" else 400)
+    bad = good[:at] + bytes(20) + good[at + 20 :]
+    df = listing(spark, {"/l/202201-bikeshare-tripdata.zip": bad, "/l/202202-bikeshare-tripdata.zip": make_zip({"b.csv": CURRENT + row(1)})})
+    assert [tuple(r) for r in archives.archive_rejects(df).collect()] == [("/l/202201-bikeshare-tripdata.zip", "unreadable")]
+    assert [r["member"] for r in archives.archive_members(df).collect()] == ["b.csv"]
+    assert [r["ride_id"] for r in archives.ingest_trip_archives(df).collect()] == ["R1"]

@@ -12,7 +12,7 @@ from ridelens.operators.cleaning import drop_incomplete
 from ridelens.operators.demand import ridership_temperature_fit
 from ridelens.operators.flows import filter_flows, scale_flow_weights, scale_layer_widths, top_flows_by_threshold
 from ridelens.operators.topk import ranked
-from ridelens.sources.archives import inspect_archive
+from ridelens.sources.archives import describe_member
 
 FLOW = "start_station_name string, start_lat double, start_lng double, end_station_name string, end_lat double, end_lng double"
 
@@ -74,11 +74,14 @@ def test_encrypted_archive_is_unreadable_and_long_headers_are_not():
             file.writestr("trips.csv", f"{header}\n2022-01-01 00:00:00\n")
         return bytearray(buffer.getvalue())
 
+    def described(content):
+        return describe_member(zipfile.ZipFile(io.BytesIO(content)), "trips.csv")
+
     locked = archive("started_at")
     locked[6] |= 1
     locked[locked.index(b"PK\x01\x02") + 8] |= 1
-    assert inspect_archive(bytes(locked))[0] == "unreadable"
-    status, members = inspect_archive(bytes(archive(f"started_at,{'x' * 200_000}")))
-    assert status is None and members[0][2] == "started_at"
-    status, members = inspect_archive(bytes(archive("Started_At")))
-    assert status is None and members[0][2] is None and "started_at" in members[0][3]
+    assert described(locked)[0] == "unreadable"
+    reason, _, start, _, rows = described(archive(f"started_at,{'x' * 200_000}"))
+    assert (reason, start, rows) == (None, "started_at", 1)
+    reason, _, start, missing, _ = described(archive("Started_At"))
+    assert reason is None and start is None and "started_at" in missing
