@@ -28,9 +28,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARS = 8_192
 FIRST_WINDOW = 64
 
-# A piece holds white space only at its start, and never a letter before another kind of
-# character. So a piece always ends between the two characters matched here.
-FIXED = re.compile(r"(?<=\S)(?=[ \t-\r])|(?<=[A-Za-zÀ-ɏΑ-ӿぁ-ヿ一-鿿가-힣])(?=[^\w\s'])")
+# A piece holds white space only at its start, and never a letter or digit before another kind
+# of character. So a piece always ends before white space, and between a letter or digit and one
+# of these marks. The apostrophe is none of them, as it can start a piece with letters.
+MARKS = r"!-&(-/:-@\[-^`{-~、。，！？；：「」"
+FIXED = re.compile(rf"(?<=\S)(?=[ \t-\r])|(?<=[^\W_])(?=[{MARKS}])")
 
 
 class ByteBpe:

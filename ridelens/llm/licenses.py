@@ -21,9 +21,6 @@ from ridelens.llm.text import ascii_lower, let, whole_text
 # Everything in ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# Words before and after a license word that a rule may cover.
-REACH = 14
-
 # Statements that do not say "license". Their keywords open windows too.
 UNNAMED_RULES = [
     ("all-rights-reserved", "reserved", r"\ball rights (?:are )?reserved\b", 1, 0.5),
@@ -45,9 +42,10 @@ ANCHORS = [
 MARK = "@"
 GATE = "(?i)licen[cs]|spdx|copyleft|gpl|" + "|".join(UNNAMED_WORDS)
 
-# Label, keyword, name as a pattern over words, and identifier as written in license tags.
+# Label, keyword, name as a pattern over words, and identifier as written in license tags. The
+# keyword stands in every form of the name; where they share none it is empty.
 LICENSES = [
-    ("mit", "mit", "mit|expat", "mit"),
+    ("mit", "", "mit|expat", "mit"),
     ("apache", "apache", "apache(?: software)?", "apache"),
     ("gpl", "general", "(?:gnu )?general public", "gpl"),
     ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public", "lgpl"),
@@ -66,11 +64,11 @@ LICENSES = [
     ("artistic", "artistic", "(?:perl )?artistic", "artistic"),
     ("unlicense", "unlicense", "unlicense", "unlicense"),
     ("wtfpl", "want", "do what the fuck you want to public", "wtfpl"),
-    ("cc0", "cc0", "cc0|creative commons zero", "cc0"),
+    ("cc0", "", "cc0|creative commons zero", "cc0"),
     ("cc-by", "attribution", "(?:creative commons )?attribution(?: [1-4] [05])?(?: international| unported)?", "cc by"),
-    ("cc-by-sa", "sharealike", "(?:creative commons )?attribution (?:sharealike|share alike)", "cc by sa"),
-    ("cc-by-nc", "noncommercial", "(?:creative commons )?attribution (?:noncommercial|non commercial)", "cc by nc"),
-    ("cc-by-nd", "noderivatives", "(?:creative commons )?attribution (?:noderivatives|no derivatives|noderivs)", "cc by nd"),
+    ("cc-by-sa", "share", "(?:creative commons )?attribution (?:sharealike|share alike)", "cc by sa"),
+    ("cc-by-nc", "commercial", "(?:creative commons )?attribution (?:noncommercial|non commercial)", "cc by nc"),
+    ("cc-by-nd", "deriv", "(?:creative commons )?attribution (?:noderivatives|no derivatives|noderivs)", "cc by nd"),
     ("odbl", "database", "open (?:data commons open )?database", "odbl"),
     ("ofl", "font", "(?:sil )?open font", "ofl"),
     ("psf", "python", "python(?: software foundation)?", "psf"),
@@ -84,7 +82,7 @@ LICENSES = [
     ("w3c", "w3c", "w3c(?: software)?", "w3c"),
     ("osl", "open", "open software", "osl"),
     ("afl", "academic", "academic free", "afl"),
-    ("proprietary", "proprietary", "proprietary|commercial|end user", "proprietary"),
+    ("proprietary", "", "proprietary|commercial|end user", "proprietary"),
 ]
 
 NAME_END = r" licen[cs]es?\b"
@@ -133,11 +131,18 @@ def rules() -> list[tuple[str, str, str, int, float]]:
     return made + OTHER_RULES + UNNAMED_RULES
 
 
+def most_words(pattern: str) -> int:
+    """A bound on the words that a pattern over words can match."""
+    # Every word but the first has a space before it; some groups of one word repeat.
+    repeats = re.findall(r"\{0,(\d+)\}", pattern)
+    return 1 + pattern.count(" ") + sum(int(n) - 1 for n in repeats)
+
+
 def around_mark(pattern: str) -> str:
     """The pattern, matching only where it covers the window's marked word."""
     anchor = r"licen\[cs\]es\?|licensed|license|unlicense|spdx|copyleft|[la]?gpl(?:v\?\[1-3\])?|" + "|".join(UNNAMED_WORDS)
     marks_allowed = re.sub(rf"({anchor})(\\b)?", rf"\1\2{MARK}?", pattern)
-    return f"(?=[^{MARK}]*{MARK})(?:{marks_allowed})(?<={MARK}[^{MARK}]{{0,400}})"
+    return f"(?=[^{MARK}]*{MARK})(?:{marks_allowed})(?<={MARK}[^{MARK}]{{0,100000}})"
 
 
 def word_array(text: Column) -> Column:
@@ -171,6 +176,8 @@ def detections(words: Column) -> Column:
     ``first`` and ``last`` are word positions from 0; ``rule`` is the rule's place in
     ``rules()``.
     """
+    # No rule covers more words before or after a license word.
+    reach = max(most_words(pattern) for _, _, pattern, _, _ in rules()) - 1
     table = F.array(
         *[
             F.struct(
@@ -182,9 +189,9 @@ def detections(words: Column) -> Column:
     )
 
     def in_window(anchor: Column) -> Column:
-        start = F.greatest(anchor - REACH, F.lit(0))
+        start = F.greatest(anchor - reach, F.lit(0))
         near = F.transform(
-            F.slice(words, start + 1, anchor - start + REACH + 1),
+            F.slice(words, start + 1, anchor - start + reach + 1),
             lambda w, i: F.when(i == anchor - start, F.concat(w, F.lit(MARK))).otherwise(w),
         )
 

@@ -1,5 +1,6 @@
 """Document operators against brute force on small made-up texts, odd rows included."""
 
+import math
 import os
 import random
 import re
@@ -8,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ridelens.llm import byte_bpe, fingerprints, jaccard_join, licenses, lm_scores, mixing, quality_rules, sharding, token_counts
@@ -93,6 +95,11 @@ def test_text_statistics_equal_brute_force(docs, rows):
         windows = Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
         repeated = {i + k for i in range(len(w) - 4) if windows[tuple(w[i : i + 5])] > 1 for k in range(5)}
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(w), sum(map(len, w)), len(repeated))
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (r["n_symbols"], r["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+    failed = docs.select("doc_id", quality_rules.text_statistics(F.col("text")).alias("s"))
+    for i, fails, n, repeats in failed.select("doc_id", quality_rules.base_failed(F.col("s")), "s.n_words", "s.n_repeat_words").collect():
+        assert fails == (n < 10 or 100 * repeats > 20 * n), i
 
 
 def test_rules_separate_held_out_rows(spark):
@@ -116,6 +123,43 @@ def test_license_places_and_suppression(spark):
     assert [s["n_words"] for s in found] == [4, 9, 2, 0, 0]
 
 
+def longest_match(parts):
+    """A text that a parsed pattern matches, with every optional word and the longest names."""
+    text = ""
+    for kind, value in parts:
+        name = str(kind)
+        if name == "LITERAL":
+            text += chr(value)
+        elif name == "IN":
+            text += {"LITERAL": lambda v: chr(v), "RANGE": lambda v: chr(v[1]), "CATEGORY": lambda v: "x"}[str(value[0][0])](value[0][1])
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            text += longest_match(value[2]) * min(int(value[1]), 9)
+        elif name == "SUBPATTERN":
+            text += longest_match(value[3])
+        elif name == "BRANCH":
+            text += max(map(longest_match, value[1]), key=lambda t: t.count(" "))
+    return text
+
+
+def test_every_rule_matches_its_longest_form(spark):
+    rules = [(longest_match(re._parser.parse(pattern)), priority) for _, _, pattern, priority, _ in licenses.rules()]
+    texts = [(f"before {text} after", text.count(" ") + 1, priority) for text, priority in rules]
+    df = spark.createDataFrame(texts, "t string, n int, priority int").repartition(8)
+    for text, n, priority, found in df.select("t", "n", "priority", licenses.scan(F.col("t"))["detections"]).collect():
+        assert any(d["first"] <= 1 and d["last"] >= n and d["priority"] >= priority for d in found), text
+
+
+def test_phrase_places_equal_brute_force(spark):
+    draw = random.Random(3)
+    pieces = ["mit", "MIT", "license", "License", "apache", "general", "public", "é", "x_y"]
+    texts = ["".join(draw.choice(pieces) + draw.choice([" ", "-", "\n", ", "]) for _ in range(draw.randrange(40))) for _ in range(80)]
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    for text, found in spark.createDataFrame([(t,) for t in texts], "t string").select("t", licenses.scan(F.col("t"))).collect():
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        want = sorted((i, label) for i in range(len(w)) for phrase, label in phrases.items() if tuple(w[i : i + len(phrase)]) == phrase)
+        assert found["n_words"] == len(w) and [tuple(p) for p in found["phrases"]] == want
+
+
 def test_license_statements_that_do_not_say_license(spark):
     texts = {
         "Copyright 2020. All rights reserved.": "all-rights-reserved",
@@ -144,6 +188,18 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert both[2]["more"] == a and both[0]["less"] == c
 
 
+def test_fingerprint_vectors_equal_a_plain_sum(spark):
+    texts = ["one\ntwo\ntwo", "", "é\n\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", fingerprints.fingerprint(F.col("t"))["paragraphs"])
+    for text, vector in df.collect():
+        want = []
+        for seed in range(1, fingerprints.HASHES + 1):
+            start = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), seed=42)
+            hashes = [xxhash.xxh64_intdigest(line.encode(), seed=start) for line in text.split("\n")]
+            want += [sum(h & 0xFFFFFFFF for h in hashes) % 2**32, sum(h >> 32 for h in hashes) % 2**32]
+        assert vector == want
+
+
 def test_likeness_tells_half_shared_from_unrelated_texts(spark):
     # Made-up texts without marks: one line of words, Chinese without spaces, an unbroken run, a table of bars.
     draw = random.Random(8)
@@ -175,6 +231,8 @@ def test_scores_use_only_training_texts(docs, rows):
         tokens = [*lower_words(rows[r["doc_id"]][1]), None]
         assert (r["n_tokens"], r["n_known"]) == (len(tokens), sum(counts[w] > 0 for w in tokens))
         assert r["train_tokens"] == sum(counts.values()) and r["score"] < 0
+        base = sum(math.log10((counts[w] + 1) / (sum(counts.values()) + len(counts) + 1)) for w in tokens)
+        assert r["base_score"] == pytest.approx(base, rel=1e-9)
     held = [r for r in got if r["doc_id"] % 3 == 0]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
@@ -195,6 +253,16 @@ def test_scores_know_what_follows_a_rare_word(spark, monkeypatch):
     assert scores() == pytest.approx(whole)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_long_texts_keep_runs_of_marks_together(name):
+    # Made-up texts of letters, digits and marks of many scripts, which some ranks merge.
+    tree = byte_bpe.ByteBpe(byte_bpe.rank_file(name=name), leaf_chars=16)
+    draw = random.Random(5)
+    for _ in range(600):
+        text = "".join(draw.choices(["・", "・・・", "ア", "×", "a", "7", "²", "҂", "。", "!", "'s", " ", "_", "゛"], k=draw.randrange(150)))
+        assert tree.encode(text) == tree.library.encode_ordinary(text)
+
+
 PIECES = ["a", "B", "é", " ", "  ", "\n", "'s", "'", "1", "23", ",", "...", "的", "。", "<|endoftext|>", "the", "\x1c", "\xa0", "́", "🙂", "'re"]
 
 
