@@ -30,7 +30,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group sharing 80 % of five-word shingles."""
+    """Keep the document with the smallest id of each group sharing 80 % of five-word shingles.
+
+    Documents are told apart by ``doc_id`` alone: rows with the same id stay or go together.
+    """
     groups = jaccard_join.linked_components(docs)
     copies = materialize(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
     return join_small(docs, copies, "doc_id", "leftanti")
