@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.columns import trip_date
+from ridelens.functions.columns import duration_minutes, trip_date
 from ridelens.operators.components import components
 from ridelens.operators.geo import EARTH_RADIUS_M, cube, distance_m, nearest, on_sphere, present
 from ridelens.operators.stations import station_key
@@ -117,3 +117,21 @@ def station_places(rides: DataFrame, reach: float = 100.0) -> DataFrame:
     return sites.select(
         "station_key", F.row_number().over(order).alias("place"), "lat", "lon", "uses", "positions", "first_seen", "last_seen"
     )
+
+
+def bike_relocations(rides: DataFrame) -> DataFrame:
+    """Bikes that start elsewhere than they last ended, so somebody moved them in between.
+
+    ``rides`` has ``bikeid, started_at, ended_at, start_station_id, end_station_id``. Each bike's
+    rides are followed in order of time; a ride without an end station leads nowhere.
+    """
+    order = ["started_at", "ended_at", "start_station_id", "end_station_id"]
+    in_order = Window.partitionBy("bikeid").orderBy(*[F.asc_nulls_first(c) for c in order])
+    following = rides.where("started_at is not null").select(
+        "bikeid",
+        F.col("end_station_id").alias("from_station_id"),
+        F.lead("start_station_id").over(in_order).alias("to_station_id"),
+        F.col("ended_at").alias("parked_at"),
+        F.lead("started_at").over(in_order).alias("taken_at"),
+    )
+    return following.where("from_station_id != to_station_id").withColumn("idle_min", duration_minutes("parked_at", "taken_at"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import cleaning
-from ridelens.operators import breaks, places, usage_types
+from ridelens.operators import breaks, forecast, places, usage_types
 from ridelens.operators import stations as ops
+from ridelens.functions.columns import parse_legacy_time
+from ridelens.plans.common import daily_weather
 from ridelens.workspace import materialize, run_folder
 from ridelens.sources import layouts, tables
 
@@ -100,3 +104,16 @@ def demand_breaks(spark: SparkSession, root: str, penalty: float = 12.0) -> Data
 def station_usage_types(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Group stations into at most ``k`` types by the hours of their departures and arrivals."""
     return usage_types.station_usage_types(cleaning.current_rides(tables.rides(spark, root)), k)
+
+
+def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes of the older layout that were moved between two rides; exact copies of a ride count once."""
+    rides = tables.legacy_rides(spark, root).distinct()
+    times = [parse_legacy_time(c).alias(name) for c, name in (("starttime", "started_at"), ("stoptime", "ended_at"))]
+    return places.bike_relocations(rides.select("bikeid", "start_station_id", "end_station_id", *times))
+
+
+def station_demand_forecast(spark: SparkSession, root: str, cutoff: str = "2022-12-04") -> DataFrame:
+    """Expected and actual departures per station for the 28 days from ``cutoff`` on."""
+    rides = cleaning.current_rides(tables.rides(spark, root))
+    return forecast.station_demand_forecast(rides, daily_weather(spark, root), dt.date.fromisoformat(cutoff))
