@@ -4,7 +4,7 @@ A crawler that gets the answer "304 Not Modified" stores a revisit record withou
 Its content is that of the latest earlier full response for the same canonical URL, if the
 validators agree. This is an as-of join on URL and time.
 
-A single URL may hold most records, so its history is cut into time slices. Each slice is
+A single URL may hold most records, so its history is cut into slices of an hour. Each slice is
 searched on its own, starting with the last response before it, which comes from a table
 with one row per URL and slice. Record contents never take part in the search.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Header fields that a 304 answer may update in the stored response.
 PERMITTED_HEADERS = ["age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary"]
 
-SLICE_SECONDS = 86_400
+SLICE_SECONDS = 3_600
 
 
 def canonical_url(url: Column) -> Column:
@@ -48,18 +48,16 @@ def resolved_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     a URL or time are revisits without a response.
     """
     full = (F.col("kind") == "response") & (F.col("status") == 200)
-    at = F.when(F.col("url").isNotNull(), F.unix_micros(F.col("captured_at").cast("timestamp")))
-    events = records.where(full | (F.col("kind") == "revisit")).select(
+    at = F.unix_micros(F.col("captured_at").cast("timestamp"))
+    placed = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
+    events = records.where(placed & (full | (F.col("kind") == "revisit"))).select(
         F.struct("record_id", "url", "captured_at", "headers").alias("record"),
         F.xxhash64(canonical_url(F.col("url"))).alias("page"),
         at.alias("at"),
-        # Without a URL or time nothing is earlier: those rows have a slice before all others.
-        F.coalesce(F.floor(at / (slice_seconds * 1_000_000)), F.lit(-(2**62))).alias("slice"),
+        F.floor(at / (slice_seconds * 1_000_000)).alias("slice"),
         (F.col("kind") == "response").alias("is_response"),
     )
-    answer = F.when(
-        F.col("is_response") & F.col("at").isNotNull(), F.struct("at", F.col("record.record_id").alias("id"), "record.headers")
-    )
+    answer = F.when(F.col("is_response"), F.struct("at", F.col("record.record_id").alias("id"), "record.headers"))
     last_of_slice = F.max_by(answer, F.when(answer.isNotNull(), F.struct("at", "record.record_id")))
     slices = events.groupBy("page", "slice").agg(last_of_slice.alias("last"))
     earlier_slices = Window.partitionBy("page").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,6 +75,9 @@ def resolved_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
         .join(carried, ["page", "slice"])
         .select("record.*", F.coalesce("inside", "carried").alias("response"))
     )
+    # Without a URL or time nothing is earlier, so these need no search.
+    lost = records.where(~placed & (F.col("kind") == "revisit")).select("record_id", "url", "captured_at", "headers")
+    found = found.unionByName(lost, allowMissingColumns=True)
     outcome = F.when(F.col("response").isNull(), "no response").otherwise(
         validated(F.col("headers"), F.col("response.headers"))
     )

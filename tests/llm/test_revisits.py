@@ -34,3 +34,11 @@ def test_addresses_of_one_page(spark):
     urls = ["HTTP://WWW.Ex.com:80/a/?b=2&a=1#x", "https://ex.com/a?a=1&b=2"]
     got = spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u")).alias("c")).distinct().collect()
     assert [r["c"] for r in got] == ["ex.com/a?a=1&b=2"]
+
+
+def test_records_without_a_url_stay_out_of_the_search(spark):
+    records = spark.createDataFrame([(i, "revisit", None, None, 304, {}, 1) for i in range(50)], SCHEMA).repartition(5)
+    resolved = resolved_revisits(records.withColumn("task", F.spark_partition_id()))
+    assert resolved.groupBy("outcome").count().collect() == [("no response", 50)]
+    # They come from as many tasks as before, not from one.
+    assert resolved.select(F.spark_partition_id()).distinct().count() == 5
