@@ -18,7 +18,7 @@ import zipfile
 import zlib
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import join_small
@@ -345,10 +345,12 @@ def described_members(archives: DataFrame, marker: str, members: str) -> DataFra
 def archive_members(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:
     """One row per CSV member (outside ``__MACOSX/``) of each readable discovered archive."""
     # Descriptions hold a header and a few numbers; the members' rows are not kept.
-    described = materialize(described_members(archives, marker, members), "archive-members")
-    unreadable = described.where("reason = 'unreadable'").select("path").distinct()
-    readable = join_small(described.where("member is not null"), unreadable, "path", "leftanti")
-    return readable.select(F.col("path").alias("archive_path"), "member", "columns", "start_header", "missing_required", "data_rows")
+    same = Window.partitionBy("path")
+    damaged = F.max(F.coalesce(F.col("reason") == "unreadable", F.lit(False))).over(same)
+    described = described_members(archives, marker, members).withColumn("damaged", damaged)
+    return described.where("not damaged and member is not null").select(
+        F.col("path").alias("archive_path"), "member", "columns", "start_header", "missing_required", "data_rows"
+    )
 
 
 def archive_rejects(archives: DataFrame, marker: str = DEFAULT_MARKER, members: str = "all") -> DataFrame:

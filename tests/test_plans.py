@@ -70,17 +70,17 @@ def test_dashboard_date_range_reaches_the_scan(spark, small_root):
     assert "LessThan(started_at," in pushed
 
 
-def test_only_archive_jobs_use_python_workers(spark, small_root):
+def test_only_archive_and_series_jobs_use_python_workers(spark, small_root):
     from ridelens.__main__ import jobs
 
-    archive_jobs = {"archive_members", "archive_rejects", "ingest_trip_archives"}
+    python_jobs = {"archive_members", "archive_rejects", "ingest_trip_archives", "demand_breaks", "station_usage_types"}
     skip = {"stream_daily_trip_counts"}
     for name, job in sorted(jobs().items()):
         if name in skip:
             continue
         text = plan(job(spark, small_root))
-        uses_python = any(node in text for node in ("MapInArrow", "MapInPandas", "ArrowEvalPython", "BatchEvalPython"))
-        assert uses_python == (name in archive_jobs), name
+        uses_python = any(node in text for node in ("InArrow", "InPandas", "ArrowEvalPython", "BatchEvalPython"))
+        assert uses_python == (name in python_jobs), name
 
 
 def test_trip_aggregations_combine_before_the_shuffle(spark, small_root):
