@@ -1,6 +1,6 @@
 """Token counts of whole documents with a tokenizer whose pieces end at white space.
 
-Huge documents are encoded as overlapping chunks with character offsets. Two neighbours
+Long documents are encoded as overlapping chunks with character offsets. Two neighbours
 are spliced at a position in their overlap where both start a token right after white
 space. This tokenizer drops white space and merges nothing across it, so both chunks
 agree from there on with the encoding of the whole text. If the overlap has no such
@@ -20,10 +20,10 @@ from functools import lru_cache
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-CHUNK_CHARS = 65_536
-OVERLAP_CHARS = 512
+CHUNK_CHARS = 8_192
+OVERLAP_CHARS = 256
 CACHED_WORDS = 1_000_000
 CACHED_WORD_CHARS = 64
 
@@ -62,42 +62,49 @@ class TokenCounter:
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return sum(map(self.words.__getitem__, text.split()))
 
-    def spans(self, text: str, start: int, end: int) -> list[tuple[int, int]]:
-        """Tokens of ``text[start:end]`` as character positions in ``text``."""
-        offsets = self.tokenizer.encode(text[start:end], add_special_tokens=False).offsets
-        return [(start + a, start + b) for a, b in offsets]
+    def encoded(self, text: str) -> Encoding:
+        return self.tokenizer.encode(text, add_special_tokens=False)
 
     def count_spliced(self, text: str) -> int:
-        """Tokens of a huge text, holding the spans of two chunks at a time."""
-        done, start, end = 0, 0, self.chunk_chars
-        spans = self.spans(text, start, end)
+        """Tokens of a long text, holding the encodings of two chunks at a time."""
+        # ``skipped`` tokens at the front of the current chunk are counted already.
+        done, skipped, start, end = 0, 0, 0, self.chunk_chars
+        chunk = self.encoded(text[:end])
         while end < len(text):
             overlap, splice = self.overlap_chars, None
             next_end = min(len(text), end + self.chunk_chars)
             while splice is None and end - overlap > start:
-                following = self.spans(text, end - overlap, next_end)
-                splice = common_start(spans, following)
+                following = self.encoded(text[end - overlap : next_end])
+                splice = common_start(chunk, following, text[end - overlap : end], end - overlap - start, skipped)
                 overlap *= 4
             if splice is None:
                 # No place to cut inside this chunk: make it longer.
                 end = next_end
-                spans = self.spans(text, start, end)
+                chunk = self.encoded(text[start:end])
                 continue
             kept, dropped = splice
-            done += kept
-            spans = following[dropped:]
-            start, end = spans[0][0], next_end
-        return done + len(spans)
-
-
-def common_start(left: list[tuple[int, int]], right: list[tuple[int, int]]) -> tuple[int, int] | None:
-    """Indexes in both lists of the last shared token start that follows white space."""
-    index = {left[i][0]: i for i in range(1, len(left)) if left[i][0] > left[i - 1][1]}
-    last = left[-1][1] if left else 0
-    for j in range(len(right) - 1, 0, -1):
-        at = right[j][0]
-        if at < last and at > right[j - 1][1] and at in index:
-            return index[at], j
+            done += kept - skipped
+            chunk, skipped, start, end = following, dropped, end - overlap // 4, next_end
+        return done + len(chunk) - skipped
+
+
+def common_start(left: Encoding, right: Encoding, shared: str, offset: int, skipped: int) -> tuple[int, int] | None:
+    """Indexes in both encodings of the last token that starts after white space in the overlap.
+
+    ``shared`` is the text of the overlap, ``offset`` its position in the left chunk, whose first
+    ``skipped`` tokens must stay before the place.
+    """
+
+    def starts(chunk: Encoding, at: int) -> int | None:
+        """The token that starts at a character, if the one before it ends earlier."""
+        i = chunk.char_to_token(at)
+        return i if i and chunk.token_to_chars(i)[0] == at > chunk.token_to_chars(i - 1)[1] else None
+
+    for at in range(len(shared) - 1, 0, -1):
+        if shared[at - 1].isspace() and not shared[at].isspace():
+            i, j = starts(left, offset + at), starts(right, at)
+            if i and j and i > skipped:
+                return i, j
     return None
 
 
