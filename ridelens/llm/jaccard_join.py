@@ -13,7 +13,9 @@ survive are verified on the full sets.
 Leaves never emit all of their pairs. Members are first compared with one member of the
 leaf; links found that way join most of them into one component. Only members that still
 lie in different components are compared with each other, so no link between components
-is missed. Documents with equal sets are one node from the start.
+is missed. Leaves where that is still much work are first split by a second, independent grouping,
+in which a linked pair agrees somewhere for the same reason. Documents with equal sets are one
+node from the start.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ STAR_ROUNDS = 2
 MISSED = 1e-12
 # Groups that become leaves at most, where fewer than all are enough for that.
 ENOUGH_GROUPS = 128
+# Partners per member above which a leaf is split before its members are compared.
+MANY_PARTNERS = 200
+SECOND_GROUPING = np.uint64(0xD1B54A32D192ED03)
 
 
 def mixed_bits(x: np.ndarray) -> np.ndarray:
@@ -63,12 +68,16 @@ def shingle_set(word_hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 class LeafIndex:
-    """Size classes and group numbers for links at ``percent`` per cent of the union."""
+    """Size classes and group numbers for links at ``percent`` per cent of the union.
 
-    def __init__(self, percent: int):
+    ``missed`` is the accepted chance of losing a link between large sets; with 0 every group
+    is a leaf and none can be lost.
+    """
+
+    def __init__(self, percent: int, missed: float = MISSED):
         if not 0 < percent <= 100:
             raise ValueError("percent must be above 0 and at most 100")
-        self.percent = percent
+        self.percent, self.missed = percent, missed
         self.starts = [1]
         self.chosen: dict[int, tuple[int, int]] = {}
 
@@ -105,7 +114,7 @@ class LeafIndex:
 
         A group of a pair at the limit agrees with a chance of at least 1 / e, whatever happens
         in the others. Of the choices with up to ``ENOUGH_GROUPS`` that lose a link with a chance
-        under ``MISSED``, the one with the fullest leaves is taken; if there is none, every
+        under ``missed``, the one with the fullest leaves is taken; if there is none, every
         group is a leaf.
         """
         if size_class not in self.chosen:
@@ -114,7 +123,7 @@ class LeafIndex:
             least, term = 1, math.exp(-mean)
             full = 1 - term
             most = min(groups, ENOUGH_GROUPS)
-            while full > 0 and (used := math.ceil(math.log(MISSED) / math.log1p(-full / math.e))) <= most:
+            while self.missed > 0 and full > 0 and (used := math.ceil(math.log(self.missed) / math.log1p(-full / math.e))) <= most:
                 self.chosen[size_class] = used, least
                 term *= mean / least
                 full -= term
@@ -126,7 +135,7 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(ascii_lower(text)), lambda w: F.xxhash64(w))
 
 
-def indexed(text: Column, n: int, percent: int) -> Column:
+def indexed(text: Column, n: int, percent: int, missed: float) -> Column:
     """``size, digest, counts, parity, leaves`` of a text's shingle set.
 
     ``parity`` has one bit for each of 512 groups: whether the group's count is odd.
@@ -134,7 +143,7 @@ def indexed(text: Column, n: int, percent: int) -> Column:
 
     @F.pandas_udf("size long, digest long, counts array<int>, parity array<long>, leaves array<long>")
     def index(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tree = LeafIndex(percent)
+        tree = LeafIndex(percent, missed)
         for rows in batches:
             out = []
             for h in rows:
@@ -163,17 +172,33 @@ def shingles(text: Column, n: int) -> Column:
     return sets(word_hashes(text))
 
 
-def linked_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+def finer_leaves(shingle_hashes: Column, percent: int, missed: float) -> Column:
+    """The leaves of a shingle set under the second grouping."""
+
+    @F.pandas_udf("array<long>")
+    def leaves(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tree = LeafIndex(percent, missed)
+        for rows in batches:
+            sets = (mixed_bits(np.asarray(s, dtype=np.int64).view(np.uint64) ^ SECOND_GROUPING) for s in rows)
+            yield pd.Series([tree.leaves(s).view(np.int64) for s in sets], dtype=object)
+
+    return leaves(shingle_hashes)
+
+
+def linked_components(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, missed: float = MISSED
+) -> DataFrame:
     """``<id_col>, n_shingles, component_id``: one row per input row.
 
     Two documents link when their sets' intersection is at least ``percent`` per cent of the
     union; a component is everything reachable by links, named by its smallest id. Documents
     without words have no shingles and link with nothing. Exact repeats of a row are allowed;
     otherwise ids must be unique.
-    Sets count as equal when their size and 64-bit digest are.
+    Sets count as equal when their size and 64-bit digest are. ``missed=0`` indexes every group
+    of large sets too, which takes more space and leaves no chance of losing a link.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = materialize(texts.select("id", indexed(F.col("text"), n, percent).alias("s")).select("id", "s.*"), "shingle-index")
+    rows = materialize(texts.select("id", indexed(F.col("text"), n, percent, missed).alias("s")).select("id", "s.*"), "shingle-index")
     # Equal sets are one node, named by its smallest id.
     nodes = rows.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("node"))
     nodes = materialize(nodes, "shingle-nodes")
@@ -181,7 +206,7 @@ def linked_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     leaves = members.select(F.explode("leaves").alias("leaf"), F.col("id").alias("node"))
     shared = leaves.groupBy("leaf").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     leaves = materialize(leaves.join(shared.select("leaf"), "leaf"), "shared-leaves")
-    roots = linked_nodes(leaves, members.select(F.col("id").alias("node"), "size", "counts", "parity"), texts, n, percent)
+    roots = linked_nodes(leaves, members.select(F.col("id").alias("node"), "size", "counts", "parity"), texts, n, percent, missed)
 
     named = nodes.join(roots, "node", "left").select("digest", "size", F.coalesce("root", "node").alias("root"))
     return rows.select("id", "digest", "size").join(named, ["digest", "size"], "left").select(
@@ -189,7 +214,7 @@ def linked_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     )
 
 
-def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int, percent: int, missed: float) -> DataFrame:
     """``node, root`` for all nodes with a link, from the leaves that nodes share."""
     inside = leaves.select("node").distinct()
     points = materialize(points.join(inside, "node"), "shingle-points")
@@ -207,7 +232,10 @@ def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int,
             F.min("root").alias("low"), F.max("root").alias("high"),
             F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("centre"),
         ).where("low < high")
-        undecided = placed.join(spread.select("leaf", "centre"), "leaf").alias("x")
+        undecided = placed.join(spread.select("leaf", "centre"), "leaf")
+        if turn == STAR_ROUNDS:
+            undecided = split_leaves(undecided, sets, percent, missed)
+        undecided = undecided.alias("x")
         # With a centre, one partner for each member; in the last turn every one that is left.
         partners = undecided.where("node = centre" if turn < STAR_ROUNDS else "true").alias("y")
         apart = F.col("x.root") != F.col("y.root") if turn < STAR_ROUNDS else F.col("x.root") < F.col("y.root")
@@ -222,6 +250,21 @@ def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int,
     return roots
 
 
+def split_leaves(placed: DataFrame, sets: DataFrame, percent: int, missed: float) -> DataFrame:
+    """``placed`` with the leaves whose members have many partners in other components split."""
+    parts = placed.groupBy("leaf", "root").agg(F.count("*").cast("double").alias("n"))
+    members = F.sum("n")
+    busy = parts.groupBy("leaf").agg((members - F.sum(F.col("n") * F.col("n")) / members).alias("partners"))
+    busy = materialize(busy.where(F.col("partners") > MANY_PARTNERS).select("leaf"), "busy-leaves")
+    if busy.isEmpty():
+        return placed
+    large = placed.join(busy, "leaf", "leftsemi")
+    finer = sets.join(large.select("node").distinct(), "node", "leftsemi")
+    finer = finer.select("node", F.explode(finer_leaves(F.col("set"), percent, missed)).alias("finer"))
+    split = large.join(finer, "node").withColumn("leaf", F.xxhash64("leaf", "finer")).select(*placed.columns)
+    return placed.join(busy, "leaf", "leftanti").select(*placed.columns).unionByName(materialize(split, "split-leaves"))
+
+
 def parity_allows(x: str, y: str, percent: int) -> Column:
     """False for pairs that differ too much: each odd difference in a group is at least one shingle."""
     odd = [F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in PARITY]

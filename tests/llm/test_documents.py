@@ -36,7 +36,11 @@ def lower_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_components_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("many, missed", [(jaccard_join.MANY_PARTNERS, jaccard_join.MISSED), (0, 0)])
+def test_components_equal_brute_force(docs, rows, monkeypatch, many, missed):
+    # Without any star rounds, every link has to come from the comparison inside split leaves.
+    monkeypatch.setattr(jaccard_join, "MANY_PARTNERS", many)
+    monkeypatch.setattr(jaccard_join, "STAR_ROUNDS", 2 if many else 0)
     sets = {}
     for i, text, *_ in rows:
         w = lower_words(text)
@@ -53,7 +57,7 @@ def test_components_equal_brute_force(docs, rows):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
-    got = jaccard_join.linked_components(docs, n=3, percent=90).collect()
+    got = jaccard_join.linked_components(docs, n=3, percent=90, missed=missed).collect()
     assert {tuple(r) for r in got} == {(i, len(sets[i]), find(i)) for i in sets}
 
 
