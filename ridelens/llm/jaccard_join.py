@@ -13,9 +13,9 @@ survive are verified on the full sets.
 Leaves never emit all of their pairs. Members are first compared with one member of the
 leaf; links found that way join most of them into one component. Only members that still
 lie in different components are compared with each other, so no link between components
-is missed. Leaves where that is still much work are first split by a second, independent grouping,
-in which a linked pair agrees somewhere for the same reason. Documents with equal sets are one
-node from the start.
+is missed. Leaves where that is still much work and the members have little in common are first split by a
+second, independent grouping, in which a linked pair agrees somewhere for the same reason. Documents with
+equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -95,13 +95,19 @@ class LeafIndex:
     def leaves_in(self, shingles: np.ndarray, size_class: int) -> np.ndarray:
         largest = self.starts[size_class + 1] - 1
         groups = largest * (100 - self.percent) // self.percent + 1
+        groups += groups // 10 + 2
         used, least = self.indexed_groups(size_class, groups)
+        differences = len(shingles) * (100 - self.percent) // self.percent
         group = (mixed_bits(shingles) % np.uint64(groups)).astype(np.int64)
         shingles, group = shingles[group < used], group[group < used]
         counts = np.bincount(group, minlength=used)
         order = np.argsort(group, kind="stable")
         content = np.zeros(used, dtype=np.uint64)
         filled = np.flatnonzero(counts)
+        # With more filled groups than a linked set can change, one of them agrees, and none of the
+        # empty groups, which many unrelated sets have in common, is needed.
+        if used == groups and len(filled) > differences:
+            least = max(least, 1)
         if len(filled):
             starts = np.concatenate([[0], np.cumsum(counts[filled])[:-1]])
             content[filled] = np.add.reduceat(shingles[order], starts)
@@ -251,25 +257,43 @@ def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int,
 
 
 def split_leaves(placed: DataFrame, sets: DataFrame, percent: int, missed: float) -> DataFrame:
-    """``placed`` with the leaves whose members have many partners in other components split."""
+    """``placed`` with the leaves split whose members have many partners in other components but little in common.
+
+    Near copies agree in the second grouping too, time and again, so a split would only repeat their pairs.
+    """
     parts = placed.groupBy("leaf", "root").agg(F.count("*").cast("double").alias("n"))
     members = F.sum("n")
     busy = parts.groupBy("leaf").agg((members - F.sum(F.col("n") * F.col("n")) / members).alias("partners"))
-    busy = materialize(busy.where(F.col("partners") > MANY_PARTNERS).select("leaf"), "busy-leaves")
-    if busy.isEmpty():
+    busy = placed.join(busy.where(F.col("partners") > MANY_PARTNERS).select("leaf"), "leaf", "leftsemi")
+    to_centre = busy.alias("x").join(busy.where("node = centre").alias("y"), F.col("x.leaf") == F.col("y.leaf"))
+    alike = to_centre.groupBy("x.leaf").agg(F.avg(mostly_equal("x", "y").cast("int")).alias("alike"))
+    mixed = materialize(alike.where("alike < 0.5").select("leaf"), "mixed-leaves")
+    if mixed.isEmpty():
         return placed
-    large = placed.join(busy, "leaf", "leftsemi")
+    large = placed.join(mixed, "leaf", "leftsemi")
     finer = sets.join(large.select("node").distinct(), "node", "leftsemi")
-    finer = finer.select("node", F.explode(finer_leaves(F.col("set"), percent, missed)).alias("finer"))
+    finer = materialize(finer.select("node", F.explode(finer_leaves(F.col("set"), percent, missed)).alias("finer")), "finer-leaves")
+    shared = finer.groupBy("finer").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    finer = finer.join(shared.select("finer"), "finer", "leftsemi")
     split = large.join(finer, "node").withColumn("leaf", F.xxhash64("leaf", "finer")).select(*placed.columns)
-    return placed.join(busy, "leaf", "leftanti").select(*placed.columns).unionByName(materialize(split, "split-leaves"))
+    return placed.join(mixed, "leaf", "leftanti").select(*placed.columns).unionByName(materialize(split, "split-leaves"))
+
+
+def odd_groups(x: str, y: str) -> Column:
+    """In how many parity groups two sets differ by an odd number."""
+    return reduce(lambda a, b: a + b, [F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in PARITY])
+
+
+def mostly_equal(x: str, y: str) -> Column:
+    """Whether two sets differ in clearly fewer parity groups than unrelated sets of their sizes."""
+    half = 32 * PARITY_WORDS
+    unrelated = half * (1 - F.exp(-(F.col(f"{x}.size") + F.col(f"{y}.size")) / half))
+    return odd_groups(x, y) < 0.75 * unrelated
 
 
 def parity_allows(x: str, y: str, percent: int) -> Column:
     """False for pairs that differ too much: each odd difference in a group is at least one shingle."""
-    odd = [F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in PARITY]
-    sizes = F.col(f"{x}.size") + F.col(f"{y}.size")
-    return (100 + percent) * reduce(lambda a, b: a + b, odd) <= (100 - percent) * sizes
+    return (100 + percent) * odd_groups(x, y) <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
 
 def verified(pairs: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

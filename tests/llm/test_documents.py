@@ -309,6 +309,29 @@ def test_sets_linked_at_the_limit_share_a_leaf(percent):
             assert np.intersect1d(*leaves).size
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unrelated_sets_share_no_leaf(percent):
+    random, tree = np.random.default_rng(percent), jaccard_join.LeafIndex(percent)
+    for size in [40, 100, 150, 210, 260]:
+        # Made-up sets without a common member.
+        leaves = np.concatenate([np.unique(tree.leaves(s)) for s in random.integers(0, 2**63, (300, size), dtype=np.uint64)])
+        assert len(np.unique(leaves)) > 0.99 * len(leaves)
+
+
+def test_near_copies_are_not_split(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MANY_PARTNERS", 0)
+    # Made-up parities: the members of leaf 1 differ in one bit, those of leaf 2 in about half of all.
+    random = np.random.default_rng(5)
+    rows = [(1, n, n, 100, 0, *[1 << n] * 1, *[7] * 7) for n in range(6)]
+    rows += [(2, n, n, 400, 6, *random.integers(-(2**63), 2**63, 8).tolist()) for n in range(6, 12)]
+    placed = spark.createDataFrame(rows, "leaf long, node long, root long, size long, centre long, " + ", ".join(f"{p} long" for p in jaccard_join.PARITY))
+    common = [*range(1, 400)]
+    sets = spark.createDataFrame([(n, [*common, 1000 + n]) for n in range(12)], "node long, set array<long>")
+    got = jaccard_join.split_leaves(placed, sets, 80, jaccard_join.MISSED).groupBy("leaf").count().collect()
+    counts = {r["leaf"]: r["count"] for r in got}
+    assert counts[1] == 6 and 2 not in counts and len(counts) > 2
+
+
 def test_round_trip_equals_encoding_and_decoding_apart(docs):
     ranks = byte_bpe.rank_file()
     ids = byte_bpe.encoded(F.col("text"), ranks)
