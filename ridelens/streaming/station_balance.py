@@ -7,12 +7,15 @@ passed the end of the wait, so rides that arrive out of order within ``lateness`
 Later ones are left out: the day they belong to is closed, and its warnings are no longer of use.
 
 Each station is one state: the events of its open days and the time up to which warnings were
-issued. A timer wakes it at the end of the next wait, or at midnight to forget the day.
+issued. A timer wakes it at the end of the next wait, or at midnight to forget the day. After a
+delivery the stream's clock is at least the station's own latest event less ``lateness``, so
+earlier days are closed at once and never stored, however long the delivered history is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,9 @@ DAY = 1_440 * MINUTE
 # An end this long after its start is a broken clock, which must not move the stream's clock.
 LONGEST_RIDE_DAYS = 30
 
+# Events of a station that are worked on at a time; waits need whole days, so a busy day may be more.
+BLOCK_EVENTS = 100_000
+
 STATE = "events array<long>, times array<long>, changes array<int>, stock long, issued long"
 WARNING = "station_key string, empty_since long, warned_at long"
 
@@ -55,6 +61,37 @@ def waits_without_bikes(times: np.ndarray, changes: np.ndarray, stock: int, pati
     return since[np.minimum(refill, (since // DAY + 1) * DAY) - since >= patience]
 
 
+def latest_moves(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each event once, with its latest move, in blocks that hold all deliveries of their events."""
+    blocks = sum(len(events) for events, _ in parts) // BLOCK_EVENTS + 1
+    for block in range(blocks):
+        inside = [events % blocks == block for events, _ in parts]
+        events = np.concatenate([part[0][rows] for part, rows in zip(parts, inside)])
+        moves = np.concatenate([part[1][rows] for part, rows in zip(parts, inside)])
+        order = np.lexsort((moves, events))
+        events, moves = events[order], moves[order]
+        last = np.ones(len(events), dtype=bool)
+        last[:-1] = events[1:] != events[:-1]
+        yield events[last], moves[last]
+
+
+def waits_by_days(moves: np.ndarray, stock: int, patience: int) -> np.ndarray:
+    """``waits_without_bikes`` over sorted moves (see ``packed``), a few days at a time."""
+    found, start = [np.zeros(0, dtype=np.int64)], 0
+    while start < len(moves):
+        last = moves[min(start + BLOCK_EVENTS, len(moves)) - 1] >> 1
+        end = int(np.searchsorted(moves, (last // DAY + 1) * DAY * 2))
+        block = moves[start:end]
+        found.append(waits_without_bikes(block >> 1, (block & 1) * 2 - 1, stock, patience))
+        start = end
+    return np.concatenate(found)
+
+
+def packed(micros: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Time and change of an event in one number that sorts by time: twice the time, plus one for a return."""
+    return np.asarray(micros, dtype=np.int64) * 2 + (np.asarray(change) > 0)
+
+
 def station_events(rides: DataFrame) -> DataFrame:
     """``station_key, event, micros, change``: a start takes a bike, an end brings one."""
     ended = F.when(F.col("ended_at") <= F.col("started_at") + F.expr(f"interval {LONGEST_RIDE_DAYS} days"), F.col("ended_at"))
@@ -75,27 +112,36 @@ def empty_station_warnings(rides: DataFrame, stock: DataFrame, patience_minutes:
 
     ``stock`` has ``station_key, bikes``: what a station holds after midnight. Stations without
     a stock are not watched. A ride delivered again counts once; if its times differ within the open
-    days of a station, the later one holds.
+    days of a station, the later one holds. ``lateness`` is a number of days, hours or minutes.
     """
     patience = patience_minutes * MINUTE
+    late = rides.sparkSession.sql(f"select interval {lateness}").first()[0] // timedelta(microseconds=1)
 
     def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         events, times, changes, bikes, issued = state.get if state.exists else ([], [], [], 0, 0)
-        kept = pd.DataFrame({"event": events, "micros": times, "change": changes}, dtype="int64")
-        parts = [kept]
+        parts = [(np.array(events, dtype=np.int64), packed(times, changes))]
+        clock = max(0, state.getCurrentWatermarkMs()) * 1_000
         if not state.hasTimedOut:
             for batch in batches:
-                parts.append(batch[["event", "micros", "change"]])
-                bikes = int(batch["bikes"].iloc[0]) if len(batch) else bikes
-        kept = pd.concat(parts).groupby("event", as_index=False).max()
-        clock = max(0, state.getCurrentWatermarkMs()) * 1_000
-        since = waits_without_bikes(kept["micros"].to_numpy(), kept["change"].to_numpy(), bikes, patience)
+                if len(batch):
+                    parts.append((batch["event"].to_numpy(copy=True), packed(batch["micros"], batch["change"])))
+                    bikes = int(batch["bikes"].iloc[0])
+                    clock = max(clock, int(batch["micros"].max()) // 1_000 * 1_000 - late)
+        moves, still_open = [], []
+        for events, latest in latest_moves(parts):
+            moves.append(latest)
+            rows = latest >= clock // DAY * DAY * 2
+            still_open.append((events[rows], latest[rows]))
+        parts.clear()
+        events, kept = map(np.concatenate, zip(*still_open))
+        moves = np.concatenate(moves)
+        moves.sort()
+        since = waits_by_days(moves, bikes, patience)
         due = since + patience
         now = since[(due > issued) & (due <= clock)]
-        kept = kept[kept["micros"] >= clock // DAY * DAY]
         if len(kept):
-            state.update((kept["event"].tolist(), kept["micros"].tolist(), kept["change"].tolist(), bikes, clock))
-            midnight = (int(kept["micros"].max()) // DAY + 1) * DAY
+            state.update((events.tolist(), (kept >> 1).tolist(), ((kept & 1) * 2 - 1).tolist(), bikes, clock))
+            midnight = (int(kept.max() >> 1) // DAY + 1) * DAY
             state.setTimeoutTimestamp(int(min([midnight, *due[due > clock]])) // 1_000 + 1)
         else:
             state.remove()

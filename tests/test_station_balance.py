@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+import numpy as np
+
+from ridelens.streaming import station_balance
 from ridelens.streaming.station_balance import run_station_balance_stream
 
 SCHEMA = (
@@ -84,3 +87,36 @@ def test_no_rides_give_no_warnings(spark, scratch):
     stock = spark.createDataFrame([("a", 1)], "station_key string, bikes long")
     got = run_station_balance_stream(spark, f"{scratch}/rides", stock, f"{scratch}/progress")
     assert got.collect() == []
+
+
+def test_a_long_history_leaves_only_open_days_in_the_state(spark, scratch):
+    source, progress = f"{scratch}/rides", f"{scratch}/progress"
+    begin = dt.datetime(2022, 3, 1, 8)
+    rides = [(f"r{n}", begin + dt.timedelta(hours=n), None, "A", None) for n in range(24 * 60)]
+    deliver(spark, source, rides)
+    stock = spark.createDataFrame([("a", 1)], "station_key string, bikes long")
+    warnings = run_station_balance_stream(spark, source, stock, progress)
+    assert warnings.count() == 59
+    first = spark.read.format("statestore").option("batchId", 0).load(f"{progress}/checkpoint")
+    assert first.selectExpr("size(value.groupState.events)").first()[0] <= 72
+
+
+def test_blocks_of_days_give_the_same_waits(monkeypatch):
+    draw = np.random.default_rng(4)
+    times = np.sort(draw.integers(0, 20 * station_balance.DAY, 3_000))
+    changes = draw.choice([-1, 1], 3_000)
+    whole = station_balance.waits_without_bikes(times, changes, 3, 30 * station_balance.MINUTE)
+    monkeypatch.setattr(station_balance, "BLOCK_EVENTS", 100)
+    moves = station_balance.packed(times, changes)
+    assert len(whole) and station_balance.waits_by_days(moves, 3, 30 * station_balance.MINUTE).tolist() == whole.tolist()
+
+
+def test_blocks_of_events_keep_the_latest_move(monkeypatch):
+    draw = np.random.default_rng(6)
+    monkeypatch.setattr(station_balance, "BLOCK_EVENTS", 50)
+    parts = [(draw.integers(-100, 100, 200), draw.integers(0, 10_000, 200)) for _ in range(3)]
+    latest = {}
+    for event, move in (pair for part in parts for pair in zip(*map(np.ndarray.tolist, part))):
+        latest[event] = max(move, latest.get(event, move))
+    got = [pair for part in station_balance.latest_moves(parts) for pair in zip(*map(np.ndarray.tolist, part))]
+    assert sorted(got) == sorted(latest.items())
