@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.columns import parse_date, parse_timestamp, to_number
 
+# Records can span lines, so a file is read by one task; this keeps trips near 60 MB a file.
+FILE_RECORDS = 250_000
 WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(FILE_RECORDS),
     "header": "true",
     "quote": '"',
     "escape": '"',

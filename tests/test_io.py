@@ -1,6 +1,6 @@
 import datetime as dt
 
-from ridelens.sources.csv_io import read_trips_csv, read_weather_csv, write_csv
+from ridelens.sources.csv_io import FILE_RECORDS, read_text_csv, read_trips_csv, read_weather_csv, write_csv
 
 from helpers import as_multiset
 
@@ -31,3 +31,10 @@ def test_weather_csv_drops_junk_dates(spark, scratch):
     df = spark.createDataFrame([(dt.date(2022, 1, 3), -0.25)], "date date, avgTemp double")
     write_csv(df, path)
     assert read_weather_csv(spark, path).collect() == df.collect()
+
+
+def test_one_large_partition_becomes_several_files(spark, scratch):
+    path = write_csv(spark.range(0, 2 * FILE_RECORDS + 1, 1, 1), f"{scratch}/numbers")
+    back = read_text_csv(spark, path, ["id"])
+    assert len(back.inputFiles()) == 3
+    assert back.distinct().count() == 2 * FILE_RECORDS + 1
