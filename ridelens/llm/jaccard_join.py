@@ -13,9 +13,9 @@ survive are verified on the full sets.
 Leaves never emit all of their pairs. Members are first compared with one member of the
 leaf; links found that way join most of them into one component. Only members that still
 lie in different components are compared with each other, so no link between components
-is missed. Leaves where that is still much work and the members have little in common are first split by a
-second, independent grouping, in which a linked pair agrees somewhere for the same reason. Documents with
-equal sets are one node from the start.
+is missed. Leaves where that is still much work, such as those of many edited copies of one text, are
+first split by the n-grams that few documents hold: a linked pair shares one of them, or has its whole
+intersection among the others. Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.text import ascii_lower, words
@@ -42,9 +42,9 @@ STAR_ROUNDS = 2
 MISSED = 1e-12
 # Groups that become leaves at most, where fewer than all are enough for that.
 ENOUGH_GROUPS = 128
-# Partners per member above which a leaf is split before its members are compared.
-MANY_PARTNERS = 200
-SECOND_GROUPING = np.uint64(0xD1B54A32D192ED03)
+# Partners per member above which a leaf is split before its members are compared, and the
+# most documents that may hold a shingle by which it is split.
+MANY_PARTNERS = 16
 
 
 def mixed_bits(x: np.ndarray) -> np.ndarray:
@@ -178,19 +178,6 @@ def shingles(text: Column, n: int) -> Column:
     return sets(word_hashes(text))
 
 
-def finer_leaves(shingle_hashes: Column, percent: int, missed: float) -> Column:
-    """The leaves of a shingle set under the second grouping."""
-
-    @F.pandas_udf("array<long>")
-    def leaves(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tree = LeafIndex(percent, missed)
-        for rows in batches:
-            sets = (mixed_bits(np.asarray(s, dtype=np.int64).view(np.uint64) ^ SECOND_GROUPING) for s in rows)
-            yield pd.Series([tree.leaves(s).view(np.int64) for s in sets], dtype=object)
-
-    return leaves(shingle_hashes)
-
-
 def linked_components(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, missed: float = MISSED
 ) -> DataFrame:
@@ -212,7 +199,7 @@ def linked_components(
     leaves = members.select(F.explode("leaves").alias("leaf"), F.col("id").alias("node"))
     shared = leaves.groupBy("leaf").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     leaves = materialize(leaves.join(shared.select("leaf"), "leaf"), "shared-leaves")
-    roots = linked_nodes(leaves, members.select(F.col("id").alias("node"), "size", "counts", "parity"), texts, n, percent, missed)
+    roots = linked_nodes(leaves, members.select(F.col("id").alias("node"), "size", "counts", "parity"), texts, n, percent)
 
     named = nodes.join(roots, "node", "left").select("digest", "size", F.coalesce("root", "node").alias("root"))
     return rows.select("id", "digest", "size").join(named, ["digest", "size"], "left").select(
@@ -220,33 +207,39 @@ def linked_components(
     )
 
 
-def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int, percent: int, missed: float) -> DataFrame:
+def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, root`` for all nodes with a link, from the leaves that nodes share."""
-    inside = leaves.select("node").distinct()
+    inside = leaves.groupBy("node").agg(F.count("*").alias("shared"))
     points = materialize(points.join(inside, "node"), "shingle-points")
     parities = [F.get("parity", F.lit(k)).alias(name) for k, name in enumerate(PARITY)]
-    leaves = materialize(leaves.join(points.select("node", "size", *parities), "node"), "leaf-points")
-    texts = join_small(texts, inside.withColumnRenamed("node", "id"), "id", "leftsemi")
+    leaves = materialize(leaves.join(points.select("node", "size", "shared", *parities), "node"), "leaf-points")
+    texts = join_small(texts, points.select(F.col("node").alias("id")), "id", "leftsemi")
     sets = materialize(
         texts.dropDuplicates(["id"]).select(F.col("id").alias("node"), shingles(F.col("text"), n).alias("set")), "shingle-sets"
     )
     links = None
     roots = points.select("node", F.col("node").alias("root")).where("false")
     for turn in range(STAR_ROUNDS + 1):
+        # The member that shares most leaves is the closest to all others; later turns try any other.
+        central = F.struct(F.col("shared") if turn == 0 else F.lit(0), F.xxhash64(F.lit(turn), "node"))
         placed = leaves.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         spread = placed.groupBy("leaf").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
-            F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("centre"),
+            F.max_by("node", central).alias("centre"),
         ).where("low < high")
-        undecided = placed.join(spread.select("leaf", "centre"), "leaf")
-        if turn == STAR_ROUNDS:
-            undecided = split_leaves(undecided, sets, percent, missed)
-        undecided = undecided.alias("x")
-        # With a centre, one partner for each member; in the last turn every one that is left.
-        partners = undecided.where("node = centre" if turn < STAR_ROUNDS else "true").alias("y")
-        apart = F.col("x.root") != F.col("y.root") if turn < STAR_ROUNDS else F.col("x.root") < F.col("y.root")
+        open_leaves = placed.join(spread.select("leaf", "centre"), "leaf")
+        if turn < STAR_ROUNDS:
+            # The centre is the one partner of each member.
+            one, other = open_leaves, open_leaves.where("node = centre")
+            apart = F.col("x.root") != F.col("y.root")
+        else:
+            # Everything that is left, except members of the largest component with each other.
+            other = materialize(undecided(split_leaves(open_leaves, sets, percent)), "undecided-leaves")
+            one = other.where("root != main")
+            apart = (F.col("x.root") < F.col("y.root")) | ((F.col("x.root") != F.col("y.root")) & (F.col("y.root") == F.col("y.main")))
+            apart &= enough(F.least("x.within", "y.within"), F.col("x.size") + F.col("y.size"), percent)
         same_leaf = F.col("x.leaf") == F.col("y.leaf")
-        pairs = undecided.join(partners, same_leaf & apart & parity_allows("x", "y", percent))
+        pairs = one.alias("x").join(other.alias("y"), same_leaf & apart & parity_allows("x", "y", percent))
         pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         found = materialize(verified(pairs, points, sets, percent), "verified-links")
@@ -256,27 +249,47 @@ def linked_nodes(leaves: DataFrame, points: DataFrame, texts: DataFrame, n: int,
     return roots
 
 
-def split_leaves(placed: DataFrame, sets: DataFrame, percent: int, missed: float) -> DataFrame:
-    """``placed`` with the leaves split whose members have many partners in other components but little in common.
+def split_leaves(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``placed`` with the leaves split whose members have many partners in other components.
 
-    Near copies agree in the second grouping too, time and again, so a split would only repeat their pairs.
+    ``within`` bounds the intersection of two members of the same leaf. With the shingles of each set in one
+    order, rarely held ones first, an intersection lies at and after the first shingle that two sets share.
+    If few nodes hold that one, it is a leaf of its own. If many do, both sets stay in their old leaves, where
+    only the often held shingles count. Edited copies of one text that are too far apart so meet nowhere.
     """
     parts = placed.groupBy("leaf", "root").agg(F.count("*").cast("double").alias("n"))
     members = F.sum("n")
     busy = parts.groupBy("leaf").agg((members - F.sum(F.col("n") * F.col("n")) / members).alias("partners"))
-    busy = placed.join(busy.where(F.col("partners") > MANY_PARTNERS).select("leaf"), "leaf", "leftsemi")
-    to_centre = busy.alias("x").join(busy.where("node = centre").alias("y"), F.col("x.leaf") == F.col("y.leaf"))
-    alike = to_centre.groupBy("x.leaf").agg(F.avg(mostly_equal("x", "y").cast("int")).alias("alike"))
-    mixed = materialize(alike.where("alike < 0.5").select("leaf"), "mixed-leaves")
-    if mixed.isEmpty():
-        return placed
-    large = placed.join(mixed, "leaf", "leftsemi")
-    finer = sets.join(large.select("node").distinct(), "node", "leftsemi")
-    finer = materialize(finer.select("node", F.explode(finer_leaves(F.col("set"), percent, missed)).alias("finer")), "finer-leaves")
-    shared = finer.groupBy("finer").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    finer = finer.join(shared.select("finer"), "finer", "leftsemi")
-    split = large.join(finer, "node").withColumn("leaf", F.xxhash64("leaf", "finer")).select(*placed.columns)
-    return placed.join(mixed, "leaf", "leftanti").select(*placed.columns).unionByName(materialize(split, "split-leaves"))
+    busy = materialize(busy.where(F.col("partners") > MANY_PARTNERS).select("leaf"), "busy-leaves")
+    whole = placed.withColumn("within", F.col("size").cast("long"))
+    if busy.isEmpty():
+        return whole
+    large = materialize(placed.join(busy, "leaf", "leftsemi"), "busy-members")
+    nodes = large.drop("leaf", "centre").dropDuplicates(["node"])
+    held = sets.join(nodes.select("node"), "node", "leftsemi").select("node", F.size("set").alias("all"), F.explode("set").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    held = held.join(holders, "shingle", "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    held = held.withColumn("within", (F.col("all") - place + 1).cast("long"))
+    # No partner is linked by less than this share of the set itself.
+    held = held.where((F.col("holders") > 1) & (100 * F.col("within") >= percent * F.col("all")))
+    held = materialize(held.select("node", "shingle", "holders", "within"), "held-shingles")
+
+    rare = held.where(F.col("holders") <= MANY_PARTNERS).select("node", F.xxhash64("shingle").alias("leaf"), "within")
+    often = held.where(F.col("holders") > MANY_PARTNERS).groupBy("node").agg(F.max("within").alias("within"))
+    kept = large.join(often, "node")
+    smallest = kept.groupBy("leaf").agg(F.min("size").alias("smallest"))
+    kept = kept.join(smallest, "leaf").where(enough(F.col("within"), F.col("size") + F.col("smallest"), percent))
+    rare = rare.join(nodes, "node").withColumn("centre", F.col("node"))
+    split = rare.select(*whole.columns).unionByName(kept.select(*whole.columns))
+    return whole.join(busy, "leaf", "leftanti").select(*whole.columns).unionByName(split)
+
+
+def undecided(placed: DataFrame) -> DataFrame:
+    """The leaves with members in more than one component; ``main`` is the component with most members."""
+    parts = placed.groupBy("leaf", "root").agg(F.count("*").alias("n"))
+    leaves = parts.groupBy("leaf").agg(F.count("*").alias("parts"), F.max_by("root", F.struct("n", "root")).alias("main"))
+    return placed.join(leaves.where("parts > 1").select("leaf", "main"), "leaf")
 
 
 def odd_groups(x: str, y: str) -> Column:
@@ -284,32 +297,26 @@ def odd_groups(x: str, y: str) -> Column:
     return reduce(lambda a, b: a + b, [F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in PARITY])
 
 
-def mostly_equal(x: str, y: str) -> Column:
-    """Whether two sets differ in clearly fewer parity groups than unrelated sets of their sizes."""
-    half = 32 * PARITY_WORDS
-    unrelated = half * (1 - F.exp(-(F.col(f"{x}.size") + F.col(f"{y}.size")) / half))
-    return odd_groups(x, y) < 0.75 * unrelated
-
-
 def parity_allows(x: str, y: str, percent: int) -> Column:
     """False for pairs that differ too much: each odd difference in a group is at least one shingle."""
     return (100 + percent) * odd_groups(x, y) <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
 
+def enough(shared: Column, sizes: Column, percent: int) -> Column:
+    """100 * shared >= percent * (sizes - shared), the union being sizes less shared."""
+    return (100 + percent) * shared >= percent * sizes
+
+
 def verified(pairs: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are linked: first by the bound from group counts, then on full sets."""
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(F.col("node").alias(name), F.struct(*[c for c in table.columns if c != "node"]).alias(f"_{name}"))
 
-    def enough(shared: Column, sizes: Column) -> Column:
-        """100 * shared >= percent * (sizes - shared), the union being sizes less shared."""
-        return (100 + percent) * shared >= percent * sizes
-
     smaller = F.zip_with("_a.counts", "_b.counts", lambda x, y: F.least(x, y))
     bound = F.aggregate(smaller, F.lit(0), lambda total, x: total + x)
     near = pairs.join(side(points, "a"), "a").join(side(points, "b"), "b")
-    near = near.where(enough(bound, F.col("_a.size") + F.col("_b.size"))).select("a", "b")
+    near = near.where(enough(bound, F.col("_a.size") + F.col("_b.size"), percent)).select("a", "b")
     full = near.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
     shared = F.size(F.array_intersect("_a.set", "_b.set"))
-    return full.where(enough(shared, F.size("_a.set") + F.size("_b.set"))).select("a", "b")
+    return full.where(enough(shared, F.size("_a.set") + F.size("_b.set"), percent)).select("a", "b")

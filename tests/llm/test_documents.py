@@ -327,9 +327,30 @@ def test_near_copies_are_not_split(spark, monkeypatch):
     placed = spark.createDataFrame(rows, "leaf long, node long, root long, size long, centre long, " + ", ".join(f"{p} long" for p in jaccard_join.PARITY))
     common = [*range(1, 400)]
     sets = spark.createDataFrame([(n, [*common, 1000 + n]) for n in range(12)], "node long, set array<long>")
-    got = jaccard_join.split_leaves(placed, sets, 80, jaccard_join.MISSED).groupBy("leaf").count().collect()
-    counts = {r["leaf"]: r["count"] for r in got}
-    assert counts[1] == 6 and 2 not in counts and len(counts) > 2
+    got = jaccard_join.split_leaves(placed, sets, 80).groupBy("leaf").count().collect()
+    # The sets of both leaves are near copies, so neither is split, whatever the parities say.
+    assert {r["leaf"]: r["count"] for r in got} == {1: 6, 2: 6}
+
+
+def test_far_edits_of_one_text_meet_in_no_leaf(spark):
+    # Made-up sets: 60 copies of one set of 400, each with 60 members exchanged for its own; 8 equals 7.
+    def edited(n):
+        return [k for k in range(400) if (k - 6 * n) % 400 >= 60] + [1000 * n + k for k in range(60)]
+
+    rows = [(n, edited(7 if n == 8 else n)) for n in range(1, 61)]
+    sets = spark.createDataFrame(rows, "node long, set array<long>")
+    placed = sets.select(F.lit(1).cast("long").alias("leaf"), "node", F.col("node").alias("root"), F.lit(400).cast("long").alias("size"), F.lit(1).cast("long").alias("centre"))
+    left = jaccard_join.undecided(jaccard_join.split_leaves(placed, sets, 80))
+    assert {r["node"] for r in left.collect()} == {7, 8}
+
+
+@pytest.mark.parametrize("many", [1, 3])
+def test_split_leaves_lose_no_link(docs, monkeypatch, many):
+    expected = sorted(map(tuple, jaccard_join.linked_components(docs, n=3, percent=60).collect()))
+    # Without any star rounds, every link has to come from the comparison inside split leaves.
+    monkeypatch.setattr(jaccard_join, "STAR_ROUNDS", 0)
+    monkeypatch.setattr(jaccard_join, "MANY_PARTNERS", many)
+    assert sorted(map(tuple, jaccard_join.linked_components(docs, n=3, percent=60).collect())) == expected
 
 
 def test_round_trip_equals_encoding_and_decoding_apart(docs):
