station_places: compare cubes from coarse to fine

Symptom: station_places spent most of its time comparing positions of a station, and read the stored comparisons several times.
Evidence: Over 0.08 GB, 15.2 million pairs of small cubes were joined and stored to link 39,313 pairs of cubes; one position per cube settles 37,405 of the 41,027 neighbouring pairs.
Fix: Compare one position per cube first, and divide only the parts that can hold the answer to a pair still open. The links found are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1864 -> 703 s, shuffle 5.66 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 1.26 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5419 -> 2100 s, shuffle 23.34 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 22.41 -> 6.87 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1543 -> 760 s, shuffle 5.69 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 1.26 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,40 +50,48 @@ def expansion_zones(rides: DataFrame, stations: DataFrame, cell: float = 0.005)
 # Positions in one cube of this part of the reach are always within reach of each other,
 # and those within reach are at most two cubes apart.
 CUBE_PART = 0.55
-# Within a cube, positions are first compared by one of each small cube.
+# Two cubes are compared by parts of them that get finer: name, side as a part of the reach, and next part.
 SMALL_PART = CUBE_PART / 16
+PARTS = (("cube", CUBE_PART, "quarter"), ("quarter", CUBE_PART / 4, "small"), ("small", SMALL_PART, "spot"))
 
 
 def near_cubes(positions: DataFrame, reach: float) -> DataFrame:
     """``a, b``: cubes of one station between which some two positions are within reach.
 
-    One position per small cube decides almost every pair of cubes. Only small cubes that
-    hold the answer to a pair still open have all their positions compared.
+    One position per cube decides most pairs of cubes. Those still open are compared by one
+    position for each of their quarters, then of their small cubes, and in the end by all
+    positions. Each time only parts that can hold the answer to an open pair are divided.
     """
-    small = positions.groupBy("station_key", "cube", "small").agg(F.min(F.struct("lat", "lon", "at")).alias("one"))
+    quarter = F.struct(*[F.floor(F.col("small")[c] / 4).alias(c) for c in "xyz"])
+    positions = positions.select("*", quarter.alias("quarter"), F.struct("lat", "lon").alias("spot"))
     steps = [(x, y, z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) > (0, 0, 0)]
-    around = F.array(*[F.struct(*[(F.col("cube")[c] + d).alias(c) for c, d in zip("xyz", step)]) for step in steps])
-
-    def pairs(table: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-        """The table twice, with ``columns`` named for each side of a pair."""
-        return tuple(table.select("station_key", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
-
-    left, right = pairs(small.withColumn("next", F.explode(around)), "cube", "small", "one", "next")[0], pairs(small, "cube", "small", "one")[1]
-    both = left.withColumnRenamed("next_a", "cube_b").join(right, ["station_key", "cube_b"])
-
-    def apart(a: str, b: str) -> Column:
-        return distance_m(F.col(f"{a}.lat"), F.col(f"{a}.lon"), F.col(f"{b}.lat"), F.col(f"{b}.lon"))
-
-    both = materialize(both.withColumn("apart", apart("one_a", "one_b")), "station-cubes")
+    around = F.array(*[F.struct(*[(F.col("cube_a")[c] + d).alias(c) for c, d in zip("xyz", step)]) for step in steps])
+    apart = distance_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     ends = ["station_key", "cube_a", "cube_b"]
-    linked = both.where(F.col("apart") <= reach).select(*ends).distinct()
-    # Two small cubes span at most this much more than their two positions are apart.
-    margin = 4 * SMALL_PART * reach
-    unsure = both.where((F.col("apart") > reach) & (F.col("apart") <= reach + margin)).join(linked, ends, "leftanti")
-    own, other = pairs(positions.select("station_key", "small", F.struct("lat", "lon").alias("spot")), "small", "spot")
-    exact = unsure.select(*ends, "small_a", "small_b").join(own, ["station_key", "small_a"]).join(other, ["station_key", "small_b"])
-    linked = linked.unionByName(exact.where(apart("spot_a", "spot_b") <= reach).select(*ends).distinct())
-    return linked.select(*[F.struct("station_key", F.col(f"cube_{s}").alias("cube")).alias(s) for s in "ab"])
+
+    def sides(part: str, finer: str) -> list[DataFrame]:
+        """One position for every ``finer`` part of a ``part``, with columns named for each side of a pair."""
+        ones = positions.groupBy("station_key", F.col(part).alias("part"), F.col(finer).alias("finer"))
+        # Two numbers are aggregated by hash, where a struct of them would have all positions sorted.
+        ones = ones.agg(F.min("lat").alias("lat"), F.min_by("lon", "lat").alias("lon"))
+        return [ones.select("station_key", *[F.col(c).alias(f"{c}_{side}") for c in ("part", "finer", "lat", "lon")]) for side in "ab"]
+
+    left, right = [table.withColumnRenamed(f"part_{side}", f"cube_{side}") for table, side in zip(sides("cube", "cube"), "ab")]
+    pairs = left.withColumn("cube_b", F.explode(around)).join(right, ["station_key", "cube_b"])
+    linked = []
+    for part, side, finer in PARTS:
+        parts = [F.col(f"finer_{s}").alias(f"part_{s}") for s in "ab"]
+        pairs = materialize(pairs.select(*ends, *parts, apart.alias("apart")), "station-cubes")
+        linked.append(pairs.where(F.col("apart") <= reach).select(*ends).distinct())
+        # Two parts span at most this much more than their two positions are apart.
+        margin = 4 * side * reach
+        unsure = pairs.where((F.col("apart") > reach) & (F.col("apart") <= reach + margin)).join(linked[-1], ends, "leftanti")
+        left, right = sides(part, finer)
+        pairs = unsure.join(left, ["station_key", "part_a"]).join(right, ["station_key", "part_b"])
+    linked.append(pairs.where(apart <= reach).select(*ends).distinct())
+    return reduce(DataFrame.unionByName, linked).select(
+        *[F.struct("station_key", F.col(f"cube_{s}").alias("cube")).alias(s) for s in "ab"]
+    )
 
 
 def station_places(rides: DataFrame, reach: float = 100.0) -> DataFrame:

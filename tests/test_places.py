@@ -9,6 +9,7 @@ import pytest
 
 from ridelens.operators import places
 from ridelens.operators.geo import nearest
+from ridelens.workspace import materialize
 
 RIDES = (
     "start_station_name string, end_station_name string, start_lat double, start_lng double, "
@@ -91,3 +92,32 @@ def test_places_are_chains_of_near_positions(spark):
     got = places.station_places(spark.createDataFrame(rides, RIDES).repartition(4)).collect()
     assert len(want) > 8
     assert sorted(map(tuple, got), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+
+def test_near_cubes_are_decided_by_few_comparisons(spark, monkeypatch):
+    compared = []
+
+    def counted(table, name):
+        stored = materialize(table, name)
+        if name == "station-cubes":
+            compared.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(places, "materialize", counted)
+    t = dt.datetime(2022, 1, 1)
+    # A station whose reported positions fill a square of about 220 metres.
+    spots = [(40 + i * 0.00005, -74 + k * 0.000065) for i in range(40) for k in range(40)]
+    rides = spark.createDataFrame([("Elm St", None, *spot, None, None, t, None) for spot in spots], RIDES)
+    assert [(r["place"], r["uses"], r["positions"]) for r in places.station_places(rides).collect()] == [(1, 1600, 1600)]
+    # All pairs of positions would be 1.3 million.
+    assert 0 < sum(compared) < 100 * len(spots)
+
+
+def test_places_of_rides_without_usable_ends(spark):
+    t, nan = dt.datetime(2022, 1, 1), float("nan")
+    rides = [(None, "", 40.0, -74.0, 40.0, -74.0, t, t), ("A", "B", None, -74.0, nan, 1.0, t, t)]
+    assert places.station_places(spark.createDataFrame(rides, RIDES)).collect() == []
+    # A missing time leaves the use in place; equal rides count each time.
+    rides += [("A", "a ", 40.0, -74.0, 40.0005, -74.0, None, None)] * 2
+    got = places.station_places(spark.createDataFrame(rides, RIDES)).collect()
+    assert [tuple(r) for r in got] == [("a", 1, pytest.approx(40.00025), -74.0, 4, 2, None, None)]
