trips_csv_round_trip: read times with casts, so the code can be compiled

Symptom: Reading exported trips back took four times as long as writing them.
Evidence: Spark puts all columns of the projection into one method. Parsing two time columns made it 42,523 bytes long, and the JVM never compiles a method of more than 8,000 bytes, so every row was interpreted.
Fix: parse_timestamp finds the parts of a text with one pattern and casts the result, which brings the method to 7,007 bytes. It returned the same values for 400,000 made-up texts in two time zones.
Effect: at 1 GB of input CPU 1083 -> 554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 5.82 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5307 -> 2501 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.84 -> 34.84 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1206 -> 585 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.83 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -55,15 +55,6 @@ US_SECONDS_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
 US_MINUTES_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
-def _parts(c: Column, pattern: str):
-    """Return a getter for the pattern's capture groups in ``c``."""
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i)
-
-    return group
-
-
 def _iso_form(c: Column) -> Column:
     # Fixed positions: yyyy-MM-dd HH:mm:ss[.fraction]
     def part(pos: int, length: int) -> Column:
@@ -126,18 +117,17 @@ def legacy_time_form(col: str | Column) -> Column:
 # Lenient forms used for CSV input: ISO date with optional time, 'T' or space,
 # optional fraction and optional UTC offset; or US month-first date and time.
 GENERAL_ISO_TIME = (
-    r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?"
+    r"^\s*(\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
     r"\s*(Z|[+-]\d{2}(?::?\d{2})?)?\s*$"
 )
-GENERAL_US_TIME = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?\s*$"
+GENERAL_US_TIME = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?\s*$"
 
 
 def _offset_minutes(text: Column) -> Column:
-    sign = F.when(F.substring(text, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(text, r"[^0-9]", "")
-    hours = F.substring(digits, 1, 2).try_cast("int")
-    minutes = F.coalesce(F.substring(digits, 3, 2).try_cast("int"), F.lit(0))
-    return F.when(text == "Z", F.lit(0)).when(text != "", sign * (hours * 60 + minutes))
+    """Minutes of a UTC offset such as ``+05:30``, ``-0530`` or ``+05``; 0 for ``Z`` or none."""
+    digits = F.rpad(F.replace(text, F.lit(":"), F.lit("")), 5, "0").try_cast("int")
+    # 530 stands for five hours and thirty minutes.
+    return F.coalesce(digits - 40 * (digits / 100).cast("int"), F.lit(0))
 
 
 def parse_timestamp(col: str | Column, formats=()) -> Column:
@@ -149,35 +139,13 @@ def parse_timestamp(col: str | Column, formats=()) -> Column:
     """
     c = F.trim(_c(col).cast("string"))
     explicit = [F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
-    # The common ISO form (as written by the CSV sink) is read by fixed positions;
-    # only other text goes through the general patterns below.
-    fast = _iso_form(c)
-    gi = _parts(c, GENERAL_ISO_TIME)
-    gu = _parts(c, GENERAL_US_TIME)
-    zero = F.lit("0")
-    iso_local = _make_ntz(
-        gi(1), gi(2), gi(3),
-        F.when(gi(4) == "", zero).otherwise(gi(4)),
-        F.when(gi(5) == "", zero).otherwise(gi(5)),
-        gi(6), gi(7),
-    )
-    offset = _offset_minutes(gi(8))
-    iso = F.when(
-        c.rlike(GENERAL_ISO_TIME),
-        F.when(offset.isNull(), iso_local).otherwise(
-            F.timestamp_add("MINUTE", -offset, iso_local)
-        ),
-    )
-    us = F.when(
-        c.rlike(GENERAL_US_TIME),
-        _make_ntz(
-            gu(3), gu(1), gu(2),
-            F.when(gu(4) == "", zero).otherwise(gu(4)),
-            F.when(gu(5) == "", zero).otherwise(gu(5)),
-            gu(6), gu(7),
-        ),
-    )
-    return F.coalesce(*explicit, fast, iso, us)
+    # Casts keep the generated code short. Spark puts all columns of a projection into one
+    # method, and the JVM never compiles a method of more than 8,000 bytes.
+    common = F.when(c.rlike(ISO_TIME), c.try_cast("timestamp_ntz"))
+    general = F.regexp_replace(c, GENERAL_US_TIME, "$3-$1-$2 $4")
+    local = F.regexp_extract(general, GENERAL_ISO_TIME, 1).try_cast("timestamp_ntz")
+    offset = _offset_minutes(F.regexp_extract(general, GENERAL_ISO_TIME, 2))
+    return F.coalesce(*explicit, common, F.timestamp_add("MINUTE", -offset, local))
 
 
 def trip_date(ts: str | Column) -> Column:

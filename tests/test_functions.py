@@ -32,6 +32,27 @@ def test_parse_timestamp_offsets_and_junk(spark):
     assert got[5] == dt.datetime(2022, 1, 1, 10, 0, 0, 500000)
 
 
+def test_parse_timestamp_odd_texts(spark):
+    # Made up for the test: unusual spacing, offsets and digits, and times that do not exist.
+    want = {
+        " 2022-1-2T5:03 -00:30\t": dt.datetime(2022, 1, 2, 5, 33),
+        "2022-01-02 05:03:04.1234567+0530": dt.datetime(2022, 1, 1, 23, 33, 4, 123456),
+        "2022-01-02 05:03:04.5\n": dt.datetime(2022, 1, 2, 5, 3, 4, 500000),
+        "2022-01-06 03:00:00-99:99": dt.datetime(2022, 1, 10, 7, 39),
+        "2022-01-02+05": dt.datetime(2022, 1, 1, 19, 0),
+        "12/31/2022": dt.datetime(2022, 12, 31),
+        "3/4/2022 \t8:15:09.25": dt.datetime(2022, 3, 4, 8, 15, 9, 250000),
+        "3/4/2022 8:15Z": None,
+        "2022-01-02 05:03:60": None,
+        "2022-02-30 05:03:00": None,
+        "2022-01-02 05": None,
+        "2022": None,
+        "": None,
+        "now": None,
+    }
+    assert dict(zip(want, one_column(spark, list(want), parse_timestamp))) == want
+
+
 def test_trip_date_of_shifted_time(spark):
     df = spark.createDataFrame([("2022-01-01T23:00:00-05:00",)], "x string")
     assert df.select(F.to_date(parse_timestamp("x"))).first()[0] == dt.date(2022, 1, 2)

@@ -1,6 +1,8 @@
 import datetime as dt
+import re
 
 from ridelens.sources.csv_io import FILE_RECORDS, read_text_csv, read_trips_csv, read_weather_csv, write_csv
+from ridelens.sources.tables import TRIP_COLUMNS
 
 from helpers import as_multiset
 
@@ -38,3 +40,12 @@ def test_one_large_partition_becomes_several_files(spark, scratch):
     back = read_text_csv(spark, path, ["id"])
     assert len(back.inputFiles()) == 3
     assert back.distinct().count() == 2 * FILE_RECORDS + 1
+
+
+def test_code_that_types_trips_can_be_compiled(spark, scratch, capsys):
+    columns = [*TRIP_COLUMNS, "date", "avgTemp"]
+    path = write_csv(spark.createDataFrame([("x",) * len(columns)], columns), f"{scratch}/trips")
+    read_trips_csv(spark, path, columns).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets longer methods row by row and never compiles them.
+    assert sizes and max(sizes) < 8_000
