station_places: do not group distinct positions again

Symptom: With 39 million positions, the last step of comparing cubes shuffled all of them.
Evidence: Over a copy with 20 million rides, three stages of that step took about 400 CPU seconds and one of them wrote 1.2 GB of shuffle, though grouping distinct positions changes nothing.
Fix: Join the positions as they are in that step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1864 -> 703 s, shuffle 5.66 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 1.26 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5419 -> 2100 s, shuffle 23.34 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 22.41 -> 6.87 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1543 -> 760 s, shuffle 5.69 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 1.26 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -71,9 +71,10 @@ def near_cubes(positions: DataFrame, reach: float) -> DataFrame:
 
     def sides(part: str, finer: str) -> list[DataFrame]:
         """One position for every ``finer`` part of a ``part``, with columns named for each side of a pair."""
-        ones = positions.groupBy("station_key", F.col(part).alias("part"), F.col(finer).alias("finer"))
-        # Two numbers are aggregated by hash, where a struct of them would have all positions sorted.
-        ones = ones.agg(F.min("lat").alias("lat"), F.min_by("lon", "lat").alias("lon"))
+        ones = positions.select("station_key", F.col(part).alias("part"), F.col(finer).alias("finer"), "lat", "lon")
+        if finer != "spot":  # positions are distinct already
+            # Two numbers are aggregated by hash, where a struct of them would have all positions sorted.
+            ones = ones.groupBy("station_key", "part", "finer").agg(F.min("lat").alias("lat"), F.min_by("lon", "lat").alias("lon"))
         return [ones.select("station_key", *[F.col(c).alias(f"{c}_{side}") for c in ("part", "finer", "lat", "lon")]) for side in "ab"]
 
     left, right = [table.withColumnRenamed(f"part_{side}", f"cube_{side}") for table, side in zip(sides("cube", "cube"), "ab")]
